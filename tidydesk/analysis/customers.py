@@ -13,7 +13,7 @@ from tidydesk.functions.text import folded, title_case
 from tidydesk.operators.joins import with_group_stats
 from tidydesk.operators.summaries import ALL, group_summary, named, sums_of
 from tidydesk.plans.interactions import ended_as, real_handle_time, with_start
-from tidydesk.plans.surveys import is_dissatisfied, rated_contacts
+from tidydesk.plans.surveys import with_answer_counts
 
 REPEAT_HOURS = 168
 EPISODE_GAP_HOURS = 72
@@ -99,16 +99,21 @@ def csat_drivers(surveys: DataFrame, contacts: DataFrame) -> DataFrame:
     minutes = F.floor(F.col("hold_time_seconds") / 60)
     hold = F.when(minutes >= 10, "10+").otherwise(F.coalesce(minutes.cast("string"), F.lit("unknown")))
     factors = ["call_disposition", "channel", "shift", "business_domain", "hold_minutes"]
-    counts = {"surveys": F.count("*"), "points": F.sum("csat_score"), "flagged": F.count_if(is_dissatisfied())}
+    counts = ["surveys", "dsat_surveys", "points"]
     levels = (
-        rated_contacts(surveys, contacts)
+        with_answer_counts(contacts, surveys)
+        .where(F.isnotnull("points"))
         .withColumn("hold_minutes", hold)
-        .unpivot(["csat_score", "dsat_flag"], factors, "factor", "level")
-        .transform(group_summary, ["factor", "level"], counts)
+        .unpivot(counts, factors, "factor", "level")
+        .transform(group_summary, ["factor", "level"], sums_of(counts))
         .transform(with_group_stats, ["factor"], {"overall": ratio(F.sum("points"), F.sum("surveys"))})
     )
     score = ratio("points", "surveys")
-    figures = {"avg_csat": score, "dsat_rate": percent("flagged", "surveys"), "csat_index": percent(score, "overall")}
+    figures = {
+        "avg_csat": score,
+        "dsat_rate": percent("dsat_surveys", "surveys"),
+        "csat_index": percent(score, "overall"),
+    }
     return levels.select("factor", "level", "surveys", *named(figures))
 
 

@@ -10,9 +10,10 @@ from tidydesk.functions.numbers import percent, ratio
 def mean(value: ColumnOrName) -> Column:
     """The mean of the non-null values as a double.
 
-    Unlike ``avg``, it keeps a decimal column's full precision, and is the same in any row order.
+    A decimal column is summed and divided exactly, without the six-place cut-off of ``avg``. Equal
+    means are therefore equal doubles in any row order, and an exact half still rounds upwards.
     """
-    return ratio(F.sum(value), F.count(value))
+    return F.try_divide(F.sum(value), F.count(value)).cast("double")
 
 
 def total(value: ColumnOrName) -> Column:

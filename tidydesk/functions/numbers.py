@@ -46,17 +46,13 @@ def parse_number(text: ColumnOrName, data_type: T.DataType) -> Column:
 
 
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
-    """The quotient as a double, null where the denominator is 0.
-
-    Decimals are divided before they become doubles, so equal quotients give equal doubles and a
-    quotient that ends in an exact half still rounds away from zero afterwards.
-    """
-    return F.try_divide(numerator, denominator).cast("double")
+    """The quotient as a double, null where the denominator is 0."""
+    return F.try_divide(as_column(numerator).cast("double"), denominator)
 
 
 def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
-    """``part`` as a percentage of ``whole``, null where that is 0."""
-    return ratio(as_column(part) * 100, whole)
+    """``part`` as a percentage of ``whole``, as a double; null where that is 0."""
+    return F.try_divide(as_column(part) * 100.0, whole)
 
 
 def scale_measure(number: ColumnOrName, divisor: float, places: int | None = None) -> Column:

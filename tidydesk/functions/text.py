@@ -37,6 +37,12 @@ def title_case(text: ColumnOrName) -> Column:
     return F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
 
 
+def words(text: ColumnOrName) -> Column:
+    """The lower-cased words and emoji of a text. In scripts without spaces each character is a word."""
+    pattern = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{So}]|[\p{L}\p{M}\p{N}]+"
+    return F.regexp_extract_all(F.lower(text), F.lit(pattern), 0)
+
+
 @dataclass(frozen=True)
 class NameFallbacks:
     """What stands in for a blank first name, a blank last name, and a name blank in both parts."""

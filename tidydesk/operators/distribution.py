@@ -125,7 +125,7 @@ class Distribution:
 
     @staticmethod
     def _mean() -> Column:
-        return ratio(F.sum(F.col("value") * F.col("weight")).cast("double"), F.sum("weight"))
+        return ratio(F.sum(F.col("value") * F.col("weight")), F.sum("weight"))
 
 
 def describe(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

@@ -52,11 +52,11 @@ def schedule_fill_log(raw: DataFrame) -> DataFrame:
 
 
 def _absenteeism(scheduled: Column, present: Column) -> Column:
-    return percent((scheduled - present).cast("double"), scheduled)
+    return percent(scheduled - present, scheduled)
 
 
 def _utilization(scheduled: Column, actual: Column) -> Column:
-    return percent(actual.cast("double"), scheduled)
+    return percent(actual, scheduled)
 
 
 def with_staffing_ratios(schedule: DataFrame) -> DataFrame:

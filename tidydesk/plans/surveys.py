@@ -18,6 +18,7 @@ from tidydesk.operators.repair import (
     map_categories,
     update_columns,
 )
+from tidydesk.operators.summaries import group_summary
 from tidydesk.schemas import BIGINT, SMALL_AMOUNT, SURVEY
 
 _NAME_DEFAULTS = {"agent_name": rules.PLACEHOLDER_AGENT, "manager_name": rules.NEW_PLACEHOLDER_MANAGER}
@@ -88,7 +89,12 @@ def is_satisfied() -> Column:
     return F.col("csat_score") >= rules.SATISFIED_CSAT
 
 
-def rated_contacts(surveys: DataFrame, contacts: DataFrame) -> DataFrame:
-    """One row per clean answer that names a contact: its score and flag, with the contact's columns."""
-    answers = surveys.select(folded("interaction_id").alias("_link"), "csat_score", "dsat_flag")
-    return answers.join(contacts, F.col("_link") == folded("interaction_id")).drop("_link")
+def with_answer_counts(contacts: DataFrame, surveys: DataFrame) -> DataFrame:
+    """Add each contact's number of clean ``surveys``, of ``dsat_surveys``, and their summed ``points``.
+
+    Answers are summed per contact first, so both sides of the join have each id only once.
+    """
+    counts = {"surveys": F.count("*"), "dsat_surveys": F.count_if(is_dissatisfied()), "points": F.sum("csat_score")}
+    answers = group_summary(surveys, [folded("interaction_id").alias("_link")], counts)
+    linked = contacts.join(answers, folded("interaction_id") == F.col("_link"), "left")
+    return linked.drop("_link").fillna(0, ["surveys", "dsat_surveys"])
