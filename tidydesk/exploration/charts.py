@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tidydesk import rules
 from tidydesk.operators.distribution import Distribution, box_stats, iqr_outliers
 from tidydesk.operators.repair import update_columns
-from tidydesk.operators.summaries import melt, union_all, union_labelled
+from tidydesk.operators.summaries import melt, union_all
 from tidydesk.plans.dataset import Tables
 from tidydesk.plans.measures import measured
 from tidydesk.session import side_by_side
@@ -83,7 +83,6 @@ def handle_time_outliers(prepared: DataFrame) -> DataFrame:
 
 def planned_vs_actual(schedule: DataFrame) -> DataFrame:
     """Planned and actual hours and head counts in long form, where both of a pair were measured."""
-    ids = ["recorded_date", "team_name"]
     known = update_columns(schedule, measured, [name for pair in _PLANNED_AND_ACTUAL.values() for name in pair])
-    pairs = {pair: melt(known, ids, cols, "measure", "value") for pair, cols in _PLANNED_AND_ACTUAL.items()}
-    return union_labelled(pairs, "pair").select(*ids, "pair", "measure", F.col("value").cast("decimal(22,2)"))
+    long_form = melt(known, ["recorded_date", "team_name"], _PLANNED_AND_ACTUAL, "pair")
+    return long_form.withColumn("value", F.col("value").cast("decimal(22,2)"))

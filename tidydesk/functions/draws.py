@@ -16,14 +16,18 @@ from tidydesk.functions import ColumnOrName
 DEFAULT_SEED = 42
 
 
+def _keyed_hash(keys: Sequence[ColumnOrName], salt: str, seed: int) -> Column:
+    return F.xxhash64(F.lit(f"{seed}:{salt}"), *keys)
+
+
 def keyed_uniform(keys: Sequence[ColumnOrName], salt: str, seed: int = DEFAULT_SEED) -> Column:
     """A uniform draw from 0, included, to 1, excluded."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(f"{seed}:{salt}"), *keys), 11) / 2.0**53
+    return F.shiftrightunsigned(_keyed_hash(keys, salt, seed), 11) / 2.0**53
 
 
 def keyed_index(count: Column | int, keys: Sequence[ColumnOrName], salt: str, seed: int = DEFAULT_SEED) -> Column:
     """A uniform whole number from 0 to ``count - 1``."""
-    return (keyed_uniform(keys, salt, seed) * count).cast("int")
+    return F.pmod(_keyed_hash(keys, salt, seed), F.lit(count)).cast("int")
 
 
 def weighted_choice(draw: Column, options: Sequence[tuple[Column, float]], otherwise: Column) -> Column:

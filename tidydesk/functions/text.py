@@ -32,9 +32,11 @@ def sentence_case(text: ColumnOrName) -> Column:
 
 def title_case(text: ColumnOrName) -> Column:
     """Trimmed, with every run of letters capitalised: ``o'neil`` gives ``O'Neil``."""
-    # initcap starts a word only after a space, so each run borrows one for the duration.
-    spaced = F.regexp_replace(F.trim(text), r"\p{L}+", " $0")
-    return F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
+    trimmed = F.trim(text)
+    # initcap starts a word only after a space, so where that is not enough each run borrows one.
+    spaced = F.regexp_replace(trimmed, r"\p{L}+", " $0")
+    by_runs = F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
+    return F.when(trimmed.rlike(r"[^\p{L} ]\p{L}"), by_runs).otherwise(F.initcap(trimmed))
 
 
 def words(text: ColumnOrName) -> Column:

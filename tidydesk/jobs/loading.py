@@ -20,6 +20,7 @@ from tidydesk.sources.catalog import create_database, materialize
 from tidydesk.sources.csv_files import read_csv
 from tidydesk.sources.parquet import table_path
 
+DEFAULT_DATABASE = "tidydesk_raw"
 REJECTED_LINES = "rejected_lines"
 FILE_HEADERS = "file_headers"
 

@@ -15,7 +15,7 @@ from tidydesk.jobs.batched_load import load_in_batches
 from tidydesk.operators.summaries import monthly_summary
 from tidydesk.plans.dataset import Dataset
 from tidydesk.quality.validation import validate_clean
-from tidydesk.schemas import INTERACTION, PERFORMANCE, SCHEDULE, SURVEY
+from tidydesk.schemas import CSV_LINES, FEED, INTERACTION, PERFORMANCE, SCHEDULE, SURVEY
 from tidydesk.sources import csv_files, csv_lines
 from tidydesk.sources.scratch import scratch_folder
 from tidydesk.sources.warehouse import Warehouse, open_warehouse
@@ -29,47 +29,45 @@ def _with_clean_tables(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The normalised name and inferred type of each delivered file's columns, to spot damage before loading."""
-    return csv_lines.infer_schema(Dataset(spark, data_dir).raw("csv_lines"))
+    return csv_lines.infer_schema(Dataset(spark, data_dir).raw(CSV_LINES))
 
 
 def coerce_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered interaction records read leniently, with values that will not convert as null."""
     converted = ["person_id", "interaction_date", *rules.DURATIONS]
     types = {name: INTERACTION.clean[name].dataType for name in converted}
-    records = csv_lines.lenient_records(Dataset(spark, data_dir).raw("csv_lines"), INTERACTION, types)
+    records = csv_lines.lenient_records(Dataset(spark, data_dir).raw(CSV_LINES), INTERACTION, types)
     return records.select("line_id", "interaction_id", *converted, "failed_values")
 
 
 def load_raw_tables(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str = "tidydesk_raw"
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str = loading.DEFAULT_DATABASE
 ) -> DataFrame:
     """Load the delivered CSV lines into the four raw tables, set malformed ones aside, and return control totals."""
     if output_dir is None:
         output_dir, database = scratch_folder(spark, "raw"), f"{database}_trial"
-    loading.load_delivery(Dataset(spark, data_dir).raw("csv_lines"), database, output_dir)
+    loading.load_delivery(Dataset(spark, data_dir).raw(CSV_LINES), database, output_dir)
     return loading.load_totals(spark, database)
 
 
 def clean_interactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean, store, report on and export the interactions."""
-    clean = Dataset(spark, data_dir).interactions()
-    return cleaning.publish_clean(open_warehouse(spark, output_dir), INTERACTION, clean)
+    return cleaning.publish_clean(Dataset(spark, data_dir), open_warehouse(spark, output_dir), INTERACTION)
 
 
 def clean_performance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean, store, report on and export the monthly agent scores."""
-    clean = Dataset(spark, data_dir).performance()
-    return cleaning.publish_clean(open_warehouse(spark, output_dir), PERFORMANCE, clean)
+    return cleaning.publish_clean(Dataset(spark, data_dir), open_warehouse(spark, output_dir), PERFORMANCE)
 
 
 def clean_surveys(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean, store, report on and export the satisfaction surveys."""
-    return cleaning.publish_clean(open_warehouse(spark, output_dir), SURVEY, Dataset(spark, data_dir).surveys())
+    return cleaning.publish_clean(Dataset(spark, data_dir), open_warehouse(spark, output_dir), SURVEY)
 
 
 def clean_schedule(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean, store, report on and export the daily team staffing."""
-    return cleaning.publish_clean(open_warehouse(spark, output_dir), SCHEDULE, Dataset(spark, data_dir).schedule())
+    return cleaning.publish_clean(Dataset(spark, data_dir), open_warehouse(spark, output_dir), SCHEDULE)
 
 
 def rejected_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -111,7 +109,7 @@ def append_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None
     """Store the raw history and append the feed to it twice; the second offer adds nothing."""
     data, warehouse = Dataset(spark, data_dir), open_warehouse(spark, output_dir)
     warehouse.write(corrections.HISTORY, data.raw(INTERACTION))
-    feed = data.raw("interaction_feed")
+    feed = data.raw(FEED)
     corrections.append_deliveries(warehouse, feed)
     corrections.append_deliveries(warehouse, feed)
     return warehouse.read(corrections.HISTORY)
@@ -124,8 +122,8 @@ def upsert_late_interactions(spark: SparkSession, data_dir: str, output_dir: str
     shows that neither order nor repetition matters.
     """
     data, warehouse = Dataset(spark, data_dir), open_warehouse(spark, output_dir)
-    cleaning.store_clean(warehouse, INTERACTION, data.interactions())
-    feed, is_odd = data.raw("interaction_feed"), F.col("delivery_id").bitwiseAND(1) == 1
+    cleaning.store_clean(data, warehouse, INTERACTION)
+    feed, is_odd = data.raw(FEED), F.col("delivery_id").bitwiseAND(1) == 1
     first, second = feed.where(is_odd), feed.where(~is_odd)
     for load in (first, second, first):
         corrections.apply_corrections(warehouse, load)
@@ -148,7 +146,7 @@ def refresh_changed_months(
 ) -> DataFrame:
     """Store the monthly KPIs as they stood before ``since``, then refresh the months that later deliveries touch."""
     data, table = Dataset(spark, data_dir), corrections.MonthlyKpis(open_warehouse(spark, output_dir))
-    raw, feed = data.raw(INTERACTION), data.raw("interaction_feed")
+    raw, feed = data.raw(INTERACTION), data.raw(FEED)
     is_new = F.col("received_at") >= F.lit(since).cast("timestamp_ntz")
     table.build(raw, feed.where(~is_new))
     table.refresh(raw, applied=feed.where(~is_new), new=feed.where(is_new))

@@ -13,6 +13,7 @@ from tidydesk.plans.dataset import Dataset, Tables, stored_clean_tables
 from tidydesk.quality.audits import audit_raw
 from tidydesk.quality.losses import dropped_row_counts
 from tidydesk.quality.validation import validate_clean
+from tidydesk.schemas import INTERACTION, SCHEDULE
 from tidydesk.session import side_by_side
 from tidydesk.sources.warehouse import Warehouse
 
@@ -28,11 +29,11 @@ def run_refresh(data: Dataset, warehouse: Warehouse, run_id: str, stop_after: st
     """
     actions = {
         "audit": lambda: warehouse.write("raw_audit", audit_raw(data.raw_tables())),
-        "interactions": lambda: cleaning.store_interactions(data, warehouse),
+        "interactions": lambda: cleaning.store_clean(data, warehouse, INTERACTION),
         "other_tables": lambda: side_by_side(
             warehouse.spark,
             partial(cleaning.store_agent_tables, data, warehouse),
-            partial(cleaning.store_schedule, data, warehouse),
+            partial(cleaning.store_clean, data, warehouse, SCHEDULE),
         ),
         "validation": lambda: warehouse.write("validation", validate_clean(stored_clean_tables(warehouse))),
         "kpis": lambda: publishing.store_kpi_tables(warehouse),

@@ -1,5 +1,7 @@
 """A logistic regression that is kept in a warehouse between training and scoring."""
 
+import uuid
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -28,10 +30,10 @@ class StoredClassifier:
         examples = checkpoint_table(examples.select("features", F.col("outcome").cast("int").alias("label"), "weight"))
         weights = dict(examples.groupBy("label").sum("weight").collect())
         number = (read_latest_record(self._spark, self._folder) or {"number": 0})["number"] + 1
-        record = {"number": number, "constant": None}
+        record = {"number": number, "folder": uuid.uuid4().hex, "constant": None}
         if len(weights) == 2:
             learner = LogisticRegression(weightCol="weight", regParam=regularization, tol=1e-5, aggregationDepth=3)
-            learner.fit(examples).write().overwrite().save(f"{self._folder}/version-{number}")
+            learner.fit(examples).save(f"{self._folder}/{record['folder']}")
         else:
             record["constant"] = (weights.get(1, 0) + 1) / (sum(weights.values()) + 2)
         write_record(self._spark, self._folder, record)
@@ -43,6 +45,6 @@ class StoredClassifier:
             raise FileNotFoundError(f"No model has been trained in {self._folder}")
         if record["constant"] is not None:
             return rows.withColumn(name, F.lit(record["constant"])).drop("features")
-        scored = LogisticRegressionModel.load(f"{self._folder}/version-{record['number']}").transform(rows)
+        scored = LogisticRegressionModel.load(f"{self._folder}/{record['folder']}").transform(rows)
         probability = F.round(vector_to_array("probability")[1], _PROBABILITY_PLACES)
         return scored.select(*rows.columns, probability.alias(name)).drop("features")

@@ -1,6 +1,6 @@
 """Filling nulls with repeatable random draws or with the median. Other values never change."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tidydesk.functions import ColumnOrName
 from tidydesk.functions.draws import DEFAULT_SEED, keyed_index
-from tidydesk.functions.numbers import fit
 from tidydesk.operators.distribution import Distribution
 
 OTHER_BAND = "OTHER"
@@ -19,28 +18,22 @@ OTHER_BAND = "OTHER"
 class FillRanges:
     """Where a column's fills come from: a range per band of groups, and one for all other groups.
 
-    Both ends of a range can be drawn, and draws lie ``step`` apart. All are exact to hundredths.
+    Both ends of a range can be drawn, and draws lie ``step`` apart.
     """
 
     other: tuple[float, float]
     bands: Mapping[str, tuple[float, float]] = field(default_factory=dict)
     step: float = 0.01
 
-    def hundredths(self, band: ColumnOrName) -> tuple[Column, Column]:
-        """The low and the high end of a band's range, in hundredths."""
+    def of(self, band: str) -> tuple[float, float]:
+        """The low and the high end of a band's range."""
+        return self.bands.get(band, self.other)
 
-        def end(side: int) -> Column:
-            fallback = F.lit(round(self.other[side] * 100))
-            entries = [F.lit(part) for name, ends in self.bands.items() for part in (name, round(ends[side] * 100))]
-            return F.coalesce(F.try_element_at(F.create_map(*entries), band), fallback) if entries else fallback
 
-        return end(0), end(1)
-
-
-def band_of(group: ColumnOrName, bands: Iterable[str]) -> Column:
-    """The first band whose name the upper-cased group value contains, else ``OTHER``."""
+def band_index(group: ColumnOrName, bands: Sequence[str]) -> Column:
+    """The place of the first band whose name the upper-cased group value contains, else ``len(bands)``."""
     name = F.upper(group)
-    return F.coalesce(*[F.when(name.contains(band), band) for band in bands], F.lit(OTHER_BAND))
+    return F.coalesce(*[F.when(name.contains(band), place) for place, band in enumerate(bands)], F.lit(len(bands)))
 
 
 def impute_by_group(
@@ -51,16 +44,19 @@ def impute_by_group(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Fill each column's nulls uniformly from the range of the row's band, independently per column."""
-    bands = dict.fromkeys(band for rule in ranges.values() for band in rule.bands)
+    bands = list(dict.fromkeys(band for rule in ranges.values() for band in rule.bands))
+
+    def of_band(numbers: list[float]) -> Column:
+        return F.get(F.lit(numbers), "_band") if len(set(numbers)) > 1 else F.lit(numbers[0])
 
     def filled(name: str, rule: FillRanges) -> Column:
-        low, high = rule.hundredths("_band")
-        step = round(rule.step * 100)
-        draw = low + keyed_index(F.floor((high - low) / step) + 1, ["_row"], name, seed) * step
-        return F.coalesce(name, fit(draw / 100, df.schema[name].dataType))
+        ends = [rule.of(band) for band in (*bands, OTHER_BAND)]
+        choices = of_band([round((high - low) / rule.step) + 1 for low, high in ends])
+        draw = of_band([float(low) for low, _ in ends]) + keyed_index(choices, ["_row"], name, seed) * float(rule.step)
+        return F.coalesce(name, draw.cast(df.schema[name].dataType))
 
     return (
-        df.withColumns({"_band": band_of(group, bands), "_row": F.xxhash64(*keys)})
+        df.withColumns({"_band": band_index(group, bands), "_row": F.xxhash64(*keys)})
         .withColumns({name: filled(name, rule) for name, rule in ranges.items()})
         .drop("_band", "_row")
     )

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -70,6 +71,17 @@ def value_counts(df: DataFrame, cols: Sequence[str], keep_nulls: bool = False) -
     return counts if keep_nulls else counts.where(F.isnotnull("value"))
 
 
-def melt(df: DataFrame, ids: Sequence[str], cols: Sequence[str], var_name: str, value_name: str) -> DataFrame:
-    """Wide to long. Rows with a null in any melted column are left out, so all get equally many rows."""
-    return df.dropna(subset=list(cols)).unpivot(list(ids), list(cols), var_name, value_name)
+def melt(df: DataFrame, ids: Sequence[str], sets: Mapping[str, Sequence[str]], set_name: str) -> DataFrame:
+    """Wide to long, for named sets of columns: one row with ``measure`` and ``value`` per row and column.
+
+    A row gives nothing for a set in which it has a null, so a set's columns get equally many rows.
+    """
+    entries = [
+        F.struct(
+            *named({set_name: F.lit(label), "measure": F.lit(name), "value": F.col(name)}),
+            reduce(and_, map(F.isnotnull, cols)).alias("_complete"),
+        )
+        for label, cols in sets.items()
+        for name in cols
+    ]
+    return df.select(*ids, F.inline(F.array(*entries))).where("_complete").drop("_complete")

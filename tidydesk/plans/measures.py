@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tidydesk import rules
 from tidydesk.functions.numbers import fit
-from tidydesk.operators.impute import FillRanges, band_of, impute_by_group
+from tidydesk.operators.impute import OTHER_BAND, FillRanges, band_index, impute_by_group
 from tidydesk.operators.repair import coerce_types
 from tidydesk.operators.summaries import named
 from tidydesk.schemas import AMOUNT
@@ -43,23 +43,26 @@ def measured(name: str) -> Column:
 
 def fill_log(rows: DataFrame, fills: Mapping[str, FillRanges], ids: Sequence[str]) -> DataFrame:
     """One row per value that :func:`fill_measures` drew: why, from which range, and what."""
+    bands = [*rules.TEAM_BANDS, OTHER_BAND]
 
-    def entry(name: str, ranges: FillRanges) -> Column:
+    def entry(name: str) -> Column:
         delivered = F.col(f"raw.{name}")
-        is_missing = F.isnull(fit(delivered, rows.schema[name].dataType))
-        low, high = ranges.hundredths("band")
-        fields = {
-            "column_name": F.lit(name),
-            "reason": F.when(is_missing, "missing").when(delivered < 0, "negative").otherwise("sentinel"),
-            "band": F.col("band"),
-            "range_low": (low / 100).cast(AMOUNT),
-            "range_high": (high / 100).cast(AMOUNT),
-            "filled_value": F.col(name).cast(AMOUNT),
-        }
-        return F.when(was_filled(name), F.struct(*named(fields)))
-
-    return (
-        rows.withColumn("band", band_of("raw.team_name", rules.TEAM_BANDS))
-        .select(*ids, F.inline(F.array(*[entry(name, ranges) for name, ranges in fills.items()])))
-        .where(F.isnotnull("column_name"))
-    )
+        readable = F.when(F.isnotnull(fit(delivered, rows.schema[name].dataType)), delivered)
+        return F.when(was_filled(name), F.struct(readable.alias("delivered"), F.col(name).cast(AMOUNT).alias("drawn")))
+
+    def range_end(side: int) -> Column:
+        ends = [[float(ranges.of(band)[side]) for band in bands] for ranges in fills.values()]
+        return F.get(F.get(F.lit(ends), "measure"), "band").cast(AMOUNT)
+
+    delivered = F.col("entry.delivered")
+    described = {
+        "column_name": F.get(F.lit(list(fills)), "measure"),
+        "reason": F.when(delivered.isNull(), "missing").when(delivered < 0, "negative").otherwise("sentinel"),
+        "band": F.get(F.lit(bands), "band"),
+        "range_low": range_end(0),
+        "range_high": range_end(1),
+        "filled_value": F.col("entry.drawn"),
+    }
+    entries = F.posexplode(F.array(*map(entry, fills))).alias("measure", "entry")
+    listed = rows.select(*ids, band_index("raw.team_name", rules.TEAM_BANDS).alias("band"), entries)
+    return listed.where(F.isnotnull("entry")).select(*ids, *named(described))

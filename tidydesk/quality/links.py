@@ -44,20 +44,21 @@ def relink_orphans(surveys: DataFrame, register: DataFrame, days: int = RELINK_D
     )
     known = register.select(folded("interaction_id").alias("_link"))
     orphans = surveys.join(known, folded("interaction_id") == F.col("_link"), "left_anti")
+    lags = F.explode_outer(F.when(F.isnotnull("recorded_date"), F.lit(list(range(days + 1))))).alias("lag_days")
+    lookbacks = checkpoint_table(
+        orphans.select("survey_id", F.col("employee_id").alias("person_id"), "agent_id", "recorded_date", lags)
+    ).withColumn("recorded_date", F.date_sub("recorded_date", "lag_days"))
 
     # Each side appears once for its own agent and once for any agent.
-    scope = F.explode(F.array(F.concat(F.lit("agent "), folded("agent_id")), F.lit("any"))).alias("scope")
+    scope = F.explode(F.array(F.concat(F.lit("agent "), folded("agent_id")), F.lit("any")))
+    day = ["person_id", "recorded_date"]
     latest_first = F.coalesce(-F.translate("interaction_time", ":", "").cast("int"), F.lit(1))
     best_of_day = group_summary(
-        register.where(F.col("is_contact") & F.isnotnull("recorded_date")).select("*", scope),
-        [F.col("person_id").alias("employee_id"), F.col("recorded_date").alias("day"), "scope"],
+        register.where("is_contact").join(lookbacks.select(*day).distinct(), day, "left_semi").withColumn("scope", scope),
+        [*day, "scope"],
         {"contacts": F.count("*"), "best": F.min(F.struct(latest_first, "interaction_id"))},
     )
-    probes = (
-        orphans.select("survey_id", "employee_id", "recorded_date", scope)
-        .withColumn("lag_days", F.explode_outer(F.when(F.isnotnull("recorded_date"), F.lit(list(range(days + 1))))))
-        .withColumn("day", F.date_sub("recorded_date", "lag_days"))
-    )
+    found = lookbacks.withColumn("scope", scope).join(best_of_day, [*day, "scope"], "left")
 
     any_agent = F.col("scope") == "any"
     match = F.min(F.when(F.isnotnull("best"), F.struct(any_agent.alias("any_agent"), "lag_days", "best.interaction_id")))
@@ -67,4 +68,4 @@ def relink_orphans(surveys: DataFrame, register: DataFrame, days: int = RELINK_D
         "lag_days": match["lag_days"],
         "same_agent": ~match["any_agent"],
     }
-    return group_summary(probes.join(best_of_day, ["employee_id", "day", "scope"], "left"), ["survey_id"], result)
+    return group_summary(found, ["survey_id"], result)

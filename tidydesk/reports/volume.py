@@ -1,9 +1,12 @@
 """Interaction volume, handle time and outcomes. Kept copies of an interaction count, as in the KPIs."""
 
+import json
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidydesk.functions import ColumnOrName
+from tidydesk import rules
 from tidydesk.functions.aggregates import mean, total
 from tidydesk.functions.dates import UNDATED, month_label
 from tidydesk.functions.numbers import percent, ratio
@@ -24,6 +27,8 @@ from tidydesk.sources.scratch import checkpoint_table
 
 TRAILING_DAYS = 28
 
+_CUBE_LABELS = {name: rules.INTERACTION_LABELS[name].labels for name in ("country", "channel", "shift")}
+
 
 def _additive_measures() -> dict[str, Column]:
     """Counts and sums that can be added up again into any coarser grouping."""
@@ -39,11 +44,6 @@ def _additive_measures() -> dict[str, Column]:
     }
 
 
-def _monthly_cells(interactions: DataFrame, *by: ColumnOrName) -> DataFrame:
-    cells = group_summary(interactions, [F.trunc("recorded_date", "month").alias("month"), *by], _additive_measures())
-    return cells.withColumn("month", month_label("month", UNDATED))
-
-
 def monthly_interactions(interactions: DataFrame) -> DataFrame:
     """Volume, mean handle, hold and wrap time, and growth by month; undated rows share a null month."""
     measures = {
@@ -64,7 +64,9 @@ def executive_summary(interactions: DataFrame, surveys: DataFrame) -> DataFrame:
             df, ({"visual": F.lit("card"), "label": F.lit(label), "value": value} for label, value in figures.items())
         )
 
-    cells = checkpoint_table(_monthly_cells(interactions, "channel", F.col("call_disposition").alias("disposition")))
+    by = [F.trunc("recorded_date", "month").alias("month"), "channel", F.col("call_disposition").alias("disposition")]
+    counted = group_summary(interactions, by, _additive_measures())
+    cells = checkpoint_table(counted.withColumn("month", month_label("month", UNDATED)))
     volume = total("interactions").cast("double")
     interaction_cards = {
         "total_interactions": volume,
@@ -100,17 +102,41 @@ def interaction_analysis(interactions: DataFrame) -> DataFrame:
     return compared.select("dimension", "member", "interactions", *named(figures))
 
 
+def _filter_settings(cells: list[tuple[str, ...]]) -> Column:
+    """Every setting of the label filters, each with a bit set for every one of the ``cells`` that it covers."""
+    settings = []
+    for choice in product(*([*labels, ALL] for labels in _CUBE_LABELS.values())):
+        covered = [all(chosen in (ALL, label) for chosen, label in zip(choice, cell)) for cell in cells]
+        settings.append(dict(zip(_CUBE_LABELS, choice), covers=sum(bit << place for place, bit in enumerate(covered))))
+    fields = ", ".join(f"{name} string" for name in _CUBE_LABELS)
+    return F.from_json(F.lit(json.dumps(settings)), f"array<struct<{fields}, covers bigint>>")
+
+
 def interaction_cube(interactions: DataFrame) -> DataFrame:
     """Counts for every combination of month, country, channel and shift, with ``All`` for a dimension left out.
 
-    Rows are summed per agent and cell first, so it is those sums that are multiplied sixteenfold.
+    Counts of different agents do not add up, and a plain cube would shuffle every agent and cell
+    sixteen times for them. But the three labels make only 36 cells, so the cells that an agent
+    worked in fit into the bits of one number per month, which each filter setting is held against.
     """
-    dimensions = ["month", "country", "channel", "shift"]
-    cells = _monthly_cells(interactions, *dimensions[1:], folded("agent_id").alias("agent"))
-    sums = sums_of(_additive_measures())
-    measures = {"interactions": sums["interactions"], "agents": F.count_distinct("agent")} | sums
+    cells = list(product(*_CUBE_LABELS.values()))
+    place = F.array_position(F.lit(["/".join(cell) for cell in cells]), F.concat_ws("/", *_CUBE_LABELS)) - 1
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
+    keys = {"month": F.trunc("recorded_date", "month"), "agent": folded("agent_id"), "cell": bit, "seen": bit}
+    additive, seen = _additive_measures(), {"seen": F.bit_or("seen")}
+    per_cell_and_agent = (
+        interactions.withColumns(keys)
+        .groupingSets([("month", "cell"), ("month", "agent")], "month", "cell", "agent")
+        .agg(*named(additive | seen))
+        .withColumn("month", F.explode(F.array(month_label("month", UNDATED), F.lit(ALL))))
+        .transform(group_summary, ["month", "cell", "agent"], sums_of(additive) | seen)
+    )
+
+    sums = {name: F.sum(F.when(F.isnull("agent"), F.col(name))) for name in additive}
+    measures = {"interactions": sums["interactions"], "agents": F.count("agent")} | sums
     measures["handle_seconds"] = sums["handle_seconds"].cast("decimal(20,2)")
-    return cells.cube(*dimensions).agg(*named(measures)).fillna(ALL, dimensions)
+    matches = per_cell_and_agent.select("*", F.inline(_filter_settings(cells))).where("seen & covers != 0")
+    return group_summary(matches, ["month", *_CUBE_LABELS], measures)
 
 
 def rolling_team_kpis(interactions: DataFrame) -> DataFrame:
@@ -118,14 +144,17 @@ def rolling_team_kpis(interactions: DataFrame) -> DataFrame:
     dated = interactions.dropna(subset=["recorded_date"])
     days = group_summary(dated, [title_case("team_name").alias("team_name"), "recorded_date"], _additive_measures())
     # A team has one row per day by now, so the window is as long as the calendar at most.
-    window = Window.partitionBy("team_name").orderBy(F.unix_date("recorded_date")).rangeBetween(1 - TRAILING_DAYS, 0)
+    history = Window.partitionBy("team_name").orderBy("day")
 
     def trailing(name: str) -> Column:
-        return F.sum(name).over(window)
+        """A difference of two running sums, which Spark updates per row instead of summing 28 days anew."""
+        expired = F.sum(name).over(history.rangeBetween(Window.unboundedPreceding, -TRAILING_DAYS))
+        return F.sum(name).over(history) - F.coalesce(expired, F.lit(0))
 
     figures = {
         "interactions_28d": trailing("interactions"),
         "avg_handle_28d": ratio(trailing("handle_seconds"), trailing("handle_count")),
         "resolution_rate_28d": percent(trailing("resolved"), trailing("interactions")),
     }
-    return days.select("team_name", "recorded_date", "interactions", *named(figures))
+    numbered = days.withColumn("day", F.unix_date("recorded_date"))
+    return numbered.select("team_name", "recorded_date", "interactions", *named(figures))

@@ -193,10 +193,15 @@ SCHEDULE = Table(
 
 TABLES = (INTERACTION, PERFORMANCE, SURVEY, SCHEDULE)
 
-FEED = T.StructType([*_schema(delivery_id=BIGINT, received_at=T.TimestampNTZType()), *INTERACTION.raw])
-CSV_LINES = _schema(line_id=BIGINT, file_name=TEXT, target_table=TEXT, line_no=BIGINT, line_text=TEXT)
-
-RAW_SCHEMAS = {table.name: table.raw for table in TABLES} | {"interaction_feed": FEED, "csv_lines": CSV_LINES}
+# Two more inputs: late and corrected interaction rows, and the lines of CSV files not yet loaded.
+FEED = "interaction_feed"
+CSV_LINES = "csv_lines"
+
+RAW_SCHEMAS = {
+    **{table.name: table.raw for table in TABLES},
+    FEED: T.StructType([*_schema(delivery_id=BIGINT, received_at=T.TimestampNTZType()), *INTERACTION.raw]),
+    CSV_LINES: _schema(line_id=BIGINT, file_name=TEXT, target_table=TEXT, line_no=BIGINT, line_text=TEXT),
+}
 
 
 def require_schema(df: DataFrame, declared: T.StructType, table: str) -> DataFrame:

@@ -15,7 +15,7 @@ from tidydesk.functions.numbers import is_decimal_number
 from tidydesk.operators.audit import any_of
 from tidydesk.operators.repair import coerce_types, conform
 from tidydesk.operators.summaries import group_summary
-from tidydesk.schemas import CSV_LINES, Table
+from tidydesk.schemas import Table
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def accepted_records(lines: DataFrame, table: Table) -> DataFrame:
 
 def rejected_lines(lines: DataFrame, table: Table) -> DataFrame:
     """The table's lines with bad quotes, a wrong field count or a word for a number, with that ``reason``."""
-    return _records(lines, table).where(F.isnotnull("reason")).select(*CSV_LINES.names, "reason")
+    return _records(lines, table).where(F.isnotnull("reason")).select(*lines.columns, "reason")
 
 
 def lenient_records(lines: DataFrame, table: Table, types: Mapping[str, DataType]) -> DataFrame:

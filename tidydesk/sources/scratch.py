@@ -36,7 +36,7 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a new folder of this run's own, kept until :func:`release_scratch`."""
+    """The path of a new folder of this run's own, which :func:`releasing_scratch` can remove again."""
     folder = f"{_shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
     _own_folders.add(folder)
     return folder
@@ -58,10 +58,18 @@ def staging_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         _remove_own(spark, folder)
 
 
-def release_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folders that this process made. Call it once all results are written."""
-    for folder in list(_own_folders):
-        _remove_own(spark, folder)
+@contextmanager
+def releasing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the scratch folders that were made during it.
+
+    Results may still depend on those folders, so they have to be written or shown inside the block.
+    """
+    earlier = set(_own_folders)
+    try:
+        yield
+    finally:
+        for folder in _own_folders - earlier:
+            _remove_own(spark, folder)
 
 
 def checkpoint_table(df: DataFrame) -> DataFrame:

@@ -21,10 +21,6 @@ LOW_SCORES = (1, 2)
 ALERT_DAYS = 30
 LATE_AFTER_DAYS = 7
 
-DAILY_KPI_KEYS = ("recorded_date", "channel")
-FEED_QUALITY_KEYS = ("received_date",)
-LATEST_VERSION_KEYS = ("interaction_id",)
-
 
 def clean_surveys(raw: DataFrame, agents: DataFrame) -> DataFrame:
     """Each usable answer once, by its id as written, with blank agent names from the static ``agents``."""
@@ -45,7 +41,8 @@ def daily_kpis(raw: DataFrame) -> DataFrame:
         "avg_handle_seconds": mean("handle_time_seconds"),
         "abandonment_alert": abandoned * 100 > volume * rules.ABANDONMENT_BENCHMARK,
     }
-    return group_summary(interactions.interaction_facts(raw).dropna(subset=["recorded_date"]), DAILY_KPI_KEYS, measures)
+    dated = interactions.interaction_facts(raw).dropna(subset=["recorded_date"])
+    return group_summary(dated, ["recorded_date", "channel"], measures)
 
 
 def low_score_alerts(raw_surveys: DataFrame, raw_interactions: DataFrame) -> DataFrame:
@@ -91,7 +88,7 @@ def feed_quality(feed: DataFrame) -> DataFrame:
         "late_rows": F.count_if(F.col("delay") > LATE_AFTER_DAYS),
         "max_delay_days": F.max("delay"),
     }
-    return group_summary(rows, FEED_QUALITY_KEYS, measures)
+    return group_summary(rows, ["received_date"], measures)
 
 
 def latest_versions(feed: DataFrame) -> DataFrame:
@@ -106,4 +103,4 @@ def latest_versions(feed: DataFrame) -> DataFrame:
         "outcome_changed": first["call_disposition"] != last["call_disposition"],
     }
     rows = interactions.clean_values(feed).withColumn("interaction_id", folded("interaction_id"))
-    return group_summary(rows, LATEST_VERSION_KEYS, measures)
+    return group_summary(rows, ["interaction_id"], measures)

@@ -1,7 +1,7 @@
 """Where streams come from and go to. A stream that is stopped resumes from its checkpoint, exactly once."""
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,15 +10,17 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tidydesk.operators.dedup import dedup_keep_first
 from tidydesk.operators.repair import null_non_finite
 from tidydesk.schemas import RAW_SCHEMAS
+from tidydesk.session import default_settings
 from tidydesk.sources.warehouse import Warehouse
 
 # No row is ever too late for these jobs, so their state is never dropped and has to live on disk.
-# A session that makes its own choice keeps it.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Keeping this count costs a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -28,46 +30,42 @@ def read_landing(spark: SparkSession, folder: str, table: str, files_per_batch:
     return null_non_finite(reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(folder))
 
 
-@contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
-class AppendTable:
-    """A stored table to which a stream adds each of its rows once."""
+class StreamTable(ABC):
+    """A table in a warehouse that one stream feeds."""
 
     def __init__(self, warehouse: Warehouse, name: str):
         self.warehouse = warehouse
         self.name = name
 
     def start(self, rows: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Feed the table at every ``interval``, such as ``1 minute``; without one, until nothing is waiting."""
+        """Feed the table at every ``interval``; without one, until nothing is waiting."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self._writer(rows).option("checkpointLocation", f"{self.warehouse.root}/_checkpoints/{self.name}")
-        with _default_settings(self.warehouse.spark, _STATE_SETTINGS):
+        with default_settings(self.warehouse.spark, _STATE_SETTINGS):
             return writer.trigger(**trigger).start()
 
-    def catch_up(self, rows: DataFrame) -> None:
-        """Take in everything that has arrived since the last run, and stop."""
-        self.start(rows).awaitTermination()
-
+    @abstractmethod
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
+
+    @abstractmethod
+    def _writer(self, rows: DataFrame) -> DataStreamWriter:
+        """The stream's writer, without trigger and checkpoint."""
+
+
+class AppendTable(StreamTable):
+    """A table to which a stream adds each of its rows once."""
+
+    def read(self) -> DataFrame:
+        """All rows of the finished batches."""
         return self.warehouse.spark.read.parquet(f"{self.warehouse.root}/{self.name}")
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
         return rows.writeStream.format("parquet").option("path", f"{self.warehouse.root}/{self.name}")
 
 
-class UpsertTable(AppendTable):
-    """A stored table with one row per key, which a stream inserts or replaces.
+class UpsertTable(StreamTable):
+    """A table with one row per key, which a stream inserts or replaces.
 
     A batch writes only the rows that it changed, and readers take each key's latest. Once
     ``compact_after`` batches have piled up, they are folded into one.
@@ -79,12 +77,9 @@ class UpsertTable(AppendTable):
         self.compact_after = compact_after
 
     def read(self) -> DataFrame:
-        """The table as of the last finished batch."""
+        """Each key's current row."""
         return self._latest().drop("_batch")
 
-    def _writer(self, rows: DataFrame) -> DataStreamWriter:
-        return rows.writeStream.outputMode("update").foreachBatch(self.upsert)
-
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         """Apply one batch's changed rows. Applying a batch again changes nothing."""
         versions = changed.withColumn("_batch", F.lit(batch_id).cast("long"))
@@ -96,5 +91,8 @@ class UpsertTable(AppendTable):
         if len(self.warehouse.loads(self.name)) >= self.compact_after:
             self.warehouse.write(self.name, self._latest())
 
+    def _writer(self, rows: DataFrame) -> DataStreamWriter:
+        return rows.writeStream.outputMode("update").foreachBatch(self.upsert)
+
     def _latest(self) -> DataFrame:
         return dedup_keep_first(self.warehouse.read(self.name), self.keys, [F.desc("_batch")])
