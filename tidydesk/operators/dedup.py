@@ -1,7 +1,8 @@
 """Handling of repeated keys: keep one row, or keep all and tell them apart."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +27,22 @@ def dedup_keep_first(
     return df.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
-def dedup_suffix(
-    df: DataFrame, key: str, order: Sequence[ColumnOrName] = (), rank: str = "copy_rank"
-) -> DataFrame:
+def drop_arriving_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Let each key's first row of a stream through, and no later one.
+
+    A streaming ``dropDuplicates`` has no step before its shuffle, so all copies of a row would meet
+    in one task. Exact copies are therefore first removed within each Arrow batch.
+    """
+
+    def distinct_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct_within_batches, stream.schema).dropDuplicates(list(keys))
+
+
+def dedup_suffix(df: DataFrame, key: str, order: Sequence[ColumnOrName] = (), rank: str = "copy_rank") -> DataFrame:
     """Keep every row, and trim the key. The n-th row with the same folded key gets ``_n`` from n = 2.
 
     Rows are numbered in ``rank`` by ``order`` and then by all columns, so reruns agree.

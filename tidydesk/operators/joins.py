@@ -40,5 +40,8 @@ def fill_from_lookup(
     ``dedup_keep_first`` can arrange.
     """
     found = lookup.select(folded(lookup_key).alias("_key"), F.struct(*defaults).alias("_found"))
+    # Matching the hashes too keeps a later grouping by the key from depending on this join's
+    # partitions, which would stop Spark from splitting them.
+    same_key = [F.xxhash64(folded(on)) == F.xxhash64("_key"), folded(on) == F.col("_key")]
     filled = {name: F.coalesce(non_blank(name), f"_found.{name}", F.lit(value)) for name, value in defaults.items()}
-    return df.join(found, folded(on) == F.col("_key"), "left").withColumns(filled).drop("_key", "_found")
+    return df.join(found, same_key, "left").withColumns(filled).drop("_key", "_found")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidydesk.plans import interactions, performance, schedule, surveys
 from tidydesk.schemas import INTERACTION, PERFORMANCE, SCHEDULE, SURVEY, TABLES, Table
 from tidydesk.sources.parquet import read_raw
+from tidydesk.sources.scratch import checkpoint_table
 from tidydesk.sources.warehouse import Warehouse
 
 
@@ -64,8 +65,8 @@ class Dataset:
         return rows.where("copy_rank = 1").select(*interactions.contact_columns(through))
 
     def agents(self) -> DataFrame:
-        """The agent lookup."""
-        return interactions.agent_lookup(self.interactions())
+        """The agent lookup, written out so that a join knows whether it is small enough to broadcast."""
+        return checkpoint_table(interactions.agent_lookup(self.interactions()))
 
     def performance(self) -> DataFrame:
         """The clean agent scores."""

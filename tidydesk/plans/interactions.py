@@ -148,7 +148,7 @@ def agent_lookup(interactions: DataFrame) -> DataFrame:
     """One name, manager and team per folded agent id, from the agent's clean row with the least id."""
     names = ["agent_name", "manager_name", "team_name"]
     source = F.struct(F.col("interaction_id").alias("source_interaction_id"), "copy_rank", *names)
-    # The hash speeds up the aggregate's sort, and gives later joins a shuffle of their own to split.
+    # This aggregate sorts its input, which goes faster with a hash as the leading key.
     return (
         interactions.withColumn("agent_id", folded("agent_id"))
         .groupBy(F.xxhash64("agent_id"), "agent_id")

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidydesk.operators.ordering import page
-from tidydesk.plans import performance, schedule
+from tidydesk.plans import interactions, performance, schedule
 from tidydesk.plans.dataset import Dataset
 from tidydesk.schemas import PERFORMANCE, SCHEDULE
 
 
 def agent_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name, manager and team that cleaning uses for each agent where another table lacks them."""
-    return Dataset(spark, data_dir).agents()
+    return interactions.agent_lookup(Dataset(spark, data_dir).interactions())
 
 
 def performance_fill_log(spark: SparkSession, data_dir: str) -> DataFrame:

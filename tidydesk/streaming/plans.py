@@ -12,6 +12,7 @@ from tidydesk.functions.aggregates import mean
 from tidydesk.functions.dates import parse_date
 from tidydesk.functions.text import folded, is_blank
 from tidydesk.operators.audit import any_of
+from tidydesk.operators.dedup import drop_arriving_copies
 from tidydesk.operators.repair import drop_incomplete
 from tidydesk.operators.summaries import group_summary
 from tidydesk.plans import interactions, surveys
@@ -27,7 +28,7 @@ def clean_surveys(raw: DataFrame, agents: DataFrame) -> DataFrame:
     shown = ["agent_id", "agent_name", "channel", "recorded_date", "csat_score", "dsat_flag", "country"]
     usable = drop_incomplete(raw, surveys.requirements()).withColumn("written_id", F.col("survey_id"))
     cleaned = surveys.clean_values(usable).select(F.col("written_id").alias("survey_id"), *shown, "manager_name")
-    return surveys.fill_names(cleaned.dropDuplicates(["survey_id"]), agents).drop("manager_name")
+    return surveys.fill_names(drop_arriving_copies(cleaned, ["survey_id"]), agents).drop("manager_name")
 
 
 def daily_kpis(raw: DataFrame) -> DataFrame:
@@ -58,14 +59,14 @@ def low_score_alerts(raw_surveys: DataFrame, raw_interactions: DataFrame) -> Dat
         raw_surveys.where(F.col("csat_score").between(*LOW_SCORES))
         .select(link, "survey_id", "csat_score", parse_date("survey_date").alias("answer_date"))
         .dropna(subset=["answer_date"])
-        .dropDuplicates(["survey_id"])
+        .transform(drop_arriving_copies, ["survey_id"])
         .withColumn("block", F.explode(F.array(answer_block - 1, answer_block)))
     )
     contacts = (
         raw_interactions.where(~is_blank("agent_id"))
         .select(link, parse_date("interaction_date").alias("contact_date"), folded("agent_id").alias("agent_id"))
         .dropna(subset=["contact_date"])
-        .dropDuplicates()
+        .transform(drop_arriving_copies, ["link", "contact_date", "agent_id"])
         .withColumn("block", F.floor(F.unix_date("contact_date") / block_days))
     )
     return (
