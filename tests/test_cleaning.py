@@ -11,6 +11,7 @@ from tests.support import assert_matches_sql, assert_same_rows, raw_frame, tuple
 from tidydesk import rules
 from tidydesk.operators.repair import update_columns
 from tidydesk.plans import interactions, performance, schedule, surveys
+from tidydesk.plans.agents import agent_lookup, agent_lookup_from_raw
 from tidydesk.plans.dataset import Dataset
 from tidydesk.plans.measures import measured
 from tidydesk.schemas import INTERACTION, PERFORMANCE, SCHEDULE, SURVEY
@@ -20,7 +21,7 @@ from tidydesk.sql_statements import statement
 @pytest.fixture(scope="module")
 def agents(spark):
     other = {"interaction_id": "C2", "agent_id": "A2", "agent_first_name": "Omar", "manager_name": "Lea BERG"}
-    return interactions.agent_lookup(interactions.clean_interactions(raw_frame(spark, INTERACTION.name, {}, other)))
+    return agent_lookup(interactions.clean_interactions(raw_frame(spark, INTERACTION.name, {}, other)))
 
 
 @pytest.fixture(scope="module")
@@ -40,7 +41,8 @@ def test_copies_are_numbered_by_raw_handle_time(spark):
 
 def test_a_missing_date_drops_the_row_and_an_unreadable_one_is_drawn(spark):
     rows = [{"interaction_id": f"C{n}", "interaction_date": "soon"} for n in range(200)] + [{"interaction_date": None}]
-    days = tuples(interactions.clean_interactions(raw_frame(spark, INTERACTION.name, *rows)), "recorded_date", "interaction_date")
+    clean = interactions.clean_interactions(raw_frame(spark, INTERACTION.name, *rows))
+    days = tuples(clean, "recorded_date", "interaction_date")
     assert [recorded for recorded, _ in days] == [None] * 200
     assert rules.FIRST_DAY <= days[0][1] < date(2024, 3, 1)
     assert date(2026, 2, 1) < days[-1][1] <= rules.LAST_DRAWN_INTERACTION_DAY
@@ -71,6 +73,22 @@ def test_narrow_contacts_equal_the_first_copies_of_the_clean_table(data, through
     assert tuples(contacts) == tuples(data.interactions().where("copy_rank = 1"), *contacts.columns)
 
 
+def test_a_suffix_can_push_an_agents_least_id_behind_another(spark):
+    rows = [
+        {"agent_id": "A2", "handle_time_seconds": 900},
+        {"agent_first_name": "suffixed"},
+        {"interaction_id": "C10", "agent_first_name": "chosen"},
+        {"interaction_id": "C2", "agent_first_name": "later"},
+    ]
+    raw = raw_frame(spark, INTERACTION.name, *rows)
+    lookup = agent_lookup_from_raw(raw)
+    assert tuples(lookup) == tuples(agent_lookup(interactions.clean_interactions(raw)))
+    assert tuples(lookup, "agent_id", "source_interaction_id", "agent_name", "interactions") == [
+        ("a1", "C10", "Chosen Diaz", 3),
+        ("a2", "C1", "Nora Diaz", 1),
+    ]
+
+
 def test_scores_are_capped_and_missing_ones_drawn_from_the_team_range(spark, agents):
     rows = [{"team_name": "Team Gamma", "kc_quiz_score": score} for score in (105, -5, 0)]
     clean = performance.clean_performance(raw_frame(spark, PERFORMANCE.name, *rows), agents)
@@ -99,7 +117,8 @@ def test_only_missing_and_zero_scores_drop_an_answer(spark):
 
 
 def test_unusable_answers_are_dropped_before_copies(spark):
-    raw = raw_frame(spark, SURVEY.name, {"csat_score": None}, {"survey_id": "s1"}, {"survey_id": "s1 ", "csat_score": 1})
+    rows = [{"csat_score": None}, {"survey_id": "s1"}, {"survey_id": "s1 ", "csat_score": 1}]
+    raw = raw_frame(spark, SURVEY.name, *rows)
     assert tuples(surveys.survey_facts(raw), "survey_id", "csat_score") == [("s1", 5)]
 
 
@@ -112,7 +131,8 @@ def test_an_answer_takes_the_names_of_its_own_agent(spark, agents):
 def test_schedule_entries_repeat_by_case_but_not_by_layout(spark):
     rows = [{}, {"team_name": "TEAM ALPHA"}, {"schedule_date": "03/04/2025"}, *[{"schedule_date": None}] * 3]
     clean = schedule.clean_schedule(raw_frame(spark, SCHEDULE.name, *rows))
-    assert tuples(clean, "recorded_date", "team_name") == [(None, "Team alpha"), *[(date(2025, 3, 4), "Team alpha")] * 2]
+    dated = (date(2025, 3, 4), "Team alpha")
+    assert tuples(clean, "recorded_date", "team_name") == [(None, "Team alpha"), dated, dated]
     assert None not in values(clean, "schedule_date")
 
 

@@ -54,7 +54,8 @@ def test_sentence_case(spark):
 
 
 def test_title_case_agrees_with_python(spark):
-    written = [" TEAM BETA ", "o'neil", "miller's delta 4", "anne-ÉLODIE", "x9y", "a  b", "\ta", "😀b", "4th st", "$1", ""]
+    written = [" TEAM BETA ", "o'neil", "miller's delta 4", "anne-ÉLODIE", "x9y", "a  b"]
+    written += ["\ta", "😀b", "4th st", "$1", ""]
     check(spark, text.title_case, {name: name.strip(" ").title() for name in written})
 
 

@@ -39,8 +39,8 @@ def refreshed(spark, awkward_dir, tmp_path_factory) -> Warehouse:
 
 
 def test_refresh_stores_every_output(refreshed):
-    counts = {name: refreshed.read(name).count() for name in ("raw_audit", "validation", "kpi_summary", "channel_split")}
-    assert counts == {"raw_audit": 75, "validation": 18, "kpi_summary": 25, "channel_split": 3}
+    expected = {"raw_audit": 75, "validation": 18, "kpi_summary": 25, "channel_split": 3}
+    assert {name: refreshed.read(name).count() for name in expected} == expected
     assert all(map(refreshed.exists, ["csat_by_channel", "csat_by_country", "team_performance", "team_schedule"]))
 
 
@@ -111,7 +111,8 @@ def test_a_delivery_is_loaded_once_and_bad_lines_are_set_aside(spark, awkward_di
         loading.load_delivery(lines, "delivered", str(tmp_path))
         totals.append(tuples(loading.load_totals(spark, "delivered").drop("total_value")))
     assert totals[0] == totals[1]
-    assert set(values(spark.table("delivered.rejected_lines"), "reason")) == {"bad_quotes", "field_count", "not_a_number"}
+    reasons = values(spark.table("delivered.rejected_lines"), "reason")
+    assert set(reasons) == {"bad_quotes", "field_count", "not_a_number"}
     assert values(spark.table("delivered.file_headers").where("NOT as_declared"), "file_name") == ["bad_header.csv"]
 
 

@@ -112,12 +112,14 @@ def test_tiers_with_few_different_profiles(spark, quiz_scores):
 def test_contact_risk_ranks_later_contacts_and_ignores_their_answers(sample, contacts, warehouse):
     answers = sample.survey_facts()
     scored = dissatisfaction.contact_risk(contacts, answers, warehouse, TRAIN_BEFORE).toPandas()
-    risks = pd.concat([scored.risk.repeat(scored.dsat_surveys), scored.risk.repeat(scored.surveys - scored.dsat_surveys)])
+    unflagged = scored.surveys - scored.dsat_surveys
+    risks = pd.concat([scored.risk.repeat(scored.dsat_surveys), scored.risk.repeat(unflagged)])
     flagged = pd.Series(np.arange(len(risks)) < scored.dsat_surveys.sum())
     assert area_under_curve(risks.reset_index(drop=True), flagged) > 0.65
     assert risks.mean() == pytest.approx(flagged.mean(), abs=0.05)
 
-    earlier_only = answers.where(~F.upper("interaction_id").isin(scored.query("surveys > 0").interaction_id.str.upper().tolist()))
+    later_ids = scored.query("surveys > 0").interaction_id.str.upper().tolist()
+    earlier_only = answers.where(~F.upper("interaction_id").isin(later_ids))
     again = dissatisfaction.contact_risk(contacts, earlier_only, warehouse, TRAIN_BEFORE)
     assert dict(tuples(again, "interaction_id", "risk")) == pytest.approx(dict(zip(scored.interaction_id, scored.risk)))
 
@@ -165,6 +167,13 @@ def test_a_single_contact_gives_a_modest_forecast_for_its_channel_only(spark, da
     assert (found.forecast[found.channel != "Call"] == 0).all()
 
 
+def test_a_flood_on_one_day_leaves_the_forecast_finite(spark):
+    days_ago = F.when(F.col("id") < 400, F.col("id")).otherwise(3).cast("int")
+    day = F.date_sub(F.lit(str(LAST_KNOWN_DAY)).cast("date"), days_ago).alias("recorded_date")
+    flooded = spark.range(1_000_000).select(day, F.lit("Call").alias("channel"))
+    assert forecast.forecast_volume(flooded, LAST_KNOWN_DAY).toPandas().forecast.between(0, 1e9).all()
+
+
 def test_themes_are_the_phrases_of_the_dissatisfied(spark):
     # The comments are made up for the test.
     comments = [("The line dropped again (payroll). The LINE DROPPED!", "yes")] * 12

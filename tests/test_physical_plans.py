@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tidydesk.catalogue import QUERIES
 from tidydesk.operators.joins import fill_from_lookup, with_group_stats
+from tidydesk.plans.agents import agent_lookup
 from tidydesk.plans.dataset import Dataset
-from tidydesk.plans.interactions import agent_lookup
 from tidydesk.session import default_settings
 
 
@@ -19,7 +19,8 @@ def plan_of(df: DataFrame) -> str:
 
 
 def columns_read(df: DataFrame) -> set[str]:
-    return {name for schema in re.findall(r"ReadSchema: struct<(.*)>", plan_of(df)) for name in re.findall(r"(\w+):", schema)}
+    schemas = re.findall(r"ReadSchema: struct<(.*)>", plan_of(df))
+    return set(re.findall(r"(\w+):", ",".join(schemas)))
 
 
 @pytest.fixture(scope="module")

@@ -27,7 +27,8 @@ def test_kept_and_incomplete_rows_make_up_the_table(spark):
 
 
 def test_conform_selects_orders_and_converts(spark):
-    rows = frame(spark, "extra int, n double, day string, id string", [(0, 2.5, "4-03-2025", "7.0"), (0, 1e30, "?", "x")])
+    records = [(0, 2.5, "4-03-2025", "7.0"), (0, 1e30, "?", "x")]
+    rows = frame(spark, "extra int, n double, day string, id string", records)
     conformed = repair.conform(rows, StructType.fromDDL("id bigint, day date, n bigint"))
     assert tuples(conformed) == [(None, None, None), (7, date(2025, 3, 4), 3)]
 

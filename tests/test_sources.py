@@ -12,15 +12,15 @@ from pyspark.sql.types import StructType
 
 from tests.support import frame, raw_frame, tuples, values
 from tidydesk.schemas import SchemaError
+from tidydesk.session import default_settings
 from tidydesk.sources import catalog, csv_files, scratch
 from tidydesk.sources.filesystem import write_record
 from tidydesk.sources.jdbc import SETTINGS_PREFIX, Database, read_jdbc, write_jdbc
 from tidydesk.sources.parquet import read_raw
-from tidydesk.session import default_settings
 
 # Deliberately troublesome text, made up for the test.
 TEXTS = [
-    *[None, "", " padded ", "NA", "null", "#note", "﻿marked", "é😀", "long " * 20_000],
+    *[None, "", " padded ", "NA", "null", "#note", "\ufeffmarked", "é😀", "long " * 20_000],
     *['a,"b"', '"', '""', ",", "line\nfeed", "carriage\rreturn", "both\r\nkinds", "\n", "nul\0byte"],
     *["\\", "\\\\", r"\N", r"\n", r"\_", '\\"', 'ends in "\\'],
 ]
@@ -39,7 +39,8 @@ def failing(df):
 def test_quoted_csv_gives_back_every_value(spark, awkward_table, tmp_path):
     csv_files.export_quoted_csv(spark.range(5), str(tmp_path), "out")
     csv_files.export_quoted_csv(awkward_table, str(tmp_path), "out")
-    assert tuples(csv_files.read_quoted_csv(spark, str(tmp_path / "out"), awkward_table.schema)) == tuples(awkward_table)
+    read_back = csv_files.read_quoted_csv(spark, str(tmp_path / "out"), awkward_table.schema)
+    assert tuples(read_back) == tuples(awkward_table)
 
 
 def test_quoted_csv_layout(spark, tmp_path):

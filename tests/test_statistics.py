@@ -36,7 +36,9 @@ def test_quantiles_stay_exact_when_a_group_is_cut_up(spark, small_hot_groups):
     assert small[1:] == pytest.approx(np.quantile([1, 2], list(wanted.values())))
 
 
-@pytest.mark.parametrize(("numbers", "expected"), [([], (0, None, None)), ([None], (0, None, None)), ([5], (1, 5, None))])
+@pytest.mark.parametrize(
+    ("numbers", "expected"), [([], (0, None, None)), ([None], (0, None, None)), ([5], (1, 5, None))]
+)
 def test_too_few_values_give_null_statistics(spark, numbers, expected):
     assert tuples(describe(frame(spark, "x bigint", numbers), ["x"]), "count", "median", "std") == [expected]
 
@@ -111,7 +113,7 @@ def test_checks_count_each_kind_of_fault(spark):
 
 
 def test_rows_that_differ_only_in_where_their_null_is_are_variants(spark):
-    rows = frame(spark, "k string, a int, b int", [("K", 1, None), ("K", None, 1), (None, 1, 1), (None, 1, 1), ("z", 0, 0)])
+    rows = frame(spark, "k string, a int, b int", [("K", 1, None), ("K", None, 1), *[(None, 1, 1)] * 2, ("z", 0, 0)])
     assert tuples(audit.duplicate_keys(rows, ["k"])) == [(None, 2, 1), ("k", 2, 2)]
     assert audit.duplicate_keys(rows, ["k"], min_count=1).count() == 3
 

@@ -54,7 +54,8 @@ def test_alerts_come_once_whichever_side_is_first(arrive):
 
     waiting = low("waiting", "2025-03-04", " c2")
     arrive(jobs.LOW_SCORE_ALERTS, {INTERACTION.name: [{}], SURVEY.name: [waiting, {}]})
-    answers = [waiting, low("day 30", "2025-04-03", "C1"), low("day 31", "2025-04-04", "C1"), low("early", "2025-03-03", "C1")]
+    answers = [waiting, low("day 30", "2025-04-03", "C1")]
+    answers += [low("day 31", "2025-04-04", "C1"), low("early", "2025-03-03", "C1")]
     alerts = arrive(jobs.LOW_SCORE_ALERTS, {INTERACTION.name: [{}, {"interaction_id": "C2"}], SURVEY.name: answers})
     assert tuples(alerts, "survey_id", "agent_id", "lag_days") == [("day 30", "a1", 30), ("waiting", "a1", 0)]
 

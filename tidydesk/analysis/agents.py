@@ -10,7 +10,7 @@ from tidydesk.functions.draws import DEFAULT_SEED, keyed_uniform
 from tidydesk.functions.numbers import percent, ratio
 from tidydesk.functions.text import folded, is_blank, title_case
 from tidydesk.operators.dedup import dedup_keep_first
-from tidydesk.operators.distribution import Distribution
+from tidydesk.operators.distribution import quantiles
 from tidydesk.operators.joins import attach_stats, with_group_stats
 from tidydesk.operators.ordering import top_rows
 from tidydesk.operators.repair import drop_incomplete
@@ -41,7 +41,7 @@ def fill_agent_medians(contacts: DataFrame) -> DataFrame:
     rows = checkpoint_table(contacts.select("interaction_id", _agent(), real_handle_time().cast("double").alias("own")))
 
     def medians(by: list[str], name: str) -> DataFrame:
-        return checkpoint_table(Distribution(rows, ["own"], by).quantiles({name: 0.5}).select(*by, name))
+        return checkpoint_table(quantiles(rows, ["own"], {name: 0.5}, by).drop("column_name"))
 
     by_agent, overall = side_by_side(
         rows.sparkSession, lambda: medians(["agent_id"], "agent"), lambda: medians([], "overall")

@@ -11,7 +11,8 @@ WITH spellings AS (
     FROM spellings
 )
 SELECT agent_id, spelling, row_count, canonical_name,
-    levenshtein(translate(spelling, letters, codes), translate(canonical_name, letters, codes))::INTEGER AS edit_distance
+    levenshtein(translate(spelling, letters, codes), translate(canonical_name, letters, codes))::INTEGER
+        AS edit_distance
 FROM (
     SELECT *, array_to_string(list_distinct(string_split(spelling || canonical_name, '')), '') AS letters,
         array_to_string([chr(code::INTEGER) FOR code IN range(1, 128)], '') AS codes

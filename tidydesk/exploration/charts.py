@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidydesk import rules
-from tidydesk.operators.distribution import Distribution, box_stats, iqr_outliers
+from tidydesk.operators.distribution import box_stats, histogram, iqr_outliers
 from tidydesk.operators.repair import update_columns
 from tidydesk.operators.summaries import melt, union_all
 from tidydesk.plans.dataset import Tables
@@ -24,11 +24,11 @@ def measure_histograms(interactions: DataFrame, performance: DataFrame, schedule
     """Histograms of handle time, the agent scores, callback rate, adherence and shrinkage."""
 
     def of_scores(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-        return Distribution(update_columns(df, measured, cols), cols).histogram(SCORE_BINS)
+        return histogram(update_columns(df, measured, cols), cols, SCORE_BINS)
 
     histograms = side_by_side(
         interactions.sparkSession,
-        lambda: Distribution(interactions, ["handle_time_seconds"]).histogram(HANDLE_TIME_BINS),
+        partial(histogram, interactions, ["handle_time_seconds"], HANDLE_TIME_BINS),
         partial(of_scores, performance, [*rules.SCORES, "callback_rate_pct"]),
         partial(of_scores, schedule, ["adherence_pct", "shrinkage_pct"]),
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidydesk import rules
 from tidydesk.functions import ColumnOrName, as_column
 from tidydesk.functions.aggregates import mean
-from tidydesk.operators.distribution import DESCRIPTIVE_STATISTICS, FENCE_STATISTICS, Distribution
+from tidydesk.operators.distribution import DESCRIPTIVE_STATISTICS, FENCE_STATISTICS, describe
 from tidydesk.operators.summaries import monthly_summary, union_all, value_counts
 from tidydesk.plans.measures import measured
 from tidydesk.sources.scratch import checkpoint_table
@@ -43,7 +43,7 @@ def _first_and_last_day(df: DataFrame) -> DataFrame:
 
 
 def _statistics(df: DataFrame, cols: Sequence[str], statistics: Sequence[str] = DESCRIPTIVE_STATISTICS) -> DataFrame:
-    figures = Distribution(df, cols).summary(statistics).unpivot("column_name", list(statistics), "statistic", "value")
+    figures = describe(df, cols, statistics=statistics).unpivot("column_name", list(statistics), "statistic", "value")
     return figures.select(_line(F.col("column_name"), F.col("statistic"), F.lit(""), "value"))
 
 

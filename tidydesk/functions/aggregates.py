@@ -4,14 +4,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tidydesk.functions import ColumnOrName
-from tidydesk.functions.numbers import percent, ratio
+from tidydesk.functions.numbers import percent
 
 
 def mean(value: ColumnOrName) -> Column:
     """The mean of the non-null values as a double.
 
     A decimal column is summed and divided exactly, without the six-place cut-off of ``avg``. Equal
-    means are therefore equal doubles in any row order, and an exact half still rounds upwards.
+    means are therefore equal doubles in any row order, and an exact half stays one for rounding.
     """
     return F.try_divide(F.sum(value), F.count(value)).cast("double")
 

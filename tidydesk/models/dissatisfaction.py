@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidydesk.functions.dates import parse_date
-from tidydesk.functions.text import folded, is_blank, words
+from tidydesk.functions.text import is_blank, words
 from tidydesk.models.classifier import StoredClassifier
 from tidydesk.operators.summaries import named
 from tidydesk.plans.interactions import real_handle_time
@@ -22,9 +22,10 @@ _TYPICAL_HANDLE_SECONDS = 600
 def _contact_traits() -> dict[str, Column]:
     """A contact in coarse terms, so that any number of contacts falls into a few thousand kinds."""
     seconds = real_handle_time()
+    hold_minutes = F.coalesce(F.floor(F.col("hold_time_seconds") / 60), F.lit(0))
     return {
         **{name: F.col(name) for name in ("call_disposition", "channel", "callback_flag")},
-        "hold_minutes": F.least(F.coalesce(F.floor(F.col("hold_time_seconds") / 60), F.lit(0)), F.lit(_LONGEST_HOLD_MINUTES)),
+        "hold_minutes": F.least(hold_minutes, F.lit(_LONGEST_HOLD_MINUTES)),
         "hold_unknown": F.isnull("hold_time_seconds"),
         "handle_doublings": F.coalesce(F.rint(F.log2(seconds.cast("double") / _TYPICAL_HANDLE_SECONDS)), F.lit(0.0)),
         "handle_unknown": seconds.isNull(),

@@ -5,6 +5,7 @@ between two runs on the same data. Here the starts are fixed splits of the agent
 improve together, in one pass over the agents per iteration, and the tightest result is kept.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
@@ -39,7 +40,7 @@ class _Grouping:
     @property
     def is_settled(self) -> bool:
         moves = [abs(a - b) for seed, centre in zip(self.seeds, self.centres) for a, b in zip(seed, centre)]
-        return self.error < float("inf") and max(moves) <= _TOLERANCE
+        return max(moves) <= _TOLERANCE
 
 
 def _standardised(profiles: DataFrame) -> DataFrame:
@@ -83,6 +84,11 @@ def _next_seeds(groups: list[Row]) -> Centres:
     return [group.centre for group in groups] + [outlier] * (len(TIERS) - len(groups))
 
 
+def _error(groups: list[Row]) -> float:
+    """The summed squared error, without the last digits that vary by run; infinite while a group is empty."""
+    return float(f"{sum(group.error for group in groups):.9g}") if len(groups) == len(TIERS) else math.inf
+
+
 def _first_seeds(points: DataFrame) -> list[Centres]:
     """Two starts: equal thirds by adherence, and a cut of the mean standardised score at ±0.6."""
     placed = running_total(points.withColumn("one", F.lit(1)), [], ["adherence", "agent_id"], "one")
@@ -101,15 +107,11 @@ def _tightest_grouping(points: DataFrame) -> _Grouping:
         seeded = points.select("point", F.posexplode(F.lit(starts)).alias("start", "seeds"))
         members = seeded.select("point", "start", nearest).select("point", "start", "nearest.*")
         groupings = [
-            _Grouping(
-                seeds,
-                _next_seeds(groups),
-                sum(group.error for group in groups) if len(groups) == len(TIERS) else float("inf"),
-            )
+            _Grouping(seeds, _next_seeds(groups), _error(groups))
             for seeds, groups in zip(starts, _groups_by_start(members))
         ]
-        best = min(groupings, key=lambda grouping: float(f"{grouping.error:.9g}"))
-        if best.is_settled:
+        best = min(groupings, key=lambda grouping: grouping.error)
+        if best.is_settled and all(grouping.error < math.inf for grouping in groupings):
             break
         starts = [grouping.centres for grouping in groupings]
     return best

@@ -38,7 +38,8 @@ def weighted_csat(surveys: DataFrame, contacts: DataFrame, iterations: int = ITE
     make at most 63 combinations, so the fitting itself is plain arithmetic.
     """
     answered = with_answer_counts(contacts.select("interaction_id", *MARGINS), surveys)
-    cells = checkpoint_table(group_summary(answered, MARGINS, {"contacts": F.count("*"), **sums_of(["surveys", "points"])}))
+    counts = {"contacts": F.count("*"), **sums_of(["surveys", "points"])}
+    cells = checkpoint_table(group_summary(answered, MARGINS, counts))
 
     weight = F.lit(1.0)
     for margin, factors in _rake(sorted(cells.collect()), iterations).items():

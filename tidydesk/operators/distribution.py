@@ -128,9 +128,23 @@ class Distribution:
         return ratio(F.sum(F.col("value") * F.col("weight")), F.sum("weight"))
 
 
-def describe(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Count, mean, sample standard deviation, extremes and exact quartiles of each column."""
-    return Distribution(df, cols, by).summary(DESCRIPTIVE_STATISTICS)
+def quantiles(
+    df: DataFrame, cols: Sequence[str], probabilities: Mapping[str, float], by: Sequence[str] = ()
+) -> DataFrame:
+    """Exact, linearly interpolated quantiles of each column, under the names that ``probabilities`` gives."""
+    return Distribution(df, cols, by).quantiles(probabilities).drop("count", "mean")
+
+
+def describe(
+    df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), statistics: Sequence[str] = DESCRIPTIVE_STATISTICS
+) -> DataFrame:
+    """By default the count, mean, sample standard deviation, extremes and quartiles of each column."""
+    return Distribution(df, cols, by).summary(statistics)
+
+
+def histogram(df: DataFrame, cols: Sequence[str], bins: int, by: Sequence[str] = ()) -> DataFrame:
+    """Each column's rows in ``bins`` bins of equal width, with the column's mean."""
+    return Distribution(df, cols, by).histogram(bins)
 
 
 def box_stats(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), k: float = 1.5) -> DataFrame:

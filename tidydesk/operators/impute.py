@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidydesk.functions import ColumnOrName
 from tidydesk.functions.draws import DEFAULT_SEED, keyed_index
-from tidydesk.operators.distribution import Distribution
+from tidydesk.operators.distribution import quantiles
 
 OTHER_BAND = "OTHER"
 
@@ -88,7 +88,7 @@ def impute_median(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
     Exact types gain the one decimal place that the mean of two middle values may need.
     """
-    medians = Distribution(df, cols).quantiles({"median": 0.5}).select("column_name", "median")
+    medians = quantiles(df, cols, {"median": 0.5})
     median_type = medians.schema["median"].dataType
     return df.withColumns(
         {name: F.coalesce(name, F.lit(median).cast(median_type)) for name, median in medians.collect()}

@@ -4,8 +4,9 @@ from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidydesk.plans import interactions, performance, schedule, surveys
+from tidydesk.plans import agents, interactions, performance, schedule, surveys
 from tidydesk.schemas import INTERACTION, PERFORMANCE, SCHEDULE, SURVEY, TABLES, Table
 from tidydesk.sources.parquet import read_raw
 from tidydesk.sources.scratch import checkpoint_table
@@ -55,6 +56,14 @@ class Dataset:
         """The clean interactions."""
         return self._clean(INTERACTION, interactions.clean_interactions)
 
+    def longest_interactions(self, count: int) -> DataFrame:
+        """Clean interactions among which are the ``count`` longest, and all that tie with those."""
+        longest = self.interaction_facts().select("handle_time_seconds").orderBy(F.desc("handle_time_seconds"))
+        found, shortest = longest.limit(count).agg(F.count("handle_time_seconds"), F.min("handle_time_seconds")).first()
+        if found < count or shortest is None:
+            return self.interactions()
+        return self._clean(INTERACTION, lambda raw: interactions.long_interactions(raw, shortest))
+
     def interaction_facts(self) -> DataFrame:
         """The clean interactions without their ids."""
         return self._clean(INTERACTION, interactions.interaction_facts, interactions.FACT_COLUMNS)
@@ -66,7 +75,9 @@ class Dataset:
 
     def agents(self) -> DataFrame:
         """The agent lookup, written out so that a join knows whether it is small enough to broadcast."""
-        return checkpoint_table(interactions.agent_lookup(self.interactions()))
+        if self._warehouse.exists(INTERACTION.clean_name):
+            return checkpoint_table(agents.agent_lookup(self.interactions()))
+        return checkpoint_table(agents.agent_lookup_from_raw(self.raw(INTERACTION)))
 
     def performance(self) -> DataFrame:
         """The clean agent scores."""

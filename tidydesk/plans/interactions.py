@@ -7,6 +7,8 @@ Three views of the result differ in what they cost, so a caller takes the cheape
 * :func:`clean_interactions` has every row, with repeated ids made distinct.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -110,6 +112,14 @@ def clean_interactions(raw: DataFrame) -> DataFrame:
     return conform(_clean_numbered(numbered), INTERACTION.clean)
 
 
+def long_interactions(raw: DataFrame, seconds: Decimal) -> DataFrame:
+    """The clean rows that took at least ``seconds``, and perhaps a few just below.
+
+    Copies are numbered from the longest down, so the shorter rows need not be cleaned at all.
+    """
+    return clean_interactions(raw.where(F.col("handle_time_seconds") >= float(seconds) - 0.01))
+
+
 def _raw_columns(through: str) -> list[str]:
     return INTERACTION.raw.names[: INTERACTION.raw.names.index(through) + 1]
 
@@ -144,20 +154,6 @@ def contact_register(raw: DataFrame, through: str = "business_domain") -> DataFr
     return clean_unique(first).select(*contact_columns(through), "is_contact")
 
 
-def agent_lookup(interactions: DataFrame) -> DataFrame:
-    """One name, manager and team per folded agent id, from the agent's clean row with the least id."""
-    names = ["agent_name", "manager_name", "team_name"]
-    source = F.struct(F.col("interaction_id").alias("source_interaction_id"), "copy_rank", *names)
-    # This aggregate sorts its input, which goes faster with a hash as the leading key.
-    return (
-        interactions.withColumn("agent_id", folded("agent_id"))
-        .groupBy(F.xxhash64("agent_id"), "agent_id")
-        .agg(F.min(source).alias("source"), F.count("*").alias("interactions"))
-        .select("agent_id", "source.*", "interactions")
-        .drop("copy_rank")
-    )
-
-
 def real_handle_time() -> Column:
     """A clean row's handle time, or null where it only marks a missing reading."""
     seconds = F.col("handle_time_seconds")

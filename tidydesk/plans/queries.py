@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidydesk.operators.ordering import page
-from tidydesk.plans import interactions, performance, schedule
+from tidydesk.plans import performance, schedule
 from tidydesk.plans.dataset import Dataset
 from tidydesk.schemas import PERFORMANCE, SCHEDULE
 
 
 def agent_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name, manager and team that cleaning uses for each agent where another table lacks them."""
-    return interactions.agent_lookup(Dataset(spark, data_dir).interactions())
+    return Dataset(spark, data_dir).agents()
 
 
 def performance_fill_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +40,6 @@ def finalize_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_interactions(spark: SparkSession, data_dir: str, size: int = 100, offset: int = 200) -> DataFrame:
     """One page of the clean interactions, longest handle time first, in an order that never ties."""
     shown = ["interaction_id", "agent_id", "channel", "recorded_date", "handle_time_seconds", "call_disposition"]
-    rows = Dataset(spark, data_dir).interactions().select(*shown, "copy_rank")
+    rows = Dataset(spark, data_dir).longest_interactions(offset + size).select(*shown, "copy_rank")
     order = [F.desc_nulls_last("handle_time_seconds"), "interaction_id", "copy_rank"]
     return page(rows, order, size, offset).drop("copy_rank")

@@ -53,15 +53,17 @@ def relink_orphans(surveys: DataFrame, register: DataFrame, days: int = RELINK_D
     scope = F.explode(F.array(F.concat(F.lit("agent "), folded("agent_id")), F.lit("any")))
     day = ["person_id", "recorded_date"]
     latest_first = F.coalesce(-F.translate("interaction_time", ":", "").cast("int"), F.lit(1))
+    candidates = register.where("is_contact").join(lookbacks.select(*day).distinct(), day, "left_semi")
     best_of_day = group_summary(
-        register.where("is_contact").join(lookbacks.select(*day).distinct(), day, "left_semi").withColumn("scope", scope),
+        candidates.withColumn("scope", scope),
         [*day, "scope"],
         {"contacts": F.count("*"), "best": F.min(F.struct(latest_first, "interaction_id"))},
     )
     found = lookbacks.withColumn("scope", scope).join(best_of_day, [*day, "scope"], "left")
 
     any_agent = F.col("scope") == "any"
-    match = F.min(F.when(F.isnotnull("best"), F.struct(any_agent.alias("any_agent"), "lag_days", "best.interaction_id")))
+    preference = F.struct(any_agent.alias("any_agent"), "lag_days", "best.interaction_id")
+    match = F.min(F.when(F.isnotnull("best"), preference))
     result = {
         "candidates": total(F.when(any_agent, F.col("contacts"))),
         "matched_interaction_id": match["interaction_id"],

@@ -25,5 +25,6 @@ SELECT table_name, column_name, raw_value,
         'callback_flag': 'Yes', 'dsat_flag': 'No'}[column_name]) AS label,
     standard IS NULL AS is_default, count(*) AS row_count
 FROM spellings
-LEFT JOIN listed ON table_name || '.' || column_name LIKE applies_to AND list_contains(words, lower(trim(raw_value, ' ')))
+LEFT JOIN listed ON table_name || '.' || column_name LIKE applies_to
+    AND list_contains(words, lower(trim(raw_value, ' ')))
 GROUP BY ALL

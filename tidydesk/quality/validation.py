@@ -1,6 +1,7 @@
 """Checks of the clean tables. A failed check is reported; what follows from it is the caller's choice."""
 
 from collections.abc import Iterable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,18 +33,15 @@ def _any_unknown(labels: Mapping[str, Categories]) -> Column:
     return any_of(~F.col(name).isin(rule.labels) for name, rule in labels.items())
 
 
-def _violations(df: DataFrame, faults: Mapping[str, Column], day: Column, key: list[ColumnOrName]) -> DataFrame:
-    """Count the rows with each fault, the expected months without a row, and the keys that repeat."""
-    month = F.when(day.between(rules.FIRST_DAY.isoformat(), rules.LAST_DAY.isoformat()), F.trunc(day, "month"))
-    missing_months = Check("missing_months", WHOLE_ROW, _EXPECTED_MONTHS - F.size(F.collect_set(month)))
-    counts = audit.run_checks(df, [*audit.rule_violations(faults), missing_months])
-    if not key:
-        return counts
-    repeats = audit.rule_violations({"duplicate_keys": F.col("count") > 1})
-    return counts.unionByName(audit.run_checks(df.groupBy(*key).count(), repeats))
+class _Expectations(NamedTuple):
+    """The row-level ``faults`` of a table, the ``day`` that should cover every month, and its unique ``key``."""
+
+    faults: Mapping[str, Column]
+    day: Column
+    key: list[ColumnOrName]
 
 
-def _check_interactions(df: DataFrame) -> DataFrame:
+def _of_interactions() -> _Expectations:
     required = ["interaction_id", "agent_id", "person_id", "interaction_date", "business_domain"]
     names = ["agent_name", "employee_name", "manager_name", "team_name"]
     faults = {
@@ -51,47 +49,63 @@ def _check_interactions(df: DataFrame) -> DataFrame:
         "unknown_labels": _any_unknown(rules.INTERACTION_LABELS),
         "negative_durations": any_of(F.col(name) < 0 for name in rules.DURATIONS),
     }
-    return _violations(df, faults, F.col("recorded_date"), key=[folded("interaction_id")])
+    return _Expectations(faults, F.col("recorded_date"), key=[folded("interaction_id")])
 
 
-def _check_performance(df: DataFrame) -> DataFrame:
+def _of_performance() -> _Expectations:
     faults = {
         "missing_values": _any_null(["employee_id", "agent_name", "manager_name", "team_name", "report_month"]),
         "score_range": _any_outside(rules.SCORES, 0, rules.MAX_SCORE),
     }
-    return _violations(df, faults, parse_month("report_month"), key=[folded("employee_id"), "report_month"])
+    return _Expectations(faults, parse_month("report_month"), key=[folded("employee_id"), "report_month"])
 
 
-def _check_surveys(df: DataFrame) -> DataFrame:
+def _of_surveys() -> _Expectations:
     required = ["survey_id", "interaction_id", "employee_id", "agent_id", "survey_date"]
     faults = {
         "missing_values": _any_null([*required, "employee_name", "agent_name", "manager_name", *rules.SURVEY_LABELS]),
         "unknown_labels": _any_unknown(rules.SURVEY_LABELS),
         "score_range": _any_outside(["csat_score"], rules.MIN_CSAT, rules.MAX_CSAT),
     }
-    return _violations(df, faults, F.col("recorded_date"), key=[folded("survey_id")])
+    return _Expectations(faults, F.col("recorded_date"), key=[folded("survey_id")])
 
 
-def _check_schedule(df: DataFrame) -> DataFrame:
+def _of_schedule() -> _Expectations:
     faults = {
         "missing_values": _any_null(["schedule_date", "team_name", "manager_name"]),
         "score_range": _any_outside(["adherence_pct", "shrinkage_pct"], 0, rules.MAX_SCORE),
         "present_over_scheduled": measured("agents_present") > measured("agents_scheduled"),
     }
-    return _violations(df, faults, F.col("recorded_date"), key=[])
+    return _Expectations(faults, F.col("recorded_date"), key=[])
 
 
-_CHECKS = {
-    INTERACTION.name: _check_interactions,
-    PERFORMANCE.name: _check_performance,
-    SURVEY.name: _check_surveys,
-    SCHEDULE.name: _check_schedule,
+_EXPECTATIONS = {
+    INTERACTION.name: _of_interactions,
+    PERFORMANCE.name: _of_performance,
+    SURVEY.name: _of_surveys,
+    SCHEDULE.name: _of_schedule,
 }
 
 
+def _check(table: Table, clean: DataFrame, value_type: str, more: Iterable[Check] = ()) -> DataFrame:
+    """Count the rows with each fault, the expected months without a row, and the keys that repeat."""
+
+    def run(df: DataFrame, checks: list[Check]) -> DataFrame:
+        return audit.run_checks(df, [check._replace(value=check.value.cast(value_type)) for check in checks])
+
+    faults, day, key = _EXPECTATIONS[table.name]()
+    month = F.when(day.between(rules.FIRST_DAY.isoformat(), rules.LAST_DAY.isoformat()), F.trunc(day, "month"))
+    missing_months = Check("missing_months", WHOLE_ROW, _EXPECTED_MONTHS - F.count_distinct(month))
+    counts = run(clean, [*audit.rule_violations(faults), missing_months, *more])
+    if not key:
+        return counts
+    repeats = audit.rule_violations({"duplicate_keys": F.col("count") > 1})
+    return counts.unionByName(run(clean.groupBy(*key).count(), repeats))
+
+
 def validate_clean(clean: Tables) -> DataFrame:
     """The number of violations of each check on each clean table, and whether it ``passed``."""
-    results = union_labelled({table.name: _CHECKS[table.name](df) for table, df in clean.items()}, "table_name")
+    results = union_labelled({table.name: _check(table, df, "long") for table, df in clean.items()}, "table_name")
     violations = F.col("value")
     return results.select("table_name", "check_name", violations.alias("violations"), (violations == 0).alias("passed"))
 
@@ -102,6 +116,5 @@ def cleaning_report(table: Table, clean: DataFrame) -> DataFrame:
     Values are text, since dates and numbers share a column.
     """
     ranged = [field.name for field in clean.schema if isinstance(field.dataType, NumericType | DateType)]
-    figures = [*audit.row_count(), *audit.null_counts(clean.columns), *audit.value_ranges(ranged)]
-    overview = audit.run_checks(clean, [check._replace(value=check.value.cast("string")) for check in figures])
-    return overview.unionByName(_CHECKS[table.name](clean).withColumn("value", F.col("value").cast("string")))
+    overview = [*audit.row_count(), *audit.null_counts(clean.columns), *audit.value_ranges(ranged)]
+    return _check(table, clean, "string", overview)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tidydesk.plans.interactions import agent_lookup
+from tidydesk.plans.agents import agent_lookup
 from tidydesk.schemas import FEED, INTERACTION, SURVEY
 from tidydesk.sources.warehouse import Warehouse
 from tidydesk.streaming import plans
