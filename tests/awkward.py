@@ -14,6 +14,7 @@ from tidydesk.schemas import RAW_SCHEMAS, TABLES
 _NUMBERS = [None, float("nan"), float("inf"), float("-inf"), 1e30, -1e30, -0.001, -5.0, 0.0, 0.004, 1.005, 2.5, 9999.0]
 _NAMES = [None, "", "  ", " o'neil ", "ÉLODIE-anne", "élodie-Anne", "x9y", "\tTab", "Łukasz 😀b", "a,\"b\"\\c\r\nd"]
 _DAYS = ["2025-03-04", "4-03-2025", "03/05/2025", "mar 07 2025", "2025-03-11", "2026-01-02", "2023-12-31", "2026-04-20"]
+_FAR_DAYS = ["0001-01-01", "1969-12-31", "12/31/2999"]
 _BAD_DAYS = [None, "", "soon", " 2025-03-04", "2025-03-04\n", "31-02-2025", "0000-01-01", "Foo 10 2024", "3/4/2025"]
 _MONTHS = [None, "", "2025-03", "03-2025", "APR 2025", "2025-05", "2025-13", "0000-01", "March 2025", "2027-01"]
 _CONTACT_IDS = ["HOT", "HOT", "HOT", "hot", " HOT ", "HOT_2", "HOT0", "", " "]
@@ -46,7 +47,7 @@ def _damaged(table: str, chance: random.Random) -> dict:
         if name == "employee_id":
             choices = _AGENT_IDS if table == "performance" else _CUSTOMERS
         elif name.endswith("_date"):
-            choices = _DAYS * 3 + _BAD_DAYS
+            choices = _DAYS * 3 + _FAR_DAYS + _BAD_DAYS
         elif isinstance(valid, float):
             choices = _CHOICES.get(name, [*_NUMBERS, *[valid] * 5, valid + 0.125, valid * 1.5, valid * 900])
         else:

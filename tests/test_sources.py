@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tests.support import frame, raw_frame, tuples, values
 from tidydesk.schemas import SchemaError
-from tidydesk.session import default_settings
+from tidydesk.session import default_settings, side_by_side
 from tidydesk.sources import catalog, csv_files, scratch
 from tidydesk.sources.filesystem import write_record
 from tidydesk.sources.jdbc import SETTINGS_PREFIX, Database, read_jdbc, write_jdbc
@@ -82,6 +82,14 @@ def test_a_raw_table_is_checked_against_its_declared_schema(spark, tmp_path):
         read_raw(spark, str(tmp_path), "performance")
 
 
+def test_narrower_types_and_extra_columns_are_accepted(spark, tmp_path):
+    declared = raw_frame(spark, "performance", {})
+    varied = declared.withColumns({"aht_seconds": F.col("aht_seconds").cast("int"), "note": F.lit("extra")})
+    varied.select(*reversed(varied.columns)).write.parquet(str(tmp_path / "performance.parquet"))
+    read_back = read_raw(spark, str(tmp_path), "performance")
+    assert (read_back.dtypes, tuples(read_back)) == (declared.dtypes, tuples(declared))
+
+
 def test_a_stored_table_can_be_rewritten_from_itself(spark, warehouse):
     assert not warehouse.exists("t")
     warehouse.write("t", spark.range(3))
@@ -122,7 +130,7 @@ def test_checkpoints_go_to_the_shared_folder_and_only_new_ones_are_released(spar
     earlier = scratch.checkpoint_table(spark.range(3))
     before = set(shared.iterdir())
     with scratch.releasing_scratch(spark):
-        scratch.checkpoint_table(spark.range(4))
+        side_by_side(spark, lambda: scratch.checkpoint_table(spark.range(4)))
         assert len(set(shared.iterdir()) - before) == 1
     assert set(shared.iterdir()) == before
     assert earlier.count() == 3

@@ -10,7 +10,7 @@ from tidydesk.functions.text import folded
 from tidydesk.jobs.journal import Journal
 from tidydesk.plans.interactions import clean_interactions, is_complete
 from tidydesk.schemas import INTERACTION
-from tidydesk.sources.scratch import staging_folder
+from tidydesk.sources.scratch import releasing_scratch, scratch_folder
 from tidydesk.sources.warehouse import Warehouse
 
 BATCHES = 5
@@ -43,7 +43,8 @@ def load_in_batches(
     pending = [batch for batch in range(1, batches + 1) if f"batch-{batch}" not in journal.finished]
     if pending:
         split = complete.withColumn("batch", keyed_index(batches, [folded("interaction_id")], "batch") + 1)
-        with staging_folder(spark, "batches") as staging:
+        with releasing_scratch(spark):
+            staging = scratch_folder(spark, "batches")
             split.where(F.col("batch").isin(pending)).write.partitionBy("batch").parquet(staging)
             staged = spark.read.schema(split.schema).parquet(staging)
             for batch in pending:

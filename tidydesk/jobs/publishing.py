@@ -12,6 +12,7 @@ from tidydesk.plans.final import finalize
 from tidydesk.reports import kpis, satisfaction, staff
 from tidydesk.session import side_by_side
 from tidydesk.sources.csv_files import export_csv, read_csv
+from tidydesk.sources.scratch import releasing_scratch
 from tidydesk.sources.warehouse import Warehouse
 
 KPI_SUMMARY = "kpi_summary"
@@ -32,7 +33,8 @@ def store_kpi_tables(warehouse: Warehouse) -> DataFrame:
     def store(name: str) -> None:
         warehouse.write(name, reports[name]())
 
-    side_by_side(warehouse.spark, *[partial(store, name) for name in reports])
+    with releasing_scratch(warehouse.spark):
+        side_by_side(warehouse.spark, *[partial(store, name) for name in reports])
     return warehouse.read(KPI_SUMMARY)
 
 

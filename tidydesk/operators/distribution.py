@@ -27,12 +27,15 @@ BOX_STATISTICS = ("count", "q1", "median", "q3", "whisker_low", "whisker_high",
 
 def _interpolated(probability: float) -> Column:
     """The aggregate that reads a quantile off values which know how many others precede them."""
-    exact = Decimal(str(probability))
-    places = max(-exact.as_tuple().exponent, 0)
-    position = (F.col("group_weight") - 1) * exact
-    below = F.max(F.when(F.col("weight_before") <= F.floor(position), F.col("value")))
-    above = F.max(F.when(F.col("weight_before") <= F.ceil(position), F.col("value")))
-    fraction = F.max(position % 1).cast(DecimalType(places + 1, places))
+    if not 0 <= probability <= 1:
+        raise ValueError(f"A probability lies from 0 to 1, unlike {probability}")
+    places = len(f"{probability:.6f}".rstrip("0").partition(".")[2])
+    # Positions in the sorted values are counted in whole parts of a step, so no rounding blurs them.
+    parts = 10**places
+    position = (F.col("group_weight") - 1) * round(probability * parts)
+    below = F.max(F.when(F.col("weight_before") * parts <= position, F.col("value")))
+    above = F.max(F.when((F.col("weight_before") - 1) * parts < position, F.col("value")))
+    fraction = (F.max(position % parts) / parts).cast(DecimalType(places + 1, places))
     return below + (above - below) * fraction
 
 
@@ -57,7 +60,7 @@ class Distribution:
         self._counts = counts.withColumn("weight", F.nvl2("value", "rows", F.lit(0)))
 
     def quantiles(self, probabilities: Mapping[str, float]) -> DataFrame:
-        """Named, linearly interpolated quantiles of the non-null values, beside ``count`` and ``mean``."""
+        """Named, linearly interpolated quantiles, beside ``count`` and ``mean``. Probabilities count to six places."""
         placed = running_total(self._counts, self.keys, ["value"], "weight")
         return placed.groupBy(*self.keys).agg(
             F.sum("weight").alias("count"),
@@ -76,7 +79,8 @@ class Distribution:
         """Any of the descriptive, fence and box statistics; counts are bigint and the rest double."""
         outliers = total(F.when(_is_outlier("value"), F.col("weight")))
         inlier = F.when(~_is_outlier("value"), F.col("value"))
-        squares = F.sum(F.col("weight") * (F.col("value").cast("double") - F.col("mean")) ** 2)
+        deviation = F.col("value").cast("double") - F.col("mean")
+        squares = F.sum(deviation * deviation * F.col("weight"))
         aggregates = {
             **{name: F.max(name) for name in ("count", "mean", *QUARTILES, "lower_fence", "upper_fence")},
             "std": F.sqrt(F.try_divide(squares, F.sum("weight") - 1)),

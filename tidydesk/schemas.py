@@ -13,6 +13,9 @@ DATE = T.DateType()
 AMOUNT = T.DecimalType(10, 2)
 SMALL_AMOUNT = T.DecimalType(5, 2)
 
+# Types that other writers choose for the same values, and that are converted on reading.
+_ALSO_ACCEPTED = {"double": ("float", "int", "bigint"), "bigint": ("int",), "timestamp_ntz": ("timestamp",)}
+
 
 class SchemaError(ValueError):
     """A table lacks a declared column or holds it with another type."""
@@ -205,13 +208,16 @@ RAW_SCHEMAS = {
 
 
 def require_schema(df: DataFrame, declared: T.StructType, table: str) -> DataFrame:
-    """Return the declared columns of ``df`` in order, or raise if one is absent or mistyped."""
+    """The declared columns of ``df``, in order and in their types; raises if one is absent or of another kind."""
     found = dict(df.dtypes)
+    wanted = {field.name: field.dataType.simpleString() for field in declared}
     problems = [
-        f"{field.name} should be {field.dataType.simpleString()} but is {found.get(field.name, 'absent')}"
-        for field in declared
-        if found.get(field.name) != field.dataType.simpleString()
+        f"{name} should be {kind} but is {found.get(name, 'absent')}"
+        for name, kind in wanted.items()
+        if found.get(name) not in (kind, *_ALSO_ACCEPTED.get(kind, ()))
     ]
     if problems:
         raise SchemaError(f"{table}: {'; '.join(problems)}")
-    return df if list(found) == declared.names else df.select(*declared.names)
+    if df.dtypes == list(wanted.items()):
+        return df
+    return df.select(*[df[name].cast(kind) for name, kind in wanted.items()])

@@ -8,7 +8,7 @@ from tidydesk.schemas import RAW_SCHEMAS, require_schema
 
 def table_path(folder: str, table: str) -> str:
     """Where a table lies in a data folder."""
-    return f"{folder.rstrip('/')}/{table}.parquet"
+    return f"{folder}/{table}.parquet"
 
 
 def read_parquet(spark: SparkSession, folder: str, table: str) -> DataFrame:

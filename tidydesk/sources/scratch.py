@@ -9,6 +9,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 
@@ -16,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidydesk.sources.filesystem import resolve
 
-_own_folders: set[str] = set()
+# The folders made so far inside the innermost releasing_scratch block.
+_made: ContextVar[list[str]] = ContextVar("scratch_folders")
 
 
 @cache
@@ -38,38 +40,25 @@ def _shared_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder of this run's own, which :func:`releasing_scratch` can remove again."""
     folder = f"{_shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
-    _own_folders.add(folder)
+    _made.get([]).append(folder)
     return folder
 
 
-def _remove_own(spark: SparkSession, folder: str) -> None:
-    _own_folders.remove(folder)
-    file_system, path = resolve(spark, folder)
-    file_system.delete(path, True)
-
-
-@contextmanager
-def staging_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A scratch folder that is removed when the block ends, however it ends."""
-    folder = scratch_folder(spark, purpose)
-    try:
-        yield folder
-    finally:
-        _remove_own(spark, folder)
-
-
 @contextmanager
 def releasing_scratch(spark: SparkSession) -> Iterator[None]:
-    """Remove, when the block ends, the scratch folders that were made during it.
+    """Remove the scratch folders that the block makes when it ends, however it ends.
 
     Results may still depend on those folders, so they have to be written or shown inside the block.
     """
-    earlier = set(_own_folders)
+    made: list[str] = []
+    token = _made.set(made)
     try:
         yield
     finally:
-        for folder in _own_folders - earlier:
-            _remove_own(spark, folder)
+        _made.reset(token)
+        for folder in made:
+            file_system, path = resolve(spark, folder)
+            file_system.delete(path, True)
 
 
 def checkpoint_table(df: DataFrame) -> DataFrame:
