@@ -4,52 +4,68 @@ A shared line can make one ``person_id`` hold a large part of all contacts. No j
 customer's whole history in one task: time is cut into blocks, which are worked on separately.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidydesk.functions.aggregates import total
 from tidydesk.functions.dates import SECONDS_PER_HOUR, from_epoch_seconds, month_label
 from tidydesk.functions.numbers import percent, ratio
 from tidydesk.functions.text import folded, title_case
 from tidydesk.operators.joins import with_group_stats
+from tidydesk.operators.ordering import time_to_next
 from tidydesk.operators.summaries import ALL, group_summary, named, sums_of
-from tidydesk.plans.interactions import ended_as, real_handle_time, with_start
+from tidydesk.plans.interactions import ended_as, needs_callback, real_handle_time, with_start
 from tidydesk.plans.surveys import with_answer_counts
 
 REPEAT_HOURS = 168
+CALLBACK_HOURS = 48
 EPISODE_GAP_HOURS = 72
 
 # 2**14 registers give distinct counts a standard error of 0.8 percent.
 _SKETCH_BITS = 14
 
 
+def _per_team_and_month(
+    contacts: DataFrame, by: list[str], hours: int, counts: dict[str, Column], measures: dict[str, Column]
+) -> DataFrame:
+    """``measures`` of the ``counts`` at each moment, and of the ``wait`` for the next contact with the same ``by``."""
+    month = F.trunc("recorded_date", "month").alias("month")
+    moments = group_summary(with_start(contacts), [*by, "start", "team_name", month], counts)
+    waiting = time_to_next(moments, by, "start", hours * SECONDS_PER_HOUR, "wait")
+    labelled = waiting.withColumns({"team_name": title_case("team_name"), "month": month_label("month")})
+    return group_summary(labelled, ["team_name", "month"], measures)
+
+
 def first_contact_resolution(contacts: DataFrame, hours: int = REPEAT_HOURS) -> DataFrame:
     """Per team and month, the contacts that were resolved and not followed by another on the same topic.
 
     A contact is repeated if the same customer starts one on that topic later, within ``hours``.
     """
-    reach = hours * SECONDS_PER_HOUR
-    span = 4 * reach
-    moments = group_summary(
-        with_start(contacts),
-        ["person_id", "business_domain", "start", "team_name", F.trunc("recorded_date", "month").alias("month")],
-        {"contacts": F.count("*"), "resolved": F.count_if(ended_as("Resolved"))},
-    )
-    # A contact early in its block is shown to the previous block too, whose contacts it may repeat.
-    home = F.floor(F.col("start") / span)
-    blocks = moments.withColumn("block", F.explode(F.sequence(F.floor((F.col("start") - reach) / span), home)))
-    later = Window.partitionBy("person_id", "business_domain", "block").orderBy(F.desc("start"))
-    next_start = F.min("start").over(later.rangeBetween(Window.unboundedPreceding, -1))
-    flagged = blocks.withColumn("is_repeated", (next_start - F.col("start") <= reach).eqNullSafe(True))
-
-    first_time = F.sum(F.when(F.col("is_repeated"), 0).otherwise(F.col("resolved")))
+    counts = {"contacts": F.count("*"), "resolved": F.count_if(ended_as("Resolved"))}
+    first_time = total(F.when(F.isnull("wait"), F.col("resolved")))
     measures = {
-        **sums_of(["contacts", "resolved"]),
-        "repeated": F.sum(F.when(F.col("is_repeated"), F.col("contacts")).otherwise(0)),
+        **sums_of(counts),
+        "repeated": total(F.when(F.isnotnull("wait"), F.col("contacts"))),
         "first_contact_resolved": first_time,
         "fcr_rate": percent(first_time, F.sum("contacts")),
     }
-    by = named({"team_name": title_case("team_name"), "month": month_label("month")})
-    return group_summary(flagged.where(F.col("block") == home), by, measures)
+    return _per_team_and_month(contacts, ["person_id", "business_domain"], hours, counts, measures)
+
+
+def callback_follow_through(contacts: DataFrame, hours: int = CALLBACK_HOURS) -> DataFrame:
+    """Per team and month, the contacts flagged for a callback, and how many were followed by one in time.
+
+    The tables do not say who called whom, so any contact with that customer within ``hours`` counts.
+    """
+    followed = total(F.when(F.isnotnull("wait"), F.col("due")))
+    measures = {
+        "callbacks_due": F.sum("due"),
+        "followed_up": followed,
+        "follow_up_rate": percent(followed, F.sum("due")),
+        "avg_wait_hours": ratio(F.sum(F.col("wait") * F.col("due")), followed * SECONDS_PER_HOUR),
+    }
+    teams = _per_team_and_month(contacts, ["person_id"], hours, {"due": F.count_if(needs_callback())}, measures)
+    return teams.where(F.col("callbacks_due") > 0)
 
 
 def contact_episodes(contacts: DataFrame, gap_hours: int = EPISODE_GAP_HOURS) -> DataFrame:

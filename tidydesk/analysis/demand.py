@@ -1,6 +1,8 @@
 """When contacts arrive, how long they take, and whether the staff on hand matches."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidydesk import rules
@@ -20,14 +22,12 @@ _PERCENTILE_ACCURACY = 1_000
 _TICKS_PER_SECOND = 100
 
 
-def hourly_arrival_profile(contacts: DataFrame) -> DataFrame:
-    """Contacts per channel, weekday (1 is Monday) and hour; days without any count towards the daily mean."""
-    counts = {
-        "contacts": F.count("*"),
-        "abandoned": F.count_if(ended_as("Abandoned")),
-        "hold_seconds": F.sum("hold_time_seconds"),
-        "hold_count": F.count("hold_time_seconds"),
-    }
+def weekly_slots(contacts: DataFrame, sums: Mapping[str, Column]) -> DataFrame:
+    """Per channel, weekday (1 is Monday) and hour: ``contacts``, ``avg_per_day``, ``max_per_day`` and the ``sums``.
+
+    Days without a contact count towards the daily mean, from the first contact's day to the last one's.
+    """
+    counts = {"contacts": F.count("*"), **sums}
     hour = F.substring("interaction_time", 1, 2).cast("int").alias("hour")
     days = group_summary(with_start(contacts), ["channel", "recorded_date", hour], counts)
     extremes = {"max_per_day": F.max("contacts"), "first": F.min("recorded_date"), "last": F.max("recorded_date")}
@@ -38,13 +38,26 @@ def hourly_arrival_profile(contacts: DataFrame) -> DataFrame:
     first, last = F.min("first").over(Window.partitionBy()), F.max("last").over(Window.partitionBy())
     wait_for_weekday = F.pmod(F.col("weekday") - 1 - F.weekday(first), F.lit(7))
     such_days = F.floor((F.datediff(last, first) - wait_for_weekday) / 7) + 1
-    figures = {
-        "avg_per_day": ratio("contacts", such_days),
-        "max_per_day": F.col("max_per_day"),
-        "abandonment_rate": percent("abandoned", "contacts"),
-        "avg_hold_seconds": ratio("hold_seconds", "hold_count"),
+    return slots.withColumn("avg_per_day", ratio("contacts", such_days)).drop("first", "last")
+
+
+def hourly_arrival_profile(contacts: DataFrame) -> DataFrame:
+    """Arrivals, abandonment and hold time per channel and hour of the week."""
+    sums = {
+        "abandoned": F.count_if(ended_as("Abandoned")),
+        "hold_seconds": F.sum("hold_time_seconds"),
+        "hold_count": F.count("hold_time_seconds"),
     }
-    return slots.select("channel", "weekday", "hour", "contacts", *named(figures))
+    return weekly_slots(contacts, sums).select(
+        "channel",
+        "weekday",
+        "hour",
+        "contacts",
+        "avg_per_day",
+        "max_per_day",
+        percent("abandoned", "contacts").alias("abandonment_rate"),
+        ratio("hold_seconds", "hold_count").alias("avg_hold_seconds"),
+    )
 
 
 def peak_concurrency(contacts: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidydesk.analysis import agents, customers, demand
+from tidydesk.analysis import agents, customers, demand, staffing
 from tidydesk.functions.draws import DEFAULT_SEED
 from tidydesk.plans.dataset import Dataset
 from tidydesk.schemas import INTERACTION, PERFORMANCE
@@ -13,6 +13,11 @@ def first_contact_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.first_contact_resolution(Dataset(spark, data_dir).contacts())
 
 
+def callback_follow_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per team and month, how many due callbacks were followed by another contact within two days."""
+    return customers.callback_follow_through(Dataset(spark, data_dir).contacts(through="team_name"))
+
+
 def contact_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's contacts chained into episodes, with the effort each took and how it ended."""
     return customers.contact_episodes(Dataset(spark, data_dir).contacts(through="call_disposition"))
@@ -34,6 +39,11 @@ def hourly_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.hourly_arrival_profile(Dataset(spark, data_dir).contacts(through="call_disposition"))
 
 
+def staffing_requirement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The agents needed per channel, weekday and hour to answer 80 percent of contacts within 20 seconds."""
+    return staffing.staffing_requirement(Dataset(spark, data_dir).contacts(through="wrap_time_seconds"))
+
+
 def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most contacts open at once per channel and day, to size lines and seats."""
     return demand.peak_concurrency(Dataset(spark, data_dir).contacts(through="handle_time_seconds"))

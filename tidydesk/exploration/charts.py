@@ -86,3 +86,9 @@ def planned_vs_actual(schedule: DataFrame) -> DataFrame:
     known = update_columns(schedule, measured, [name for pair in _PLANNED_AND_ACTUAL.values() for name in pair])
     long_form = melt(known, ["recorded_date", "team_name"], _PLANNED_AND_ACTUAL, "pair")
     return long_form.withColumn("value", F.col("value").cast("decimal(22,2)"))
+
+
+def planned_vs_actual_boxes(schedule: DataFrame) -> DataFrame:
+    """Box plots of the four measures of :func:`planned_vs_actual`."""
+    figures = planned_vs_actual(schedule).withColumnRenamed("value", "figure")
+    return box_stats(figures, ["figure"], by=["pair", "measure"]).drop("column_name").withColumnRenamed("count", "n")

@@ -80,3 +80,8 @@ def grouped_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def planned_vs_actual_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scheduled and actual hours and head counts in long form, for side-by-side charts."""
     return charts.planned_vs_actual(prepare.prepare_schedule(Dataset(spark, data_dir).schedule()))
+
+
+def planned_vs_actual_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box plots of scheduled against actual hours, and of scheduled against present agents."""
+    return charts.planned_vs_actual_boxes(Dataset(spark, data_dir).schedule())

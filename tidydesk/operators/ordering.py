@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidydesk.functions import ColumnOrName
+from tidydesk.functions import ColumnOrName, as_column
 from tidydesk.operators.joins import attach_stats
 from tidydesk.sources.scratch import checkpoint_table
 
@@ -23,6 +23,8 @@ _SAMPLE_HITS = 100
 # Only this many of the largest groups are cut up; any other holds under a thousandth of the rows.
 _MAX_HOT_GROUPS = 1_000
 _SALTS = 4_096
+# Longer blocks of time mean fewer rows shown twice, but more rows of a hot group in one task.
+_REACHES_PER_BLOCK = 2
 
 
 def group_window(by: Sequence[ColumnOrName]) -> WindowSpec:
@@ -102,7 +104,7 @@ def rank_groups(
     df: DataFrame, metric: ColumnOrName, name: str, by: Sequence[str] = (), descending: bool = True
 ) -> DataFrame:
     """Rank summary rows by a metric from 1, nulls last; ties share a rank and leave a gap after it."""
-    rows = checkpoint_table(df.withColumn("_metric", F.col(metric) if isinstance(metric, str) else metric))
+    rows = checkpoint_table(df.withColumn("_metric", as_column(metric)))
     order = F.desc_nulls_last("_metric") if descending else F.asc_nulls_last("_metric")
     ordinary, hot = _split_hot_groups(rows, by)
     ranked = ordinary.withColumn(name, F.rank().over(group_window(by).orderBy(order)))
@@ -137,6 +139,21 @@ def top_rows(
     )
 
 
+def time_to_next(df: DataFrame, by: Sequence[str], time: str, reach: int, name: str) -> DataFrame:
+    """Add the wait until the group's next strictly later row, or null if that is further off than ``reach``.
+
+    ``time`` is a whole number. Each block of time is sorted on its own, and a row early in its
+    block is shown to the previous block too, whose last rows may be waiting for it.
+    """
+    span = _REACHES_PER_BLOCK * reach
+    home = F.floor(F.col(time) / span)
+    blocks = F.explode(F.sequence(F.floor((F.col(time) - reach) / span), home))
+    latest_first = Window.partitionBy(*by, "_block").orderBy(F.desc(time))
+    wait = F.min(time).over(latest_first.rangeBetween(Window.unboundedPreceding, -1)) - F.col(time)
+    waiting = df.withColumn("_block", blocks).withColumn(name, F.when(wait <= reach, wait))
+    return waiting.where(F.col("_block") == home).drop("_block")
+
+
 def page(df: DataFrame, order: Sequence[ColumnOrName], size: int, offset: int = 0) -> DataFrame:
     """One page of the sorted table, with each row's ``position`` in the whole order, from 1.
 
