@@ -167,11 +167,11 @@ def test_a_single_contact_gives_a_modest_forecast_for_its_channel_only(spark, da
     assert (found.forecast[found.channel != "Call"] == 0).all()
 
 
-def test_a_flood_on_one_day_leaves_the_forecast_finite(spark):
+def test_a_flood_on_one_day_barely_moves_the_forecast(spark):
     days_ago = F.when(F.col("id") < 400, F.col("id")).otherwise(3).cast("int")
     day = F.date_sub(F.lit(str(LAST_KNOWN_DAY)).cast("date"), days_ago).alias("recorded_date")
     flooded = spark.range(1_000_000).select(day, F.lit("Call").alias("channel"))
-    assert forecast.forecast_volume(flooded, LAST_KNOWN_DAY).toPandas().forecast.between(0, 1e9).all()
+    assert forecast.forecast_volume(flooded, LAST_KNOWN_DAY).toPandas().forecast.between(0, 5).all()
 
 
 def test_themes_are_the_phrases_of_the_dissatisfied(spark):

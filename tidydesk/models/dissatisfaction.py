@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidydesk.functions.dates import parse_date
-from tidydesk.functions.text import is_blank, words
+from tidydesk.functions.text import folded, is_blank, words
 from tidydesk.models.classifier import StoredClassifier
-from tidydesk.operators.summaries import named
+from tidydesk.operators.joins import attach_stats
+from tidydesk.operators.summaries import group_summary, named
 from tidydesk.plans.interactions import real_handle_time
 from tidydesk.plans.surveys import distinct_answers, stated_dsat, with_answer_counts
 from tidydesk.sources.scratch import checkpoint_table
@@ -20,7 +21,7 @@ _TYPICAL_HANDLE_SECONDS = 600
 
 
 def _contact_traits() -> dict[str, Column]:
-    """A contact in coarse terms, so that any number of contacts falls into a few thousand kinds."""
+    """A contact in coarse terms, so that any number of contacts falls into a bounded number of kinds."""
     seconds = real_handle_time()
     hold_minutes = F.coalesce(F.floor(F.col("hold_time_seconds") / 60), F.lit(0))
     return {
@@ -32,16 +33,24 @@ def _contact_traits() -> dict[str, Column]:
     }
 
 
+def _with_agent_pace(rows: DataFrame, known: Column) -> DataFrame:
+    """Add how long the agent's ``known`` contacts took, in quarter doublings; slow agents satisfy less."""
+    pace = {"agent_pace": F.rint(4 * F.avg("handle_doublings"))}
+    agents = checkpoint_table(group_summary(rows.where(known & ~F.col("handle_unknown")), ["agent"], pace))
+    return attach_stats(rows, agents, ["agent"]).fillna(0, ["agent_pace"])
+
+
 def contact_risk(contacts: DataFrame, surveys: DataFrame, warehouse: Warehouse, train_before: date) -> DataFrame:
     """The chance that each contact from ``train_before`` on left its customer dissatisfied.
 
     The model learns only from the answers about earlier contacts. The later contacts' own answers
     are counted beside the risk, to judge it by.
     """
-    traits = _contact_traits()
-    described = contacts.select("interaction_id", "recorded_date", *named(traits))
-    rows = checkpoint_table(with_answer_counts(described, surveys).drop("points"))
+    own_traits = _contact_traits()
+    traits = [*own_traits, "agent_pace"]
+    described = contacts.select("interaction_id", "recorded_date", *named({"agent": folded("agent_id"), **own_traits}))
     is_earlier = F.col("recorded_date") < train_before.isoformat()
+    rows = _with_agent_pace(checkpoint_table(with_answer_counts(described, surveys).drop("points")), is_earlier)
     outcomes = F.create_map(F.lit(True), F.sum("dsat_surveys"), F.lit(False), F.sum("surveys") - F.sum("dsat_surveys"))
     kinds = (
         rows.where(is_earlier & (F.col("surveys") > 0))

@@ -1,13 +1,14 @@
-"""Daily contact volume per channel, forecast by a Poisson regression.
+"""Daily contact volume per channel, forecast by a regression on the logarithm of the counts.
 
 Each channel has its own level and trend. The weekday and month-of-year patterns are shared, which
-lets a small channel borrow them from the large ones.
+lets a small channel borrow them from the large ones. On this scale a flood of contacts on one day
+moves the fit only a little.
 """
 
 from datetime import date, timedelta
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,6 +55,9 @@ def forecast_volume(contacts: DataFrame, last_known_day: date, horizon_days: int
                 "baseline": F.avg(recent).over(channel),
                 "opened": F.min(F.when(is_known & (F.col("actual") > 0), F.col("day"))).over(channel),
                 "features": _features(cutoff),
+                "label": F.log1p("actual"),
+                # The logarithm of a count is the less noisy, the larger the channel's usual count is.
+                "weight": F.exp(F.avg(F.when(is_known & (F.col("actual") > 0), F.log("actual"))).over(channel)),
             }
         )
     )
@@ -62,7 +66,8 @@ def forecast_volume(contacts: DataFrame, last_known_day: date, horizon_days: int
     if history.isEmpty():
         future = future.withColumn("prediction", F.lit(0.0))
     else:
-        learner = GeneralizedLinearRegression(family="poisson", labelCol="actual", regParam=1e-3, tol=1e-4)
+        learner = LinearRegression(weightCol="weight", regParam=1e-4, standardization=False, solver="normal")
         future = learner.fit(history).transform(future)
-    forecast = F.nvl2("opened", F.round("prediction", 6), F.lit(0.0)).alias("forecast")
+    expected = F.round(F.greatest(F.expm1("prediction"), F.lit(0.0)), 6)
+    forecast = F.nvl2("opened", expected, F.lit(0.0)).alias("forecast")
     return future.select("channel", F.col("day").alias("forecast_date"), "actual", "baseline", forecast)

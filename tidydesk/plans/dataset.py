@@ -43,10 +43,14 @@ class Dataset:
         self._spark = spark
         self._folder = str(folder)
         self._warehouse = Warehouse(spark, self._folder)
+        self._raw: dict[str, DataFrame] = {}
 
     def raw(self, table: Table | str) -> DataFrame:
-        """One raw table, checked against its declared schema."""
-        return read_raw(self._spark, self._folder, table if isinstance(table, str) else table.name)
+        """One raw table, checked against its declared schema. Its files are listed only once."""
+        name = table if isinstance(table, str) else table.name
+        if name not in self._raw:
+            self._raw[name] = read_raw(self._spark, self._folder, name)
+        return self._raw[name]
 
     def raw_tables(self) -> Tables:
         """The four raw tables."""
