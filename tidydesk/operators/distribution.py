@@ -3,7 +3,7 @@
 Spark's exact ``percentile`` gathers a group's values in one task, and ``summary`` is approximate.
 Here the table is reduced once to a count per distinct value, and every statistic is derived from
 those counts. Decimal columns stay decimal throughout, so a value that lies exactly on a fence or
-on a bin's edge is always placed on the right side of it.
+on a bin's edge is never misplaced by rounding.
 """
 
 from collections.abc import Mapping, Sequence

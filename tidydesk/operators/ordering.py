@@ -16,7 +16,7 @@ from tidydesk.operators.joins import attach_stats
 from tidydesk.sources.scratch import checkpoint_table
 
 HOT_GROUP_SETTING = "spark.tidydesk.hotGroupRows"
-DEFAULT_HOT_GROUP_ROWS = 50_000
+DEFAULT_HOT_GROUP_ROWS = 25_000
 
 # A group at the threshold shows up this often in the sample that sizes the groups.
 _SAMPLE_HITS = 100
@@ -32,13 +32,9 @@ def group_window(by: Sequence[ColumnOrName]) -> WindowSpec:
     return Window.partitionBy(F.xxhash64(*by), *by) if by else Window.partitionBy()
 
 
-def _hot_group_rows(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
-
-
 def _split_hot_groups(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary groups, and those of hot groups if there are any. Runs one narrow job."""
-    threshold = _hot_group_rows(df)
+    threshold = int(df.sparkSession.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
     hits = min(_SAMPLE_HITS, threshold)
     group = F.xxhash64(F.lit(0), *by)
     sizes = df.select(*by).sample(hits / threshold, seed=0).groupBy(group.alias("group")).count()
@@ -89,11 +85,12 @@ def number_rows(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName],
         return numbered
 
     # No sort order separates identical rows. They travel as one row with a count, and are
-    # multiplied again in chunks that are spread over the cluster.
+    # multiplied again in chunks that are spread over the cluster. Chunks grow with the square root
+    # of the count, which keeps both their number and their size within what an array can hold.
     runs = _ranged_totals(hot.groupBy(*df.columns).agg(F.count("*").alias("_copies")), by, order, "_copies")
-    size = max(_hot_group_rows(df) // 10, 1)
+    size = F.ceil(F.sqrt("_copies"))
     last = F.col("weight_before") + F.col("_copies")
-    chunks = runs.withColumn("_first", F.explode(F.sequence(F.col("weight_before") + 1, last, F.lit(size))))
+    chunks = runs.withColumn("_first", F.explode(F.sequence(F.col("weight_before") + 1, last, size)))
     numbers = F.sequence("_first", F.least(F.col("_first") + (size - 1), last))
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     expanded = chunks.repartition(tasks, *by, "_first").select(*df.columns, F.explode(numbers).alias(name))

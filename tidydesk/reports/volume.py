@@ -120,6 +120,8 @@ def interaction_cube(interactions: DataFrame) -> DataFrame:
     worked in fit into the bits of one number per month, which each filter setting is held against.
     """
     cells = list(product(*_CUBE_LABELS.values()))
+    if len(cells) > 63:
+        raise ValueError(f"The labels make {len(cells)} cells, more than a bigint has bits for")
     place = F.array_position(F.lit(["/".join(cell) for cell in cells]), F.concat_ws("/", *_CUBE_LABELS)) - 1
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
     keys = {"month": F.trunc("recorded_date", "month"), "agent": folded("agent_id"), "cell": bit, "seen": bit}
@@ -132,6 +134,7 @@ def interaction_cube(interactions: DataFrame) -> DataFrame:
         .transform(group_summary, ["month", "cell", "agent"], sums_of(additive) | seen)
     )
 
+    # A row is now either a cell's, which gives the sums, or an agent's, which counts as one agent.
     sums = {name: F.sum(F.when(F.isnull("agent"), F.col(name))) for name in additive}
     measures = {"interactions": sums["interactions"], "agents": F.count("agent")} | sums
     measures["handle_seconds"] = sums["handle_seconds"].cast("decimal(20,2)")
