@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidydesk.catalogue import QUERIES
+from tidydesk.functions.text import folded
 from tidydesk.operators.joins import fill_from_lookup, with_group_stats
 from tidydesk.plans.agents import agent_lookup
 from tidydesk.plans.dataset import Dataset
@@ -57,21 +58,26 @@ def test_no_cross_joins_and_no_python_workers(spark, awkward_dir, name):
 
 @pytest.mark.parametrize("join", ["lookup", "group statistics"])
 def test_a_hot_key_is_split_when_the_other_side_is_too_large_to_broadcast(spark, join):
-    text = F.md5(F.col("id").cast("string"))
-    rows = spark.range(30_000, numPartitions=8).select(
-        F.when(F.col("id") % 3 == 0, "hot").otherwise(F.substring(text, 1, 2)).alias("agent_id"),
-        *[text.alias(name) for name in ("interaction_id", "copy_rank", "agent_name", "manager_name", "team_name")],
-    )
+    session = spark.newSession()
     scaled_down = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     }
-    with default_settings(spark, scaled_down):
-        if join == "lookup":
-            joined = fill_from_lookup(rows, agent_lookup(rows), "agent_id", "agent_id", {"team_name": "none"})
-        else:
-            joined = with_group_stats(rows, ["agent_id"], {"rows": F.count("*")})
-        assert len(joined.collect()) == 30_000
-    assert "skew=true" in plan_of(joined)
+    for key, value in scaled_down.items():
+        session.conf.set(key, value)
+    text = F.md5(F.col("id").cast("string"))
+    rows = session.range(30_000, numPartitions=8).select(
+        F.when(F.col("id") % 3 == 0, "hot").otherwise(F.substring(text, 1, 2)).alias("agent_id"),
+        *[text.alias(name) for name in ("interaction_id", "copy_rank", "agent_name", "manager_name", "team_name")],
+    )
+    if join == "lookup":
+        joined = fill_from_lookup(rows, agent_lookup(rows), "agent_id", "agent_id", {"team_name": "none"})
+    else:
+        joined = with_group_stats(rows, ["agent_id"], {"rows": F.count("*")})
+
+    per_agent = joined.groupBy(folded("agent_id")).agg(F.count("*").alias("n"), *map(F.max, joined.columns))
+    assert sum(agent.n for agent in per_agent.collect()) == 30_000
+    assert "skew=true" in plan_of(per_agent)

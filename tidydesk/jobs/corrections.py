@@ -4,7 +4,7 @@ A feed row restates a contact in full. Of an id's versions the one received last
 those received together the one with the highest ``delivery_id``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidydesk.functions.aggregates import mean
@@ -30,6 +30,10 @@ def _ids(rows: DataFrame) -> DataFrame:
     return rows.select(folded("interaction_id").alias("_id"))
 
 
+def _has_id() -> Column:
+    return folded("interaction_id") == F.col("_id")
+
+
 def append_deliveries(warehouse: Warehouse, feed: DataFrame) -> None:
     """Add feed rows to the raw history as they are, except deliveries that it already holds."""
     history = warehouse.read(HISTORY)
@@ -70,10 +74,17 @@ def compact_corrections(warehouse: Warehouse) -> None:
 
 def _with_versions(raw: DataFrame, winners: DataFrame) -> DataFrame:
     """The raw rows, with all rows of each delivered id replaced by its winner."""
-    untouched = raw.join(_ids(winners), folded("interaction_id") == F.col("_id"), "left_anti")
+    untouched = raw.join(_ids(winners), _has_id(), "left_anti")
     return untouched.unionByName(winners.select(*raw.columns))
 
 
+def _displaced_rows(raw: DataFrame, applied: DataFrame, new: DataFrame) -> DataFrame:
+    """What stood for the ids in ``new`` until now: an applied version where there is one, else the raw rows."""
+    first_time = checkpoint_table(_ids(new).subtract(_ids(applied)))
+    versions = latest_versions(applied).join(_ids(new).distinct(), _has_id(), "left_semi")
+    return raw.join(first_time, _has_id(), "left_semi").unionByName(versions.select(*raw.columns))
+
+
 def _monthly_figures(facts: DataFrame) -> DataFrame:
     measures = {
         "rows_after": F.count("*"),
@@ -109,10 +120,8 @@ class MonthlyKpis:
         corrected date refreshes both the month it leaves and the one it enters. Returns the months.
         """
         winners = checkpoint_table(latest_versions(applied.unionByName(new)))
-        is_delivered = folded("interaction_id") == F.col("_id")
-        delivered = checkpoint_table(_ids(new).distinct())
-        before = _with_versions(raw, checkpoint_table(latest_versions(applied)))
-        moved = before.unionByName(winners.select(*raw.columns)).join(delivered, is_delivered, "left_semi")
+        successors = winners.join(_ids(new).distinct(), _has_id(), "left_semi").select(*raw.columns)
+        moved = _displaced_rows(raw, applied, new).unionByName(successors)
         month = month_label("recorded_date", UNDATED)
         months = sorted(row[0] for row in interaction_facts(moved).select(month).distinct().collect())
         if not months:

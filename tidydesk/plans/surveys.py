@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidydesk import rules
 from tidydesk.functions.dates import parse_date
 from tidydesk.functions.numbers import fit, fits_bigint
-from tidydesk.functions.text import folded, sentence_case
+from tidydesk.functions.text import folded, is_blank, sentence_case
 from tidydesk.operators.dedup import dedup_keep_first
 from tidydesk.operators.impute import impute_date
 from tidydesk.operators.joins import fill_from_lookup
@@ -61,7 +61,10 @@ def clean_values(rows: DataFrame) -> DataFrame:
 
 def fill_names(rows: DataFrame, agents: DataFrame) -> DataFrame:
     """Take blank agent and manager names from the agent lookup, by the row's own agent."""
-    return fill_from_lookup(rows, agents, "agent_id", "agent_id", _NAME_DEFAULTS)
+    # Rows that have both names join on their own id instead. That spreads a hot agent even in a
+    # stream, where Spark does not split skewed joins.
+    key = F.when(is_blank("agent_name") | is_blank("manager_name"), F.col("agent_id")).otherwise(F.col("survey_id"))
+    return fill_from_lookup(rows.withColumn("_who", key), agents, "_who", "agent_id", _NAME_DEFAULTS).drop("_who")
 
 
 def survey_facts(raw: DataFrame) -> DataFrame:
