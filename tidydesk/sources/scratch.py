@@ -7,18 +7,24 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidydesk.session import default_settings
 from tidydesk.sources.filesystem import resolve
 
 # The folders made so far inside the innermost releasing_scratch block.
 _made: ContextVar[list[str]] = ContextVar("scratch_folders")
+# The folder behind each table that this module has written.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+# A written result never needs its shuffle files again, so they need not wait for the garbage collector.
+_PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @cache
@@ -32,7 +38,7 @@ def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     return _single_machine_root()
 
@@ -44,6 +50,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def _remove(spark: SparkSession, folder: str) -> None:
+    file_system, path = resolve(spark, folder)
+    file_system.delete(path, True)
+
+
 @contextmanager
 def releasing_scratch(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders that the block makes when it ends, however it ends.
@@ -57,8 +68,15 @@ def releasing_scratch(spark: SparkSession) -> Iterator[None]:
     finally:
         _made.reset(token)
         for folder in made:
-            file_system, path = resolve(spark, folder)
-            file_system.delete(path, True)
+            _remove(spark, folder)
+
+
+def _write(df: DataFrame, folder: str) -> DataFrame:
+    with default_settings(df.sparkSession, _PROMPT_CLEANUP):
+        df.write.parquet(folder)
+    table = df.sparkSession.read.schema(df.schema).parquet(folder)
+    _folders[table] = folder
+    return table
 
 
 def checkpoint_table(df: DataFrame) -> DataFrame:
@@ -67,6 +85,18 @@ def checkpoint_table(df: DataFrame) -> DataFrame:
     Parquet is used rather than ``DataFrame.checkpoint`` because later steps can then prune
     columns, and Spark decides on broadcasts from the table's true size.
     """
-    folder = scratch_folder(df.sparkSession, "checkpoint")
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    return _write(df, scratch_folder(df.sparkSession, "checkpoint"))
+
+
+def checkpoint_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Checkpoint what ``build`` returns, and remove the scratch folders that it made on the way."""
+    folder = scratch_folder(spark, "checkpoint")
+    with releasing_scratch(spark):
+        return _write(build(), folder)
+
+
+def release_tables(*tables: DataFrame) -> None:
+    """Remove checkpoints that nothing will read again. Any other table is left alone."""
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            _remove(table.sparkSession, folder)
