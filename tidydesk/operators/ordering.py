@@ -13,16 +13,13 @@ from pyspark.sql import functions as F
 
 from tidydesk.functions import ColumnOrName, as_column
 from tidydesk.operators.joins import attach_stats
-from tidydesk.sources.scratch import checkpoint_table
+from tidydesk.sources.scratch import checkpoint_table, release_tables
 
 HOT_GROUP_SETTING = "spark.tidydesk.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 25_000
 
 # A group at the threshold shows up this often in the sample that sizes the groups.
 _SAMPLE_HITS = 100
-# Only this many of the largest groups are cut up; any other holds under a thousandth of the rows.
-_MAX_HOT_GROUPS = 1_000
-_SALTS = 4_096
 # Longer blocks of time mean fewer rows shown twice, but more rows of a hot group in one task.
 _REACHES_PER_BLOCK = 2
 
@@ -33,16 +30,16 @@ def group_window(by: Sequence[ColumnOrName]) -> WindowSpec:
 
 
 def _split_hot_groups(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary groups, and those of hot groups if there are any. Runs one narrow job."""
+    """The rows of ordinary groups, and those of hot groups if there are any. Scans only the keys."""
     threshold = int(df.sparkSession.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
     hits = min(_SAMPLE_HITS, threshold)
     group = F.xxhash64(F.lit(0), *by)
-    sizes = df.select(*by).sample(hits / threshold, seed=0).groupBy(group.alias("group")).count()
-    largest = sizes.where(F.col("count") >= hits).orderBy(F.desc("count")).limit(_MAX_HOT_GROUPS).collect()
-    if not largest:
+    sizes = df.select(*by).sample(hits / threshold, seed=0).groupBy(group.alias("_hot")).count()
+    hot = checkpoint_table(sizes.where(F.col("count") >= hits).select("_hot"))
+    if hot.isEmpty():
+        release_tables(hot)
         return df, None
-    is_hot = group.isin([row["group"] for row in largest])
-    return df.where(~is_hot), df.where(is_hot)
+    return df.join(hot, group == F.col("_hot"), "left_anti"), df.join(hot, group == F.col("_hot"), "left_semi")
 
 
 def _windowed_totals(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], weight: str) -> DataFrame:
@@ -80,6 +77,8 @@ def running_total(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName
 def number_rows(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Number each group's rows from 1. Only identical rows may tie in ``order``."""
     ordinary, hot = _split_hot_groups(df, by)
+    # Partitioning by the keys alone, without their hash, lets a later grouping or join on them skip its shuffle.
+    ordinary = ordinary.repartition(*by) if by else ordinary
     numbered = ordinary.withColumn(name, F.row_number().over(group_window(by).orderBy(*order)).cast("long"))
     if hot is None:
         return numbered
@@ -118,22 +117,12 @@ def top_rows(
 ) -> DataFrame:
     """The first ``count`` rows of each group, with their ``position`` and the whole ``group_size``.
 
-    Rows first compete within salted parts of their group, and only the parts' winners meet.
+    Spark applies a ``count`` of up to 1,000 before the shuffle too, so each task sends on only its own
+    winners. ``df`` is read twice, so it should be cheap.
     """
-    part = group_window([*by, "_salt"]).orderBy(*order)
-    group = group_window(by).orderBy(*order)
-    everything = (Window.unboundedPreceding, Window.unboundedFollowing)
-    finalists = (
-        df.withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.lit(_SALTS)))
-        .withColumns({"_place": F.row_number().over(part), "_size": F.count("*").over(part.rowsBetween(*everything))})
-        .where(F.col("_place") <= count)
-    )
-    size = F.sum(F.when(F.col("_place") == 1, F.col("_size"))).over(group.rowsBetween(*everything))
-    return (
-        finalists.withColumns({position: F.row_number().over(group), group_size: size})
-        .where(F.col(position) <= count)
-        .drop("_salt", "_place", "_size")
-    )
+    winners = df.withColumn(position, F.row_number().over(group_window(by).orderBy(*order)))
+    sizes = df.groupBy(*by).agg(F.count("*").alias(group_size))
+    return attach_stats(winners.where(F.col(position) <= count), sizes, by)
 
 
 def time_to_next(df: DataFrame, by: Sequence[str], time: str, reach: int, name: str) -> DataFrame:
