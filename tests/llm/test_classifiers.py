@@ -113,7 +113,7 @@ def test_the_domain_model_predicts_unseen_labels(spark, samples):
     docs, labels = (read_parquet(spark, str(samples / "sf0.1"), table) for table in ("documents", "labels"))
     domain = F.expr("CASE WHEN toxic = 1 THEN 'toxic' WHEN quality = 0 THEN 'poor' ELSE 'clean' END")
     labelled = docs.join(labels, "doc_id").withColumn("domain", domain)
-    model = mixing.train_domain_model(labelled.where("doc_id % 4 > 0"))
+    model = mixing.train_domain_model(docs, labelled.where("doc_id % 4 > 0"))
     found = mixing.with_posteriors(labelled.where("doc_id % 4 = 0"), model)
     recalls = dict(found.groupBy("domain").agg(F.avg(F.expr("int(posteriors[domain] > 0.5)"))).collect())
     assert min(recalls.values()) > 0.7 and recalls["clean"] > 0.9, recalls

@@ -8,16 +8,17 @@ from that training, then calibrates its probabilities.
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain, groupby, islice
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tidydesk.llm.batches import map_batches, strings
 from tidydesk.llm.tables import one_row_per_key
-from tidydesk.operators.ordering import top_rows
 from tidydesk.sources.scratch import checkpoint_table, release_tables
 
 FEATURE_BITS = 18
@@ -56,19 +57,28 @@ class Sample(NamedTuple):
     label_counts: np.ndarray
 
 
-def draw_sample(labelled: DataFrame, training: Training) -> Sample:
-    """Sample non-null rows of ``label`` and UTF-8 ``text``, in the same way however they are partitioned."""
-    keyed = labelled.select(F.xxhash64("text", "label").alias("key"), "label", "text")
-    sizes = checkpoint_table(keyed.select("key", "label", F.length("text").alias("size")).distinct())
-    most = MAX_LABELS * training.rows_per_label
-    drawn = top_rows(sizes, ["label"], ["key"], training.rows_per_label, "place", "texts").limit(most + 1).collect()
-    release_tables(sizes)
-    counts = {row["label"]: row["texts"] for row in drawn}
+def lowest_keys(rows: DataFrame, per_label: int) -> tuple[list[Row], dict[str, int]]:
+    """Of narrow distinct rows with a hashed ``key``: each ``label``'s lowest, ascending, and its number of rows.
+
+    Hashes are spread evenly, so the counts tell below which value those keys lie, and nothing has to be sorted.
+    """
+    rows = checkpoint_table(rows.distinct())
+    counts = dict(rows.groupBy("label").count().limit(MAX_LABELS + 1).collect())
     if len(counts) > MAX_LABELS:
         raise ValueError(f"A classifier can tell at most {MAX_LABELS} labels apart.")
+    count = F.create_map(*map(F.lit, chain(*counts.items()))).cast("map<string, long>")[F.col("label")]
+    expected_place = (F.col("key") / 2.0**64 + 0.5) * count
+    low = sorted(rows.where(expected_place <= 1.25 * per_label + 100).collect(), key=itemgetter("label", "key"))
+    release_tables(rows)
+    return [row for _, own in groupby(low, itemgetter("label")) for row in islice(own, per_label)], counts
 
+
+def draw_sample(labelled: DataFrame, training: Training) -> Sample:
+    """Sample non-null rows of ``label`` and UTF-8 ``text``, in the same way however they are partitioned."""
+    keyed = labelled.select(F.xxhash64("text", "label").alias("key"), "label", "text")
+    drawn, counts = lowest_keys(keyed.select("key", "label", F.length("text").alias("size")), training.rows_per_label)
     keys, used = [], Counter()
-    for row in sorted(drawn, key=lambda row: row["key"]):
+    for row in drawn:
         if used[row["label"]] + row["size"] <= training.max_bytes / len(counts):
             used[row["label"]] += row["size"]
             keys.append(row["key"])

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from tidydesk.functions.draws import DEFAULT_SEED, keyed_uniform
 from tidydesk.llm.batches import batch_column, list_array, map_batches, strings, struct_array, text_bytes
-from tidydesk.llm.classifier import FEATURES, TextClassifier, Training, draw_sample
+from tidydesk.llm.classifier import FEATURES, TextClassifier, Training, draw_sample, lowest_keys
 from tidydesk.llm.tables import unused_name
+from tidydesk.sources.scratch import checkpoint_table, releasing_scratch
 
 MAX_RATE = 4.0
 NAMED_SOURCES = 100
@@ -58,13 +59,24 @@ def word_features(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train_domain_model(
-    labelled: DataFrame, training: Training = DOMAIN_TRAINING, text_col: str = "text", domain_col: str = "domain"
+    docs: DataFrame, labels: DataFrame, training: Training = DOMAIN_TRAINING, id_col: str = "doc_id", text_col: str = "text"
 ) -> TextClassifier:
-    """Learn domains from the bounded sample of the rows that have one. Without such rows, the model knows none."""
-    known = labelled.where(F.col(domain_col).isNotNull())
-    rows = known.select(F.col(domain_col).cast("string").alias("label"), text_bytes(text_col).alias("text"))
-    even = np.ones(FEATURES, np.float32)
-    return TextClassifier.fit(draw_sample(rows, training), word_features, even, training, equal_priors=False)
+    """Learn from ``labels``, which give the ``domain`` of some ids. Without any, the model knows no domain.
+
+    The bounded sample is drawn from the labels before they meet the documents, so the corpus is not shuffled.
+    """
+    known = labels.dropna(subset=[id_col, "domain"])
+    keyed = known.select(F.xxhash64(F.col(id_col).cast("long")).alias("key"), F.col("domain").cast("string").alias("label"))
+    drawn, counts = lowest_keys(keyed, training.rows_per_label)
+    schema = pa.schema({"key": pa.int64(), "label": pa.string()})
+    chosen = docs.sparkSession.createDataFrame(pa.Table.from_pylist([row.asDict() for row in drawn], schema))
+    texts = docs.select(F.xxhash64(F.col(id_col).cast("long")).alias("key"), text_bytes(text_col).alias("text"))
+    with releasing_scratch(docs.sparkSession):
+        sample = draw_sample(checkpoint_table(texts.join(F.broadcast(chosen), "key")), training)
+
+    stands_for = [max(counts[label] / training.rows_per_label, 1) for label in sample.labels]
+    sample = sample._replace(label_counts=sample.label_counts * stands_for)
+    return TextClassifier.fit(sample, word_features, np.ones(FEATURES, np.float32), training, equal_priors=False)
 
 
 def with_posteriors(docs: DataFrame, model: TextClassifier, text_col: str = "text") -> DataFrame:

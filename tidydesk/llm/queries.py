@@ -62,8 +62,7 @@ def rated_for_mixing(docs: DataFrame, labels: DataFrame, size: float, max_rate:
     worst = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"), F.min("quality").alias("quality"))
     harmless = F.when(F.col("quality") == 0, "low_quality").when(F.col("quality") == 1, "clean")
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("toxic") == 0, harmless)
-    domains = checkpoint_table(worst.select("doc_id", domain.alias("domain")))
-    model = mixing.train_domain_model(docs.select("doc_id", "text").join(domains, "doc_id"))
+    model = mixing.train_domain_model(docs, worst.select("doc_id", domain.alias("domain")))
 
     described = checkpoint_table(mixing.with_posteriors(docs, model))
     mixture = mixing.Mixture(DOMAIN_WEIGHTS, mixing.flattened_weights(described, SOURCE_EXPONENT), size, max_rate)
