@@ -174,6 +174,19 @@ def test_a_flood_on_one_day_barely_moves_the_forecast(spark):
     assert forecast.forecast_volume(flooded, LAST_KNOWN_DAY).toPandas().forecast.between(0, 5).all()
 
 
+def test_old_contacts_move_the_forecast_but_a_mistyped_year_does_not(spark):
+    def calls(first: str, days: int, per_day: int):
+        day = F.date_add(F.lit(first).cast("date"), (F.col("id") % days).cast("int")).alias("recorded_date")
+        return spark.range(days * per_day).select(day, F.lit("Call").alias("channel"))
+
+    def total(contacts) -> float:
+        return sum(values(forecast.forecast_volume(contacts, LAST_KNOWN_DAY), "forecast"))
+
+    recent = calls("2024-01-01", 823, 20)
+    assert total(recent.union(calls("0001-01-01", 1, 1))) == pytest.approx(28 * 20, rel=0.01)
+    assert total(recent.union(calls("2019-01-01", 365, 10))) > 1.05 * 28 * 20
+
+
 def test_themes_are_the_phrases_of_the_dissatisfied(spark):
     # The comments are made up for the test.
     comments = [("The line dropped again (payroll). The LINE DROPPED!", "yes")] * 12

@@ -16,8 +16,8 @@ from tidydesk.plans.surveys import distinct_answers, stated_dsat, with_answer_co
 from tidydesk.sources.scratch import checkpoint_table
 from tidydesk.sources.warehouse import Warehouse
 
-_LONGEST_HOLD_MINUTES = 20
 _TYPICAL_HANDLE_SECONDS = 600
+_TYPICAL_HOLD_MINUTES = 4
 
 
 def _contact_traits() -> dict[str, Column]:
@@ -26,7 +26,7 @@ def _contact_traits() -> dict[str, Column]:
     hold_minutes = F.coalesce(F.floor(F.col("hold_time_seconds") / 60), F.lit(0))
     return {
         **{name: F.col(name) for name in ("call_disposition", "channel", "callback_flag")},
-        "hold_minutes": F.least(hold_minutes, F.lit(_LONGEST_HOLD_MINUTES)),
+        "hold_quarter_doublings": F.rint(4 * F.log2(1 + hold_minutes / _TYPICAL_HOLD_MINUTES)),
         "hold_unknown": F.isnull("hold_time_seconds"),
         "handle_doublings": F.coalesce(F.rint(F.log2(seconds.cast("double") / _TYPICAL_HANDLE_SECONDS)), F.lit(0.0)),
         "handle_unknown": seconds.isNull(),

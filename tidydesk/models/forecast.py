@@ -3,9 +3,12 @@
 Each channel has its own level and trend. The weekday and month-of-year patterns are shared, which
 lets a small channel borrow them from the large ones. On this scale a flood of contacts on one day
 moves the fit only a little.
+
+All days since the earliest contact take part. Each is weighted by how many days of its month have any
+contact, so the centuries of silence after one mistyped year do not pass for a history of zero demand.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -17,27 +20,36 @@ from tidydesk.sources.scratch import checkpoint_table
 
 HORIZON_DAYS = 28
 BASELINE_DAYS = 28
-# Older days say little about next month, and one mistyped year would add centuries of empty days.
-HISTORY_DAYS = 5 * 365
+# The trend levels off over this many years into the past, which bounds the leverage of very old days.
+_TREND_YEARS = 10
 
 
 def _features(cutoff: Column) -> Column:
     channels = [(F.col("channel") == label).cast("double") for label in rules.CHANNEL.labels]
-    years = F.datediff("day", cutoff) / 365
+    years = _TREND_YEARS * F.tanh(F.datediff("day", cutoff) / (365 * _TREND_YEARS))
     weekdays = [(F.weekday("day") == weekday).cast("double") for weekday in range(7)]
     months = [(F.month("day") == month).cast("double") for month in range(1, 13)]
     return array_to_vector(F.array(*channels, *[channel * years for channel in channels], *weekdays, *months))
 
 
-def _daily_series(contacts: DataFrame, first: date, last: date) -> DataFrame:
-    """The ``actual`` count of every channel and ``day`` in the period, 0 for a day without contacts."""
-    day = F.date_add(F.lit(first.isoformat()).cast("date"), F.col("id").cast("int")).alias("day")
-    calendar = contacts.sparkSession.range((last - first).days + 1, numPartitions=1)
+def _daily_series(contacts: DataFrame, cutoff: Column, horizon_days: int) -> DataFrame:
+    """The ``actual`` count of every channel and ``day`` up to the horizon, 0 for a day without contacts."""
+    by_day = contacts.groupBy(F.col("recorded_date").alias("day"), "channel")
+    counts = checkpoint_table(by_day.agg(F.count("*").alias("actual")))
+    [first] = counts.agg(F.least(F.datediff(F.min("day"), cutoff), F.lit(1 - BASELINE_DAYS))).first()
+    day = F.date_add(cutoff, F.col("id").cast("int")).alias("day")
+    calendar = contacts.sparkSession.range(first, horizon_days + 1)
     grid = calendar.select(day, F.explode(F.lit(rules.CHANNEL.labels)).alias("channel"))
-    counts = contacts.groupBy(F.col("recorded_date").alias("day"), "channel").agg(F.count("*").alias("actual"))
     return grid.join(counts, ["day", "channel"], "left").fillna(0, ["actual"])
 
 
+def _share_of_active_days(is_known: Column) -> Column:
+    """The share of the month's known days on which any channel had a contact."""
+    month = Window.partitionBy(F.trunc("day", "month"))
+    active = F.collect_set(F.when(is_known & (F.col("actual") > 0), F.col("day"))).over(month)
+    return F.size(active) / F.max(F.when(is_known, F.dayofmonth("day"))).over(month)
+
+
 def forecast_volume(contacts: DataFrame, last_known_day: date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Forecast the days after ``last_known_day`` from the days up to it.
 
@@ -48,21 +60,19 @@ def forecast_volume(contacts: DataFrame, last_known_day: date, horizon_days: int
     is_known = F.col("day") <= cutoff
     channel = Window.partitionBy("channel")
     recent = F.when(is_known & (F.datediff(cutoff, "day") < BASELINE_DAYS), F.col("actual"))
-    first, last = last_known_day - timedelta(HISTORY_DAYS), last_known_day + timedelta(horizon_days)
-    series = checkpoint_table(
-        _daily_series(contacts, first, last).withColumns(
-            {
-                "baseline": F.avg(recent).over(channel),
-                "opened": F.min(F.when(is_known & (F.col("actual") > 0), F.col("day"))).over(channel),
-                "features": _features(cutoff),
-                "label": F.log1p("actual"),
-                # The logarithm of a count is the less noisy, the larger the channel's usual count is.
-                "weight": F.exp(F.avg(F.when(is_known & (F.col("actual") > 0), F.log("actual"))).over(channel)),
-            }
-        )
-    )
-
-    history, future = series.where(is_known & (F.col("day") >= F.col("opened"))), series.where(~is_known)
+    had_contacts = is_known & (F.col("actual") > 0)
+    # The logarithm of a count is the less noisy, the larger the channel's usual count is.
+    usual_count = F.exp(F.avg(F.when(had_contacts, F.log("actual"))).over(channel))
+    described = {
+        "baseline": F.avg(recent).over(channel),
+        "opened": F.min(F.when(had_contacts, F.col("day"))).over(channel),
+        "weight": usual_count * _share_of_active_days(is_known) ** 2,
+    }
+    series = checkpoint_table(_daily_series(contacts, cutoff, horizon_days).withColumns(described))
+    series = series.withColumns({"features": _features(cutoff), "label": F.log1p("actual")})
+
+    history = series.where(is_known & (F.col("day") >= F.col("opened")) & (F.col("weight") > 0))
+    future = series.where(~is_known)
     if history.isEmpty():
         future = future.withColumn("prediction", F.lit(0.0))
     else:

@@ -16,12 +16,13 @@ from tidydesk.functions.text import folded
 from tidydesk.operators.joins import attach_stats
 from tidydesk.operators.summaries import group_summary
 from tidydesk.plans.interactions import real_handle_time
-from tidydesk.sources.scratch import checkpoint_table
+from tidydesk.sources.scratch import checkpoint_table, release_tables
 from tidydesk.sources.warehouse import Warehouse
 
 COMPARISON_ITERATIONS = 10
-# Predictions settle much sooner than the split between cases and agents does.
-PREDICTION_ITERATIONS = 2
+# A fit has settled once an iteration moves no agent's effect further than this, a hundredth of a percent.
+TOLERANCE = 1e-4
+_MAX_ITERATIONS = 200
 # Every agent is credited with this many contacts at average pace, which tames small samples.
 PRIOR_CONTACTS = 10
 
@@ -34,8 +35,8 @@ class PaceModel:
     agents: DataFrame
 
     @classmethod
-    def fit(cls, rows: DataFrame, iterations: int) -> "PaceModel":
-        """Fit to the rows of :func:`model_input` that have ``real_seconds``."""
+    def fit(cls, rows: DataFrame, iterations: int | None = None) -> "PaceModel":
+        """Fit to the rows of :func:`model_input` that have ``real_seconds``, for ``iterations`` or until settled."""
         sums = {
             "contacts": F.count("*"),
             "seconds": F.sum("real_seconds"),
@@ -52,14 +53,27 @@ class PaceModel:
             "contacts": contacts,
             "avg_handle_seconds": ratio(F.sum("seconds"), contacts),
             "effect": unexplained_by("level") / (contacts + PRIOR_CONTACTS),
+            "before": F.max("effect"),
         }
-        with_effects = cells.withColumn("effect", F.lit(0.0))
-        for _ in range(iterations):
+        with_effects, spent = cells.withColumn("effect", F.lit(0.0)), []
+        for _ in range(iterations or _MAX_ITERATIONS):
             cases = checkpoint_table(group_summary(with_effects, ["case_type"], case_terms))
-            with_levels = cells.join(cases.select("case_type", "level"), "case_type")
+            with_levels = with_effects.join(cases.select("case_type", "level"), "case_type")
             agents = checkpoint_table(group_summary(with_levels, ["agent_id"], agent_terms))
-            with_effects = cells.join(agents.select("agent_id", "effect"), "agent_id")
-        return cls(cases, agents)
+            release_tables(*spent)
+            spent, centre = [cases, agents], 0.0
+            if iterations is None:
+                # The settled effects average zero, and centring them spares the slow drift to that point.
+                step = F.col("effect") - F.col("before")
+                centre, least, most = agents.agg(F.avg("effect"), F.min(step), F.max(step)).first()
+                if centre is None or max(most - centre, centre - least) <= TOLERANCE:
+                    break
+            with_effects = cells.join(agents.select("agent_id", (F.col("effect") - centre).alias("effect")), "agent_id")
+        else:
+            if iterations is None:
+                raise RuntimeError(f"The agents' paces did not settle in {_MAX_ITERATIONS} iterations.")
+        release_tables(cells)
+        return cls(cases, agents.drop("before"))
 
     @classmethod
     def load(cls, warehouse: Warehouse) -> "PaceModel":
@@ -104,7 +118,7 @@ def predict_handle_times(contacts: DataFrame, warehouse: Warehouse, train_before
     """Store a model of the contacts before ``train_before``, and estimate every contact's handle time with it."""
     is_training = (F.isnotnull("real_seconds") & (F.col("recorded_date") < train_before.isoformat())).eqNullSafe(True)
     rows = checkpoint_table(model_input(contacts).withColumn("is_training", is_training))
-    PaceModel.fit(rows.where("is_training"), PREDICTION_ITERATIONS).save(warehouse)
+    PaceModel.fit(rows.where("is_training")).save(warehouse)
     filled = F.coalesce(F.col("real_seconds").cast("double"), "predicted_seconds").alias("filled_seconds")
     predicted = PaceModel.load(warehouse).predict(rows)
     return predicted.select("interaction_id", "real_seconds", "is_training", "predicted_seconds", filled)

@@ -6,6 +6,7 @@ improve together, in one pass over the agents per iteration, and the tightest re
 """
 
 import math
+import warnings
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
@@ -112,8 +113,9 @@ def _tightest_grouping(points: DataFrame) -> _Grouping:
         ]
         best = min(groupings, key=lambda grouping: grouping.error)
         if best.is_settled and all(grouping.error < math.inf for grouping in groupings):
-            break
+            return best
         starts = [grouping.centres for grouping in groupings]
+    warnings.warn(f"The tiers did not settle in {_MAX_ITERATIONS} iterations; these are the last ones.", stacklevel=2)
     return best
 
 
