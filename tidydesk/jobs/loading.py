@@ -1,45 +1,90 @@
 """Loading CSV deliveries into the raw tables of a catalog database.
 
-A table is stored as ``<location>/<table>.parquet``, so the database's location is also a data
-folder that every other job can read.
+The database's location is a warehouse, so a table is replaced only once its new rows are written,
+and every other job can read that location as its data folder.
 """
 
+from collections import ChainMap
 from collections.abc import Mapping
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidydesk.operators.joins import attach_stats
 from tidydesk.operators.repair import null_non_finite
 from tidydesk.operators.summaries import aggregate_rows, union_all, union_labelled
-from tidydesk.schemas import RAW_SCHEMAS, TABLES, Table
+from tidydesk.schemas import RAW_SCHEMAS, TABLES, SchemaError, Table
 from tidydesk.session import side_by_side
 from tidydesk.sources import csv_lines
-from tidydesk.sources.catalog import create_database, materialize
-from tidydesk.sources.csv_files import read_csv
-from tidydesk.sources.parquet import table_path
+from tidydesk.sources.catalog import create_database, publish
+from tidydesk.sources.csv_files import files_by_header, read_by_header, read_csv
+from tidydesk.sources.scratch import checkpoint_table, releasing_scratch
+from tidydesk.sources.warehouse import Warehouse
 
 DEFAULT_DATABASE = "tidydesk_raw"
 REJECTED_LINES = "rejected_lines"
 FILE_HEADERS = "file_headers"
 
+# The names under which the source systems deliver three of the columns.
+HEADER_ALIASES = {"date": "schedule_date", "month": "report_month", "domain": "business_domain"}
+
 
 def _replace_tables(spark: SparkSession, tables: Mapping[str, DataFrame], database: str, location: str) -> None:
     create_database(spark, database, location)
-    side_by_side(
-        spark,
-        *[partial(materialize, df, f"{database}.{name}", table_path(location, name)) for name, df in tables.items()],
-    )
+    warehouse = Warehouse(spark, location)
+    side_by_side(spark, *[partial(publish, df, warehouse, database, name) for name, df in tables.items()])
 
 
-def load_tables(spark: SparkSession, files: Mapping[str, str], database: str, location: str) -> None:
+def _header_report(spark: SparkSession, layouts: Mapping[tuple[str, ...], list[str]], known: list[str]) -> DataFrame:
+    rows = [
+        {
+            "file_name": file,
+            "missing_columns": [name for name in known if name not in names],
+            "unknown_columns": [name for name in names if name not in known],
+        }
+        for names, files in layouts.items()
+        for file in files
+    ]
+    names = pa.list_(pa.string())
+    schema = pa.schema({"file_name": pa.string(), "missing_columns": names, "unknown_columns": names})
+    return spark.createDataFrame(pa.Table.from_pylist(rows, schema))
+
+
+def _stage(spark: SparkSession, name: str, path: str, splittable: bool) -> dict[str, DataFrame]:
+    """Parse one table's files into scratch space, and give the tables to store from there."""
+    if name not in RAW_SCHEMAS:
+        return {name: checkpoint_table(null_non_finite(read_csv(spark, path, splittable=splittable)))}
+    schema = RAW_SCHEMAS[name]
+    aliases = {header: column for header, column in HEADER_ALIASES.items() if column in schema.names}
+    layouts = files_by_header(spark, path, aliases)
+    if not layouts:
+        raise SchemaError(f"No file in {path} has a header")
+    parts = (read_by_header(spark, files, names, schema, splittable) for names, files in layouts.items())
+    records = checkpoint_table(union_all(parts))
+    return {
+        name: null_non_finite(records.where(F.isnull("malformed")).select(*schema.names)),
+        f"{name}_malformed": records.select("file_name", F.col("malformed").alias("record")).dropna(),
+        f"{name}_headers": _header_report(spark, layouts, schema.names),
+    }
+
+
+def load_tables(
+    spark: SparkSession, files: Mapping[str, str], database: str, location: str, splittable: bool = False
+) -> None:
     """Replace each named table from its CSV file or folder, leaving the database's other tables alone.
 
-    A known raw table is read with its declared schema; any other has its types inferred.
+    Each file of a known raw table is matched to the declared columns by its own header. Malformed records go to
+    ``<table>_malformed``, and ``<table>_headers`` lists each file's missing and unknown columns. A header that
+    names a column twice, or no known one, is refused. Any other table has its types inferred.
+
+    All files are parsed before any table changes. ``splittable`` promises that no value holds a line break,
+    which lets several tasks read one large file.
     """
-    tables = {name: null_non_finite(read_csv(spark, path, RAW_SCHEMAS.get(name))) for name, path in files.items()}
-    _replace_tables(spark, tables, database, location)
+    with releasing_scratch(spark):
+        staged = side_by_side(spark, *[partial(_stage, spark, name, path, splittable) for name, path in files.items()])
+        _replace_tables(spark, ChainMap(*staged), database, location)
 
 
 def load_delivery(lines: DataFrame, database: str, location: str) -> None:
@@ -48,16 +93,18 @@ def load_delivery(lines: DataFrame, database: str, location: str) -> None:
     Malformed lines go to ``rejected_lines``, and ``file_headers`` shows which files have an
     unexpected header.
     """
-    tables = {
-        **{table.name: csv_lines.accepted_records(lines, table) for table in TABLES},
-        REJECTED_LINES: union_all(csv_lines.rejected_lines(lines, table) for table in TABLES),
-        FILE_HEADERS: union_all(csv_lines.header_check(lines, table) for table in TABLES),
-    }
-    _replace_tables(lines.sparkSession, tables, database, location)
+    with releasing_scratch(lines.sparkSession):
+        parsed = csv_lines.parse_lines(lines, TABLES)
+        tables = {
+            **{table.name: csv_lines.accepted_records(parsed, table) for table in TABLES},
+            REJECTED_LINES: csv_lines.rejected_lines(parsed),
+            FILE_HEADERS: union_all(csv_lines.header_check(parsed, table) for table in TABLES),
+        }
+        _replace_tables(lines.sparkSession, tables, database, location)
 
 
-def load_totals(spark: SparkSession, database: str) -> DataFrame:
-    """Control totals of a loaded delivery: rows loaded and rejected, and each column's nulls and sum or length."""
+def stored_totals(spark: SparkSession, database: str) -> DataFrame:
+    """Control totals of the four stored raw tables: their rows, and each column's nulls and sum or length."""
 
     def column_totals(name: str, kind: str) -> dict[str, Column]:
         is_text = kind == "string"
@@ -73,7 +120,12 @@ def load_totals(spark: SparkSession, database: str) -> DataFrame:
         stored = spark.table(f"{database}.{table.name}")
         return aggregate_rows(stored, (column_totals(name, kind) for name, kind in stored.dtypes))
 
-    totals = union_labelled({table.name: table_totals(table) for table in TABLES}, "table_name")
+    return union_labelled({table.name: table_totals(table) for table in TABLES}, "table_name")
+
+
+def load_totals(spark: SparkSession, database: str) -> DataFrame:
+    """The :func:`stored_totals` after :func:`load_delivery`, with each table's number of rejected lines."""
+    totals = stored_totals(spark, database)
     rejected = spark.table(f"{database}.{REJECTED_LINES}").groupBy(F.col("target_table").alias("table_name")).count()
     return attach_stats(totals, rejected, ["table_name"]).select(
         "table_name",

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidydesk.operators.repair import conform
+from tidydesk.sources.warehouse import Warehouse
 
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:
@@ -18,6 +19,14 @@ def materialize(df: DataFrame, table: str, path: str | None = None) -> DataFrame
     return df.sparkSession.table(table)
 
 
+def publish(df: DataFrame, warehouse: Warehouse, database: str, name: str) -> None:
+    """Replace a warehouse table and point the catalog's table at it. If the write fails, both stay as they were."""
+    spark, table = df.sparkSession, f"{database}.{name}"
+    stored = warehouse.write(name, df)
+    spark.sql("DROP TABLE IF EXISTS IDENTIFIER({name})", name=table)
+    spark.catalog.createTable(table, warehouse.folder(name), "parquet", stored.schema)
+
+
 def append_typed(df: DataFrame, table: str, schema: StructType) -> None:
     """Append rows by position, converted to ``schema``; the table is created if it is absent."""
     conform(df.toDF(*schema.names), schema).write.format("parquet").mode("append").saveAsTable(table)

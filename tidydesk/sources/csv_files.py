@@ -4,9 +4,13 @@ An output is a folder of part files named ``<directory>/<name>``. Writing it aga
 folder and nothing else in the directory.
 """
 
-from collections import Counter
-from collections.abc import Mapping
+import csv
+import re
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,36 +20,80 @@ from tidydesk.functions.delimited import HEADER_REPLACEMENTS, quote_text, unesca
 from tidydesk.operators.repair import update_columns
 from tidydesk.schemas import SchemaError
 from tidydesk.session import side_by_side
+from tidydesk.sources.filesystem import first_line
 
 NULL_MARKER = r"\N"
 
 # A file whose values may hold line breaks is read by one task, so none is allowed to grow large.
 _ROWS_PER_FILE = 1_000_000
+_HEADER_READERS = 16
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def normalize_headers(df: DataFrame) -> DataFrame:
-    """Trim and lower-case the column names, with ``_`` for a space and ``pct`` for ``%``."""
-    names = [name.strip(" ").lower().translate(str.maketrans(HEADER_REPLACEMENTS)) for name in df.columns]
-    repeated = [name for name, count in Counter(names).items() if count > 1]
+def _column_names(headers: Iterable[str], aliases: Mapping[str, str]) -> list[str]:
+    plain = (header.strip(" ").lower().translate(str.maketrans(HEADER_REPLACEMENTS)) for header in headers)
+    names = [aliases.get(name, name) for name in plain]
+    repeated = [name for name, count in Counter(names).items() if name and count > 1]
     if repeated:
         raise SchemaError(f"Several headers become {', '.join(repeated)}")
-    return df.toDF(*names)
+    return names
+
+
+def normalize_headers(df: DataFrame) -> DataFrame:
+    """Trim and lower-case the column names, with ``_`` for a space and ``pct`` for ``%``."""
+    return df.toDF(*_column_names(df.columns, {}))
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read CSV files with a header. An empty field is null; padding and text such as ``NA`` stay.
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, splittable: bool = False) -> DataFrame:
+    """Read CSV files that share one header. An empty field is null; padding and text such as ``NA`` stay.
 
-    With a schema, fields are taken by position and a malformed record fails the job. Without one,
-    an extra pass infers the types and the normalised headers name the columns.
+    With a schema, a header that differs from it or a malformed record fails the job. Without one, an extra pass
+    infers the types and the normalised headers name the columns. ``splittable`` promises that no value holds a
+    line break, which lets several tasks read one file.
     """
-    reader = spark.read.options(**_DIALECT, header=True, multiLine=True, mode="FAILFAST")
+    reader = spark.read.options(**_DIALECT, header=True, multiLine=not splittable, mode="FAILFAST", enforceSchema=False)
     if schema is None:
         return normalize_headers(reader.csv(path, inferSchema=True))
     return reader.csv(path, schema=schema)
 
 
+def files_by_header(spark: SparkSession, path: str, aliases: Mapping[str, str]) -> dict[tuple[str, ...], list[str]]:
+    """The files under a path, by the normalised column names in their first lines. Empty files are left out."""
+    files = sorted(map(unquote, spark.read.text(path).inputFiles()))
+    with ThreadPoolExecutor(_HEADER_READERS) as pool:
+        headers = list(pool.map(partial(first_line, spark), files))
+    layouts = defaultdict(list)
+    for file, header in zip(files, headers):
+        if header is not None:
+            [fields] = csv.reader([header.removeprefix("\N{BYTE ORDER MARK}")])
+            layouts[tuple(_column_names(fields, aliases))].append(file)
+    return dict(layouts)
+
+
+def read_by_header(
+    spark: SparkSession, files: Sequence[str], names: Sequence[str], schema: StructType, splittable: bool = False
+) -> DataFrame:
+    """Read files whose columns are ``names`` into ``schema``; missing columns are null, and unknown ones ignored.
+
+    Each record also has its ``file_name``, and its text in ``malformed`` if it has the wrong number of fields or
+    a value that does not convert.
+    """
+    if not set(names) & set(schema.names):
+        raise SchemaError(f"The header of {files[0]} names no known column")
+    layout = StructType()
+    for place, name in enumerate(names):
+        layout.add(f"_{place}", schema[name].dataType if name in schema.names else StringType())
+    # With pruning, the parser would not notice a record that has too few or too many fields.
+    lenient = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "malformed", "columnPruning": False}
+    reader = spark.read.options(**_DIALECT, **lenient, header=True, multiLine=not splittable)
+    records = reader.csv([_GLOB_CHARACTER.sub(r"\\\g<0>", file) for file in files], layout.add("malformed", "string"))
+    found = {name: F.col(f"_{place}") for place, name in enumerate(names)}
+    values = [found.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in schema]
+    return records.select(*values, F.col("_metadata.file_path").alias("file_name"), "malformed")
+
+
 def export_csv(tables: Mapping[str, DataFrame], directory: str) -> None:
     """Write each table as CSV with a header, null as an empty field and dates as ``yyyy-MM-dd``."""
 

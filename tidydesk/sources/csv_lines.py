@@ -4,9 +4,9 @@ Line 1 of a file is its header. Lines are parsed one by one, so a huge file spre
 cluster like many small ones.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType
 
@@ -16,6 +16,9 @@ from tidydesk.operators.audit import any_of
 from tidydesk.operators.repair import coerce_types, conform
 from tidydesk.operators.summaries import group_summary
 from tidydesk.schemas import Table
+from tidydesk.sources.scratch import checkpoint_table
+
+_HEADER, _ACCEPTED = "header", "accepted"
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
@@ -31,43 +34,66 @@ def _bodies(lines: DataFrame) -> DataFrame:
     return _with_fields(lines.where(F.col("line_no") > 1))
 
 
-def _records(lines: DataFrame, table: Table) -> DataFrame:
-    """The table's lines with one text column per field, empty as null, and what is wrong in ``reason``."""
-    values = {name: F.nullif(F.get("fields", place), F.lit("")) for place, name in enumerate(table.raw.names)}
-    numbers = [field.name for field in table.raw if isinstance(field.dataType, NumericType)]
-    reason = (
-        F.when(F.isnull("fields"), "bad_quotes")
+def _values(table: Table) -> dict[str, Column]:
+    """Each column's field as text, by position, with empty as null."""
+    return {name: F.nullif(F.get("fields", place), F.lit("")) for place, name in enumerate(table.raw.names)}
+
+
+def _outcome(table: Table) -> Column:
+    values = _values(table)
+    numbers = [values[field.name] for field in table.raw if isinstance(field.dataType, NumericType)]
+    return (
+        F.when(F.col("line_no") == 1, _HEADER)
+        .when(F.isnull("fields"), "bad_quotes")
         .when(F.size("fields") != len(values), "field_count")
-        .when(any_of(~is_decimal_number(name) for name in numbers), "not_a_number")
+        .when(any_of(~is_decimal_number(number) for number in numbers), "not_a_number")
+        .otherwise(_ACCEPTED)
     )
-    return _bodies(lines.where(F.col("target_table") == table.name)).withColumns(values).withColumn("reason", reason)
 
 
-def accepted_records(lines: DataFrame, table: Table) -> DataFrame:
+def parse_lines(lines: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    """Split and judge each line of the tables once, and store the lines by target and ``outcome``.
+
+    Each of the three functions below then reads only its own part.
+    """
+    outcome = F.coalesce(*[F.when(F.col("target_table") == table.name, _outcome(table)) for table in tables])
+    wanted = lines.where(F.col("target_table").isin([table.name for table in tables]) & (F.col("line_no") >= 1))
+    judged = _with_fields(wanted).withColumn("outcome", outcome)
+    judged = judged.withColumn("line_text", F.when(F.col("outcome") != _ACCEPTED, F.col("line_text")))
+    return checkpoint_table(judged, ["target_table", "outcome"]).select(*judged.columns)
+
+
+def _part(parsed: DataFrame, table: Table, outcome: str) -> DataFrame:
+    return parsed.where((F.col("target_table") == table.name) & (F.col("outcome") == outcome))
+
+
+def accepted_records(parsed: DataFrame, table: Table) -> DataFrame:
     """The table's well-formed records in its raw schema. Fields go by position; their dirt stays."""
-    return conform(_records(lines, table).where(F.isnull("reason")), table.raw)
+    return conform(_part(parsed, table, _ACCEPTED).withColumns(_values(table)), table.raw)
+
+
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """The lines with bad quotes, a wrong field count or a word for a number, with that ``reason``."""
+    rejected = parsed.where(~F.col("outcome").isin(_HEADER, _ACCEPTED))
+    return rejected.drop("fields").withColumnRenamed("outcome", "reason")
 
 
-def rejected_lines(lines: DataFrame, table: Table) -> DataFrame:
-    """The table's lines with bad quotes, a wrong field count or a word for a number, with that ``reason``."""
-    return _records(lines, table).where(F.isnotnull("reason")).select(*lines.columns, "reason")
+def header_check(parsed: DataFrame, table: Table) -> DataFrame:
+    """The normalised header of each of the table's files, and whether it names the declared columns."""
+    names = F.transform("fields", header_name)
+    as_declared = names.eqNullSafe(F.lit(table.raw.names)).alias("as_declared")
+    return _part(parsed, table, _HEADER).select("file_name", "target_table", names.alias("column_names"), as_declared)
 
 
 def lenient_records(lines: DataFrame, table: Table, types: Mapping[str, DataType]) -> DataFrame:
     """Every record with the right number of fields; what will not convert is null and counted in ``failed_values``."""
     values_present = sum(F.isnotnull(name).cast("int") for name in types)
-    records = _records(lines, table).where(F.size("fields") == len(table.raw))
+    records = _bodies(lines.where(F.col("target_table") == table.name)).where(F.size("fields") == len(table.raw))
+    records = records.withColumns(_values(table))
     converted = coerce_types(records.withColumn("delivered", values_present), types)
     return converted.select("line_id", *table.raw.names, (F.col("delivered") - values_present).alias("failed_values"))
 
 
-def header_check(lines: DataFrame, table: Table) -> DataFrame:
-    """The normalised header of each of the table's files, and whether it names the declared columns."""
-    as_declared = F.col("names").eqNullSafe(F.lit(table.raw.names)).alias("as_declared")
-    headers = _headers(lines.where(F.col("target_table") == table.name))
-    return headers.select("file_name", "target_table", F.col("names").alias("column_names"), as_declared)
-
-
 def infer_schema(lines: DataFrame) -> DataFrame:
     """Each file's columns with their normalised names and types: ``double`` if all values are numbers.
 

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +13,17 @@ def resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """A UTF-8 text file's first line that is not blank, if it has one. The file may be compressed."""
+    java = spark._jvm
+    file_system, file = resolve(spark, path)
+    codec = java.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf()).getCodec(file)
+    stream = file_system.open(file)
+    reader = java.java.io.InputStreamReader(stream if codec is None else codec.createInputStream(stream), "UTF-8")
+    with closing(java.java.io.BufferedReader(reader)) as lines:
+        return next((line for line in iter(lines.readLine, None) if line.strip()), None)
+
+
 def read_latest_record(spark: SparkSession, folder: str) -> dict | None:
     """The record with the highest ``number`` in a folder, if it has any."""
     file_system, path = resolve(spark, folder)

@@ -37,6 +37,11 @@ def _load(spark: SparkSession, database: Database, **options) -> DataFrame:
     return spark.read.format("jdbc").options(**database.options).options(url=database.url, **options).load()
 
 
+def count_rows(spark: SparkSession, database: Database, table: str) -> int:
+    """A table's number of rows, as the database itself counts them."""
+    return _load(spark, database, query=f"SELECT COUNT(*) AS stored_rows FROM {table}").first()[0]
+
+
 def write_jdbc(df: DataFrame, database: Database, table: str, attempts: int = 3) -> None:
     """Replace a database table with the rows of ``df``.
 
@@ -47,7 +52,7 @@ def write_jdbc(df: DataFrame, database: Database, table: str, attempts: int = 3)
     writer = df.repartition(database.connections).write.mode("overwrite")
     for _ in range(attempts):
         writer.jdbc(database.url, table, properties={"batchsize": "10000", **database.options})
-        stored = _load(df.sparkSession, database, query=f"SELECT COUNT(*) AS stored_rows FROM {table}").first()[0]
+        stored = count_rows(df.sparkSession, database, table)
         if stored == expected:
             return
     raise IncompleteWriteError(f"{table} holds {stored} rows instead of {expected}")

@@ -1,9 +1,10 @@
-"""Input tables kept as ``<folder>/<table>.parquet``, each a file or a folder of files."""
+"""Input tables kept as ``<folder>/<table>.parquet``, each a file or a folder of files, or loaded into a warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidydesk.operators.repair import null_non_finite
 from tidydesk.schemas import RAW_SCHEMAS, require_schema
+from tidydesk.sources.warehouse import Warehouse
 
 
 def table_path(folder: str, table: str) -> str:
@@ -17,5 +18,10 @@ def read_parquet(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """A raw table, checked against its declared schema, with NaN and infinities as null."""
-    return null_non_finite(require_schema(read_parquet(spark, folder, table), RAW_SCHEMAS[table], table))
+    """A raw table, checked against its declared schema, with NaN and infinities as null.
+
+    One that a load has committed to the folder takes the place of plain Parquet files.
+    """
+    loaded = Warehouse(spark, str(folder))
+    rows = loaded.read(table) if loaded.exists(table) else read_parquet(spark, folder, table)
+    return null_non_finite(require_schema(rows, RAW_SCHEMAS[table], table))

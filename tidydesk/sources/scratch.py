@@ -7,7 +7,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -71,21 +71,21 @@ def releasing_scratch(spark: SparkSession) -> Iterator[None]:
             _remove(spark, folder)
 
 
-def _write(df: DataFrame, folder: str) -> DataFrame:
+def _write(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     with default_settings(df.sparkSession, _PROMPT_CLEANUP):
-        df.write.parquet(folder)
+        df.write.partitionBy(*partition_by).parquet(folder)
     table = df.sparkSession.read.schema(df.schema).parquet(folder)
     _folders[table] = folder
     return table
 
 
-def checkpoint_table(df: DataFrame) -> DataFrame:
+def checkpoint_table(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` once, now, and continue from the written result.
 
     Parquet is used rather than ``DataFrame.checkpoint`` because later steps can then prune
     columns, and Spark decides on broadcasts from the table's true size.
     """
-    return _write(df, scratch_folder(df.sparkSession, "checkpoint"))
+    return _write(df, scratch_folder(df.sparkSession, "checkpoint"), partition_by)
 
 
 def checkpoint_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:

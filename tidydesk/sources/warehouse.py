@@ -68,6 +68,14 @@ class Warehouse:
         df.write.mode("overwrite").parquet(f"{self.root}/{name}/{current.folder}/_loads/{label}")
         self._commit(name, _Commit(current.number + 1, current.folder, schema.jsonValue(), [*current.loads, label]))
 
+    def version(self, name: str) -> int:
+        """A number that rises with every change of the table."""
+        return self._require(name).number
+
+    def folder(self, name: str) -> str:
+        """The Parquet folder that the table's last replacement wrote."""
+        return f"{self.root}/{name}/{self._require(name).folder}"
+
     def loads(self, name: str) -> list[str]:
         """The labels of the loads appended since the table was last replaced."""
         return self._require(name).loads
