@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 
 from tidydesk.catalogue import QUERIES
 from tidydesk.functions.text import folded
+from tidydesk.operators import ordering
 from tidydesk.operators.joins import fill_from_lookup, with_group_stats
-from tidydesk.plans.agents import agent_lookup
+from tidydesk.plans.agents import agent_lookup, agent_lookup_from_raw
 from tidydesk.plans.dataset import Dataset
+from tidydesk.plans.surveys import fill_names
+from tidydesk.reports.volume import interaction_cube
 from tidydesk.session import default_settings
+from tidydesk.streaming.plans import LOOKUP_SALTS
 
 
 def plan_of(df: DataFrame) -> str:
@@ -81,3 +85,45 @@ def test_a_hot_key_is_split_when_the_other_side_is_too_large_to_broadcast(spark,
     per_agent = joined.groupBy(folded("agent_id")).agg(F.count("*").alias("n"), *map(F.max, joined.columns))
     assert sum(agent.n for agent in per_agent.collect()) == 30_000
     assert "skew=true" in plan_of(per_agent)
+
+
+def test_the_agent_lookup_shuffles_rows_by_id_only(data):
+    by_agent, by_id = re.findall(r"Exchange.*\n.*", plan_of(agent_lookup_from_raw(data.raw("interaction"))))
+    assert "agent_id" in by_agent and "partial_min" in by_agent and "hashpartitioning(_key" in by_id
+
+
+def test_exploring_reads_the_raw_table_only_while_it_is_staged(spark, awkward_dir):
+    assert awkward_dir not in plan_of(QUERIES["explore_interactions"](spark, awkward_dir))
+
+
+def test_top_rows_are_limited_before_the_shuffle(spark, awkward_dir):
+    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan_of(QUERIES["review_sample"](spark, awkward_dir)))
+
+
+def test_any_number_of_hot_groups_is_split(spark, small_hot_groups):
+    ordinary, hot = ordering._split_hot_groups(spark.range(120_050).select(F.expr("id div 100 AS k")), ["k"])
+    assert (ordinary.count(), hot.distinct().count()) == (50, 1_200)
+
+
+def test_salts_spread_one_agents_nameless_answers_without_adaptive_execution(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    answers = session.range(8_000).selectExpr(
+        "string(id) AS survey_id", "'A' || (id div 7999) AS agent_id", "'' AS agent_name"
+    )
+    agents = session.range(2).selectExpr("'a' || id AS agent_id", "'Nora Diaz' AS agent_name")
+    tasks = fill_names(answers, agents, LOOKUP_SALTS).groupBy("agent_name", F.spark_partition_id()).count().collect()
+    assert {name for name, *_ in tasks} == {"Nora Diaz"}
+    assert sum(rows for *_, rows in tasks) == 8_000 and max(rows for *_, rows in tasks) < 2_400
+
+
+def test_the_cube_takes_any_number_of_cells(spark):
+    labels = [f"string(id div {4**place} % 4) AS {name}" for place, name in enumerate(("country", "channel", "shift"))]
+    facts = ["date'2025-03-04' AS recorded_date", "string(id % 2) AS agent_id", "1.5 AS handle_time_seconds"]
+    cube = interaction_cube(
+        spark.range(64).selectExpr(*labels, *facts, "'Resolved' AS call_disposition", "'No' AS callback_flag")
+    )
+    figures = {line[:4]: line[4:8] for line in cube.collect()}
+    assert len(figures) == 2 * 5**3
+    assert (figures["All", "All", "All", "All"], figures["2025-03", "3", "All", "0"]) == ((64, 2, 64, 96), (4, 1, 4, 6))

@@ -133,7 +133,7 @@ def coaching_list(performance: DataFrame, places: int = COACHING_PLACES) -> Data
         [title_case("team_name").alias("team_name"), F.col("report_month").alias("month"), _agent("employee_id")],
         {"quiz_score": mean(measured("kc_quiz_score"))},
     )
-    below = scores.where(F.col("quiz_score") < rules.QUIZ_BENCHMARK)
+    below = checkpoint_table(scores.where(F.col("quiz_score") < rules.QUIZ_BENCHMARK))
     picked = top_rows(below, ["team_name", "month"], ["quiz_score", "agent_id"], places, "priority", "agents_below")
     return picked.select("team_name", "month", "priority", "agent_id", "quiz_score", "agents_below")
 
@@ -142,6 +142,6 @@ def review_sample(contacts: DataFrame, size: int = REVIEWS_PER_MONTH, seed: int
     """A repeatable random draw of ``size`` contacts per agent and month, weighted up to the whole group."""
     candidates = contacts.dropna(subset=["recorded_date"]).select(_agent(), _month(), "interaction_id")
     shuffled = [keyed_uniform([folded("interaction_id")], "review", seed), "interaction_id"]
-    drawn = top_rows(candidates, ["agent_id", "month"], shuffled, size, "pick", "group_size")
+    drawn = top_rows(checkpoint_table(candidates), ["agent_id", "month"], shuffled, size, "pick", "group_size")
     weight = ratio("group_size", F.least("group_size", F.lit(size)))
     return drawn.select("agent_id", "month", "pick", "interaction_id", "group_size", weight.alias("weight"))

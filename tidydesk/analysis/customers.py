@@ -16,6 +16,7 @@ from tidydesk.operators.ordering import time_to_next
 from tidydesk.operators.summaries import ALL, group_summary, named, sums_of
 from tidydesk.plans.interactions import ended_as, needs_callback, real_handle_time, with_start
 from tidydesk.plans.surveys import with_answer_counts
+from tidydesk.sources.scratch import checkpoint_table
 
 REPEAT_HOURS = 168
 CALLBACK_HOURS = 48
@@ -30,8 +31,11 @@ def _per_team_and_month(
 ) -> DataFrame:
     """``measures`` of the ``counts`` at each moment, and of the ``wait`` for the next contact with the same ``by``."""
     month = F.trunc("recorded_date", "month").alias("month")
-    moments = group_summary(with_start(contacts), [*by, "start", "team_name", month], counts)
-    waiting = time_to_next(moments, by, "start", hours * SECONDS_PER_HOUR, "wait")
+    moment = [*by, "start"]
+    moments = checkpoint_table(group_summary(with_start(contacts), [*moment, "team_name", month], counts))
+    # The clock bounds the distinct starts in a block of time, however many teams a shared line reaches.
+    waits = time_to_next(moments.select(*moment).distinct(), by, "start", hours * SECONDS_PER_HOUR, "wait")
+    waiting = moments.join(waits.dropna(subset=["wait"]), moment, "left")
     labelled = waiting.withColumns({"team_name": title_case("team_name"), "month": month_label("month")})
     return group_summary(labelled, ["team_name", "month"], measures)
 

@@ -32,16 +32,20 @@ def with_group_stats(df: DataFrame, by: Sequence[str], stats: Mapping[str, Colum
 
 
 def fill_from_lookup(
-    df: DataFrame, lookup: DataFrame, on: str, lookup_key: str, defaults: Mapping[str, str]
+    df: DataFrame, lookup: DataFrame, on: str, lookup_key: str, defaults: Mapping[str, str], salts: int = 1
 ) -> DataFrame:
     """Fill blank text from the lookup row with the same folded key, else with a constant.
 
     ``defaults`` names the columns to fill. ``lookup`` must have one row per folded key, which
-    ``dedup_keep_first`` can arrange.
+    ``dedup_keep_first`` can arrange. With ``salts``, it is copied that often and each key's rows are dealt
+    over the copies, which streams need because Spark does not split their hot keys.
     """
     found = lookup.select(folded(lookup_key).alias("_key"), F.struct(*defaults).alias("_found"))
     # Matching the hashes too keeps a later grouping by the key from depending on this join's
     # partitions, which would stop Spark from splitting them.
     same_key = [F.xxhash64(folded(on)) == F.xxhash64("_key"), folded(on) == F.col("_key")]
+    if salts > 1:
+        found = found.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        same_key.append(F.pmod(F.hash(*df.columns), F.lit(salts)) == F.col("_salt"))
     filled = {name: F.coalesce(non_blank(name), f"_found.{name}", F.lit(value)) for name, value in defaults.items()}
-    return df.join(found, same_key, "left").withColumns(filled).drop("_key", "_found")
+    return df.join(found, same_key, "left").withColumns(filled).drop("_key", "_found", "_salt")

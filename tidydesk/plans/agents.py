@@ -1,44 +1,44 @@
 """The agent lookup: one name, manager and team per agent, to fill gaps in the other tables."""
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidydesk.functions.text import folded
-from tidydesk.plans.interactions import clean_interactions, is_complete
-from tidydesk.sources.scratch import checkpoint_table
+from tidydesk.plans.interactions import clean_interactions
+from tidydesk.schemas import INTERACTION
+from tidydesk.sources.warehouse import Warehouse
 
-
-def _per_agent(rows: DataFrame) -> GroupedData:
-    # An aggregate over text sorts its input, which goes faster with a hash as the leading key.
-    return rows.withColumn("agent_id", folded("agent_id")).groupBy(F.xxhash64("agent_id"), "agent_id")
+AGENT_LOOKUP = "agent_lookup"
 
 
 def agent_lookup(interactions: DataFrame) -> DataFrame:
     """Per folded agent id, the names in the clean row with the least id, and the number of clean rows."""
     names = ["agent_name", "manager_name", "team_name"]
     source = F.struct(F.col("interaction_id").alias("source_interaction_id"), "copy_rank", *names)
-    agents = _per_agent(interactions).agg(F.min(source).alias("source"), F.count("*").alias("interactions"))
+    # An aggregate over text sorts its input, which goes faster with a hash as the leading key.
+    per_agent = interactions.withColumn("agent_id", folded("agent_id")).groupBy(F.xxhash64("agent_id"), "agent_id")
+    agents = per_agent.agg(F.min(source).alias("source"), F.count("*").alias("interactions"))
     return agents.select("agent_id", "source.*", "interactions").drop("copy_rank")
 
 
 def agent_lookup_from_raw(raw: DataFrame) -> DataFrame:
-    """The same lookup as from the clean table, without cleaning more than a few rows per agent.
-
-    Whatever suffix an id gets, it stays below the id followed by ``_:``, as a colon sorts after
-    all digits. The least such bound of an agent thus rules out every id that is not below it.
-    Only the remaining ids are cleaned, each with all of its copies.
-    """
-    complete = raw.where(is_complete())
-    trimmed_id = F.trim("interaction_id")
-    bound = F.min(F.concat(trimmed_id, F.lit("_:"))).alias("bound")
-    agents = checkpoint_table(
-        _per_agent(complete)
-        .agg(bound, F.count("*").alias("interactions"))
-        .select(F.col("agent_id").alias("agent"), "bound", "interactions")
-    )
-    contenders = complete.join(agents, [folded("agent_id") == F.col("agent"), trimmed_id < F.col("bound")], "left_semi")
-    ids = checkpoint_table(contenders.select(folded("interaction_id").alias("id")).distinct())
-    copies = checkpoint_table(complete.join(ids, folded("interaction_id") == F.col("id"), "left_semi"))
-
-    names = agent_lookup(clean_interactions(copies)).drop("interactions")
-    return names.join(agents, F.col("agent_id") == F.col("agent")).select(*names.columns, "interactions")
+    """The lookup from raw rows. They are shuffled once, by id; by agent, each task sends one row at most."""
+    return agent_lookup(clean_interactions(raw))
+
+
+def _source_stamp(warehouse: Warehouse) -> dict[str, int]:
+    return {"interactions_version": warehouse.version(INTERACTION.clean_name)}
+
+
+def stored_agent_lookup(warehouse: Warehouse) -> DataFrame | None:
+    """The warehouse's lookup, unless it has none or its clean interactions have changed since."""
+    lookup = warehouse.read(AGENT_LOOKUP) if warehouse.exists(AGENT_LOOKUP) else None
+    return lookup if lookup is not None and lookup.schema["agent_id"].metadata == _source_stamp(warehouse) else None
+
+
+def store_agent_lookup(warehouse: Warehouse) -> DataFrame:
+    """The lookup of the warehouse's clean interactions, which is derived and stored once for each version of them."""
+    if (current := stored_agent_lookup(warehouse)) is not None:
+        return current
+    lookup = agent_lookup(warehouse.read(INTERACTION.clean_name))
+    return warehouse.write(AGENT_LOOKUP, lookup.withMetadata("agent_id", _source_stamp(warehouse)))

@@ -1,6 +1,6 @@
 """One way to reach the raw and the clean tables of a folder."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,11 +39,12 @@ class Dataset:
     of a refresh. The ``*_facts`` methods leave out the columns that are costly to derive.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, raw: Mapping[str, DataFrame] | None = None):
+        """``raw`` has any raw tables, by name, that come from elsewhere than the folder."""
         self._spark = spark
         self._folder = str(folder)
         self._warehouse = Warehouse(spark, self._folder)
-        self._raw: dict[str, DataFrame] = {}
+        self._raw = dict(raw or {})
 
     def raw(self, table: Table | str) -> DataFrame:
         """One raw table, checked against its declared schema. Its files are listed only once."""
@@ -80,7 +81,8 @@ class Dataset:
     def agents(self) -> DataFrame:
         """The agent lookup, written out so that a join knows whether it is small enough to broadcast."""
         if self._warehouse.exists(INTERACTION.clean_name):
-            return checkpoint_table(agents.agent_lookup(self.interactions()))
+            stored = agents.stored_agent_lookup(self._warehouse)
+            return checkpoint_table(agents.agent_lookup(self.interactions())) if stored is None else stored
         return checkpoint_table(agents.agent_lookup_from_raw(self.raw(INTERACTION)))
 
     def performance(self) -> DataFrame:

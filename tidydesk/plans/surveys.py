@@ -7,6 +7,7 @@ from tidydesk import rules
 from tidydesk.functions.dates import parse_date
 from tidydesk.functions.numbers import fit, fits_bigint
 from tidydesk.functions.text import folded, is_blank, sentence_case
+from tidydesk.operators.audit import any_of
 from tidydesk.operators.dedup import dedup_keep_first
 from tidydesk.operators.impute import impute_date
 from tidydesk.operators.joins import fill_from_lookup
@@ -59,12 +60,12 @@ def clean_values(rows: DataFrame) -> DataFrame:
     )
 
 
-def fill_names(rows: DataFrame, agents: DataFrame) -> DataFrame:
-    """Take blank agent and manager names from the agent lookup, by the row's own agent."""
-    # Rows that have both names join on their own id instead. That spreads a hot agent even in a
-    # stream, where Spark does not split skewed joins.
-    key = F.when(is_blank("agent_name") | is_blank("manager_name"), F.col("agent_id")).otherwise(F.col("survey_id"))
-    return fill_from_lookup(rows.withColumn("_who", key), agents, "_who", "agent_id", _NAME_DEFAULTS).drop("_who")
+def fill_names(rows: DataFrame, agents: DataFrame, salts: int = 1) -> DataFrame:
+    """Take blank agent and manager names, as far as the rows have these columns, from the agent lookup."""
+    defaults = {name: default for name, default in _NAME_DEFAULTS.items() if name in rows.columns}
+    # Rows that lack no name join on their own id instead, which keeps most of a hot agent's rows apart.
+    key = F.when(any_of(map(is_blank, defaults)), F.col("agent_id")).otherwise(F.col("survey_id"))
+    return fill_from_lookup(rows.withColumn("_who", key), agents, "_who", "agent_id", defaults, salts).drop("_who")
 
 
 def survey_facts(raw: DataFrame) -> DataFrame:

@@ -1,12 +1,8 @@
 """Interaction volume, handle time and outcomes. Kept copies of an interaction count, as in the KPIs."""
 
-import json
-from itertools import product
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidydesk import rules
 from tidydesk.functions.aggregates import mean, total
 from tidydesk.functions.dates import UNDATED, month_label
 from tidydesk.functions.numbers import percent, ratio
@@ -27,8 +23,6 @@ from tidydesk.sources.scratch import checkpoint_table
 
 TRAILING_DAYS = 28
 
-_CUBE_LABELS = {name: rules.INTERACTION_LABELS[name].labels for name in ("country", "channel", "shift")}
-
 
 def _additive_measures() -> dict[str, Column]:
     """Counts and sums that can be added up again into any coarser grouping."""
@@ -102,44 +96,18 @@ def interaction_analysis(interactions: DataFrame) -> DataFrame:
     return compared.select("dimension", "member", "interactions", *named(figures))
 
 
-def _filter_settings(cells: list[tuple[str, ...]]) -> Column:
-    """Every setting of the label filters, each with a bit set for every one of the ``cells`` that it covers."""
-    settings = []
-    for choice in product(*([*labels, ALL] for labels in _CUBE_LABELS.values())):
-        covered = [all(chosen in (ALL, label) for chosen, label in zip(choice, cell)) for cell in cells]
-        settings.append(dict(zip(_CUBE_LABELS, choice), covers=sum(bit << place for place, bit in enumerate(covered))))
-    fields = ", ".join(f"{name} string" for name in _CUBE_LABELS)
-    return F.from_json(F.lit(json.dumps(settings)), f"array<struct<{fields}, covers bigint>>")
-
-
 def interaction_cube(interactions: DataFrame) -> DataFrame:
     """Counts for every combination of month, country, channel and shift, with ``All`` for a dimension left out.
 
-    Counts of different agents do not add up, and a plain cube would shuffle every agent and cell
-    sixteen times for them. But the three labels make only 36 cells, so the cells that an agent
-    worked in fit into the bits of one number per month, which each filter setting is held against.
+    Counts of different agents do not add up, so the rows are summed per agent and cell before the cube
+    multiplies them.
     """
-    cells = list(product(*_CUBE_LABELS.values()))
-    if len(cells) > 63:
-        raise ValueError(f"The labels make {len(cells)} cells, more than a bigint has bits for")
-    place = F.array_position(F.lit(["/".join(cell) for cell in cells]), F.concat_ws("/", *_CUBE_LABELS)) - 1
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
-    keys = {"month": F.trunc("recorded_date", "month"), "agent": folded("agent_id"), "cell": bit, "seen": bit}
-    additive, seen = _additive_measures(), {"seen": F.bit_or("seen")}
-    per_cell_and_agent = (
-        interactions.withColumns(keys)
-        .groupingSets([("month", "cell"), ("month", "agent")], "month", "cell", "agent")
-        .agg(*named(additive | seen))
-        .withColumn("month", F.explode(F.array(month_label("month", UNDATED), F.lit(ALL))))
-        .transform(group_summary, ["month", "cell", "agent"], sums_of(additive) | seen)
-    )
-
-    # A row is now either a cell's, which gives the sums, or an agent's, which counts as one agent.
-    sums = {name: F.sum(F.when(F.isnull("agent"), F.col(name))) for name in additive}
-    measures = {"interactions": sums["interactions"], "agents": F.count("agent")} | sums
-    measures["handle_seconds"] = sums["handle_seconds"].cast("decimal(20,2)")
-    matches = per_cell_and_agent.select("*", F.inline(_filter_settings(cells))).where("seen & covers != 0")
-    return group_summary(matches, ["month", *_CUBE_LABELS], measures)
+    labels, additive = ["country", "channel", "shift"], _additive_measures()
+    keys = [F.trunc("recorded_date", "month").alias("month"), *labels, folded("agent_id").alias("agent")]
+    cells = group_summary(interactions, keys, additive).withColumn("month", month_label("month", UNDATED))
+    measures = {"interactions": F.sum("interactions"), "agents": F.count_distinct("agent")} | sums_of(additive)
+    measures["handle_seconds"] = F.sum("handle_seconds").cast("decimal(20,2)")
+    return cells.cube("month", *labels).agg(*named(measures)).fillna(ALL, ["month", *labels])
 
 
 def rolling_team_kpis(interactions: DataFrame) -> DataFrame:

@@ -21,14 +21,16 @@ from tidydesk.plans.interactions import ended_as, needs_callback
 LOW_SCORES = (1, 2)
 ALERT_DAYS = 30
 LATE_AFTER_DAYS = 7
+# The nameless answers about one agent are spread over this many tasks.
+LOOKUP_SALTS = 64
 
 
 def clean_surveys(raw: DataFrame, agents: DataFrame) -> DataFrame:
     """Each usable answer once, by its id as written, with blank agent names from the static ``agents``."""
     shown = ["agent_id", "agent_name", "channel", "recorded_date", "csat_score", "dsat_flag", "country"]
     usable = drop_incomplete(raw, surveys.requirements()).withColumn("written_id", F.col("survey_id"))
-    cleaned = surveys.clean_values(usable).select(F.col("written_id").alias("survey_id"), *shown, "manager_name")
-    return surveys.fill_names(drop_arriving_copies(cleaned, ["survey_id"]), agents).drop("manager_name")
+    cleaned = surveys.clean_values(usable).select(F.col("written_id").alias("survey_id"), *shown)
+    return surveys.fill_names(drop_arriving_copies(cleaned, ["survey_id"]), agents, LOOKUP_SALTS)
 
 
 def daily_kpis(raw: DataFrame) -> DataFrame:
