@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidydesk.analysis import agents, customers, demand, staffing
 from tidydesk.functions.draws import DEFAULT_SEED
+from tidydesk.analysis.correlations import score_correlations
 from tidydesk.plans.dataset import Dataset
 from tidydesk.schemas import INTERACTION, PERFORMANCE
 
@@ -75,6 +76,12 @@ def canonical_agent_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return agents.canonical_names(Dataset(spark, data_dir).raw(INTERACTION))
 
 
+def score_outcome_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each agent score goes with handle time, resolution, escalation, callbacks and satisfaction."""
+    data = Dataset(spark, data_dir)
+    return score_correlations(data.performance_facts(), data.contacts(through="callback_flag"), data.survey_facts())
+
+
 def agent_month_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reported against observed handle time per agent and month, with resolution and satisfaction."""
     data = Dataset(spark, data_dir)

@@ -1,6 +1,6 @@
 """How many agents each hour of the week needs, by the Erlang C queueing formula."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidydesk.analysis.demand import weekly_slots
@@ -34,7 +34,10 @@ def _least_staff(load: Column, work_seconds: Column, service_level: float, answe
         return F.when(state["level"] >= service_level, state).otherwise(further)
 
     nobody = F.struct(*named({"agents": F.lit(0).cast("long"), "all_busy": F.lit(1.0), "level": F.lit(0.0)}))
-    return F.aggregate(candidates, nobody, add_agent)
+    out_of_reach = F.raise_error(F.lit(f"No number of agents near the load reaches a service level of {service_level}"))
+    return F.aggregate(
+        candidates, nobody, add_agent, lambda last: F.when(last["level"] >= service_level, last).otherwise(out_of_reach)
+    )
 
 
 def staffing_requirement(
@@ -43,14 +46,17 @@ def staffing_requirement(
     """Per channel, weekday and hour: the mean load, and the agents needed to answer it in time.
 
     A contact's work is its real handle time plus its wrap time. ``load`` is the number of agents
-    who would be busy without a pause. Slots without any real handle time are left out.
+    who would be busy without a pause. A slot without any real handle time takes the mean work of its
+    channel, else that of all contacts, and is marked ``work_is_estimated``; without either, its figures are null.
     """
     work = real_handle_time() + F.coalesce("wrap_time_seconds", F.lit(0))
     load, work_seconds = F.col("load"), F.col("avg_work_seconds")
+    # There are at most 168 slots per channel, so one window can span them all.
+    wider = [Window.partitionBy("channel"), Window.partitionBy()]
+    wider_means = [ratio(F.sum("work_seconds").over(slots), F.sum("work_count").over(slots)) for slots in wider]
     return (
         weekly_slots(contacts, {"work_seconds": F.sum(work), "work_count": F.count(work)})
-        .where(F.col("work_count") > 0)
-        .withColumn("avg_work_seconds", ratio("work_seconds", "work_count"))
+        .withColumn("avg_work_seconds", F.coalesce(ratio("work_seconds", "work_count"), *wider_means))
         .withColumn("load", F.col("avg_per_day") * work_seconds / SECONDS_PER_HOUR)
         .withColumn("staff", _least_staff(load, work_seconds, service_level, answer_seconds))
         .select(
@@ -63,5 +69,6 @@ def staffing_requirement(
             F.col("staff.agents").alias("agents_needed"),
             (F.col("staff.level") * 100).alias("service_level_pct"),
             percent(load, "staff.agents").alias("occupancy_pct"),
+            (F.col("work_count") == 0).alias("work_is_estimated"),
         )
     )

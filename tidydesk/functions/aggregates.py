@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidydesk.functions import ColumnOrName
+from tidydesk.functions import ColumnOrName, as_column
 from tidydesk.functions.numbers import percent
 
 
@@ -21,6 +21,11 @@ def total(value: ColumnOrName) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def whole_total(value: ColumnOrName) -> Column:
+    """The :func:`total` of bigint values of any size; null if a bigint cannot hold it."""
+    return total(as_column(value).cast("decimal(28,0)")).try_cast("long")
+
+
 def rate(condition: Column) -> Column:
     """The percentage of all rows that meet the condition."""
     return percent(F.count_if(condition), F.count("*"))

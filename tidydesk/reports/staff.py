@@ -10,7 +10,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidydesk.functions.aggregates import mean, total
+from tidydesk.functions.aggregates import mean, whole_total
 from tidydesk.functions.dates import month_label
 from tidydesk.functions.text import folded, title_case
 from tidydesk.operators.joins import with_group_stats
@@ -59,7 +59,7 @@ def _league_table(teams: DataFrame) -> DataFrame:
 
 def agent_performance(performance: DataFrame) -> DataFrame:
     """Mean scores and total callbacks per agent, as spelt; one who changed team or manager has several rows."""
-    measures = _means(_SCORE_COLUMNS, _SCORE_COLUMNS, total_callbacks=total("total_callbacks"))
+    measures = _means(_SCORE_COLUMNS, _SCORE_COLUMNS, total_callbacks=whole_total("total_callbacks"))
     by = ["employee_id", "agent_name", _team(), "manager_name"]
     return group_summary(performance, by, {"row_count": F.count("*"), **measures})
 
@@ -92,7 +92,9 @@ def agent_analysis(performance: DataFrame) -> DataFrame:
 def team_schedule(schedule: DataFrame) -> DataFrame:
     """The teams' adherence, shrinkage, absenteeism, utilisation and staffing, ranked by adherence."""
     measures = {"total_records": F.count("*"), **_means(_STAFFING_COLUMNS, _STAFFING_COLUMNS)}
-    return _league_table(group_summary(with_staffing_ratios(schedule), [_team()], measures))
+    # Doubles add up head counts exactly, and cannot overflow on absurd ones.
+    rows = with_staffing_ratios(schedule).withColumn("agents_present", F.col("agents_present").cast("double"))
+    return _league_table(group_summary(rows, [_team()], measures))
 
 
 def monthly_schedule(schedule: DataFrame) -> DataFrame:
@@ -111,8 +113,8 @@ def workforce_analysis(schedule: DataFrame) -> DataFrame:
         "total_records": F.count("*"),
         "days_reported": days,
         "days_missing": F.dayofmonth(F.last_day(F.max("recorded_date"))) - days,
-        "agents_scheduled": total(F.when(both_measured, scheduled)),
-        "agents_present": total(F.when(both_measured, present)),
+        "agents_scheduled": whole_total(F.when(both_measured, scheduled)),
+        "agents_present": whole_total(F.when(both_measured, present)),
         "short_records": F.count_if(present < scheduled),
         "measured_adherence": mean(measured("adherence_pct")),
         "measured_shrinkage": mean(measured("shrinkage_pct")),
