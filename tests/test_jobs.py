@@ -9,9 +9,11 @@ from tests.support import raw_frame, row, tuples, values, write_folder
 from tidydesk.jobs import cleaning, corrections, loading, maintenance, publishing, refresh
 from tidydesk.jobs.batched_load import RowCountError, load_in_batches
 from tidydesk.jobs.journal import Journal
+from tidydesk.jobs.queries import upsert_late_interactions
+from tidydesk.plans.agents import AGENT_LOOKUP
 from tidydesk.plans.dataset import Dataset
 from tidydesk.plans.interactions import clean_interactions
-from tidydesk.reports.queries import monthly_interactions, team_performance
+from tidydesk.reports.queries import interaction_kpis, monthly_interactions, team_performance
 from tidydesk.schemas import CSV_LINES, FEED, INTERACTION, SCHEDULE, TABLES
 from tidydesk.sources.csv_files import export_csv, read_quoted_csv
 from tidydesk.sources.warehouse import Warehouse
@@ -165,6 +167,30 @@ def test_only_touched_months_are_rewritten_including_one_that_a_contact_leaves(s
     ]
 
 
+def test_a_monthly_refresh_adds_only_the_difference_and_only_once(spark, warehouse):
+    displaced, untouched = {"handle_time_seconds": 100.0}, {"interaction_id": "C2"}
+    nothing, new = raw_frame(spark, FEED), raw_frame(spark, FEED, delivery(1, 1, handle_time_seconds=500.0))
+    table = corrections.MonthlyKpis(warehouse)
+    table.build(raw_frame(spark, INTERACTION.name, displaced, untouched), nothing)
+    # The untouched row is withheld now, so it can count only through the stored sums.
+    for months in (["2025-03"], []):
+        assert table.refresh(raw_frame(spark, INTERACTION.name, displaced), nothing, new) == months
+        assert tuples(table.read()) == [("2025-03", 2, 2, 2, 400, True)]
+
+
+def test_reports_exports_and_the_stored_lookup_follow_an_upsert(spark, warehouse, tmp_path):
+    late = row(FEED, interaction_id="C2", agent_id="A2")
+    folder = write_folder(tmp_path / "raw", {INTERACTION.name: [row(INTERACTION.name)], FEED: [late]})
+    cleaning.store_clean_tables(Dataset(spark, folder), warehouse)
+    assert all(f"/{AGENT_LOOKUP}/" in file for file in Dataset(spark, warehouse.root).agents().inputFiles())
+
+    assert upsert_late_interactions(spark, folder, warehouse.root).count() == 2
+    assert interaction_kpis(spark, warehouse.root).first()[0] == 2
+    assert tuples(Dataset(spark, warehouse.root).agents(), "agent_id") == [("a1",), ("a2",)]
+    publishing.export_dashboard_files(warehouse)
+    assert publishing.read_dashboard_files(warehouse).interactions.count() == 2
+
+
 def test_reassigning_a_manager_matches_exactly_and_happens_once(spark, warehouse):
     names = ["Old Name", "old name", "New Name", "Old Name"]
     for table in TABLES:

@@ -4,19 +4,28 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tidydesk.catalogue import QUERIES
-from tidydesk.jobs import corrections, loading, refresh
+from tidydesk.jobs import corrections, database, loading, refresh
 from tidydesk.jobs.batched_load import BATCHES, load_in_batches
+from tidydesk.operators.dedup import ascending
 from tidydesk.plans.dataset import Dataset
 from tidydesk.schemas import FEED, INTERACTION
 from tidydesk.session import build_session
+from tidydesk.sources.jdbc import SETTINGS_PREFIX, Database
 from tidydesk.sources.scratch import releasing_scratch
 from tidydesk.sources.warehouse import Warehouse
 from tidydesk.streaming.jobs import STREAM_JOBS
 
 
+def _in_reading_order(result: DataFrame) -> DataFrame:
+    """League tables best first and trends by time; any other result as it comes."""
+    ranks = [name for name in result.columns if name.endswith("_rank") and name != "copy_rank"]
+    order = [name for name in ("report", *ranks, "month", "forecast_date") if name in result.columns]
+    return result.orderBy(*ascending([*order, *result.columns[:2]])) if order else result
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one query and show its first rows; with a warehouse, store the result there too."""
     query = QUERIES[args.query]
@@ -24,12 +33,12 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     result = query(spark, args.data, **options)
     if args.warehouse:
         result = Warehouse(spark, args.warehouse).write(f"results/{args.query}", result)
-    result.show(args.rows, truncate=40)
+    _in_reading_order(result).show(args.rows, truncate=40)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace raw tables from CSV files."""
-    loading.load_tables(spark, dict(args.table), args.database, args.data)
+    loading.load_tables(spark, dict(args.table), args.database, args.data, args.splittable)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -51,9 +60,19 @@ def _clean_in_batches(spark: SparkSession, args: argparse.Namespace) -> None:
 def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the feed of late and corrected contacts into the clean interactions."""
     warehouse = Warehouse(spark, args.warehouse)
-    corrections.apply_corrections(warehouse, Dataset(spark, args.data).raw(FEED))
-    if args.compact:
-        corrections.compact_corrections(warehouse)
+    merge = corrections.merge_feed if args.compact else corrections.apply_corrections
+    merge(warehouse, Dataset(spark, args.data).raw(FEED))
+
+
+def _database(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Clean the raw tables of the configured SQL database into it, and show the KPIs."""
+    target = Database.from_session(spark)
+    if target is None:
+        raise SystemExit(f"Set {SETTINGS_PREFIX}url to the database.")
+    if args.data:
+        database.store_raw_tables(Dataset(spark, args.data).raw_tables(), target)
+    database.clean_in_database(spark, target)
+    database.database_report(spark, target).orderBy("section", "kpi").show(100, truncate=False)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -88,6 +107,9 @@ def _parser() -> argparse.ArgumentParser:
     command = add_command("load", _load, "--data")
     command.add_argument("--table", nargs=2, action="append", required=True, metavar=("NAME", "CSV_PATH"))
     command.add_argument("--database", default=loading.DEFAULT_DATABASE, help="catalog database for the tables")
+    command.add_argument(
+        "--splittable", action="store_true", help="no value has a line break, so tasks can share a file"
+    )
 
     command = add_command("refresh", _refresh, "--data", "--warehouse", "--run-id")
     command.add_argument("--stop-after", choices=refresh.STAGES)
@@ -96,7 +118,15 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--batches", type=int, default=BATCHES)
 
     command = add_command("correct", _correct, "--data", "--warehouse")
-    command.add_argument("--compact", action="store_true", help="also rewrite the table, so that reports see them")
+    command.add_argument(
+        "--compact",
+        action=argparse.BooleanOptionalAction,
+        default=True,
+        help="rewrite the table; without it, the load is only recorded, and reports see it after the next rewrite",
+    )
+
+    command = add_command("database", _database)
+    command.add_argument("--data", help="folder of raw tables with which to replace the database's first")
 
     command = add_command("stream", _stream, "--landing", "--warehouse")
     command.add_argument("job", choices=STREAM_JOBS)

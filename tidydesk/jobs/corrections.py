@@ -6,9 +6,10 @@ those received together the one with the highest ``delivery_id``.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tidydesk.functions.aggregates import mean
-from tidydesk.functions.dates import UNDATED, month_label
+from tidydesk.functions.aggregates import total
+from tidydesk.functions.dates import UNDATED
 from tidydesk.functions.text import folded
 from tidydesk.operators.dedup import dedup_keep_first, unsuffixed
 from tidydesk.operators.summaries import monthly_summary
@@ -43,9 +44,9 @@ def append_deliveries(warehouse: Warehouse, feed: DataFrame) -> None:
 
 
 def apply_corrections(warehouse: Warehouse, feed: DataFrame) -> None:
-    """Merge one load of the feed into the stored clean interactions, in a single commit.
+    """Record one load of the feed in a single commit; :func:`merge_feed` is the whole job.
 
-    The large table is not rewritten. Each id's winning version is kept beside it, and
+    The large table is not rewritten yet. Each id's winning version is kept beside it, and
     :func:`corrected_interactions` lays those over it. An incomplete winner is kept too, marked as
     ``removed``, so that an older version that arrives later cannot revive the id. Loads may
     therefore come in any order, and more than once.
@@ -72,6 +73,13 @@ def compact_corrections(warehouse: Warehouse) -> None:
     warehouse.write(INTERACTION.clean_name, corrected_interactions(warehouse).drop("delivery_id"))
 
 
+def merge_feed(warehouse: Warehouse, *loads: DataFrame) -> None:
+    """Apply loads of the feed and then compact once, so that every report and export sees them."""
+    for load in loads:
+        apply_corrections(warehouse, load)
+    compact_corrections(warehouse)
+
+
 def _with_versions(raw: DataFrame, winners: DataFrame) -> DataFrame:
     """The raw rows, with all rows of each delivered id replaced by its winner."""
     untouched = raw.join(_ids(winners), _has_id(), "left_anti")
@@ -85,59 +93,72 @@ def _displaced_rows(raw: DataFrame, applied: DataFrame, new: DataFrame) -> DataF
     return raw.join(first_time, _has_id(), "left_semi").unionByName(versions.select(*raw.columns))
 
 
-def _monthly_figures(facts: DataFrame) -> DataFrame:
-    measures = {
+def _monthly_sums(raw: DataFrame, sign: int = 1) -> DataFrame:
+    """What raw rows add to each month's figures or, with a ``sign`` of -1, what their removal takes away."""
+    sums = {
         "rows_after": F.count("*"),
         "resolved": F.count_if(ended_as("Resolved")),
-        "avg_aht": mean("handle_time_seconds"),
+        "handle_count": F.count("handle_time_seconds"),
+        "handle_seconds": total("handle_time_seconds"),
     }
-    return monthly_summary(facts, "recorded_date", measures).fillna(UNDATED, ["month"])
+    signed = {name: sign * value for name, value in sums.items()}
+    return monthly_summary(interaction_facts(raw), "recorded_date", signed).fillna(UNDATED, ["month"])
 
 
 class MonthlyKpis:
-    """The table ``monthly_kpis``, partitioned by month so that months can be rewritten one by one."""
+    """The table ``monthly_kpis``, partitioned by month so that months can be rewritten one by one.
 
-    _SCHEMA = "rows_before bigint, rows_after bigint, resolved bigint, avg_aht double, refreshed boolean, month string"
+    It holds exact sums and counts. A refresh therefore cleans only the rows that deliveries displace and those
+    that take their place, and adds the difference.
+    """
+
+    _SUMS = ("rows_after", "resolved", "handle_count", "handle_seconds")
+    _SCHEMA = (
+        "rows_before bigint, rows_after bigint, resolved bigint, handle_count bigint, handle_seconds decimal(22,2), "
+        "last_load bigint, month string"
+    )
 
     def __init__(self, warehouse: Warehouse):
         self._spark = warehouse.spark
         self.path = f"{warehouse.root}/monthly_kpis"
 
+    def _stored(self) -> DataFrame:
+        return self._spark.read.schema(self._SCHEMA).parquet(self.path)
+
     def read(self) -> DataFrame:
         """Each month's figures, its row count before its last refresh, and whether it has had one."""
-        stored = self._spark.read.schema(self._SCHEMA).parquet(self.path)
-        return stored.select("month", *stored.columns[:-1])
+        avg_aht = F.try_divide("handle_seconds", "handle_count").cast("double").alias("avg_aht")
+        refreshed = F.isnotnull("last_load").alias("refreshed")
+        return self._stored().select("month", "rows_before", "rows_after", "resolved", avg_aht, refreshed)
 
     def build(self, raw: DataFrame, feed: DataFrame) -> None:
         """Compute all months from the raw interactions and the feed so far."""
-        figures = _monthly_figures(interaction_facts(_with_versions(raw, checkpoint_table(latest_versions(feed)))))
-        self._write(figures.withColumns({"rows_before": F.col("rows_after"), "refreshed": F.lit(False)}), "static")
+        sums = _monthly_sums(_with_versions(raw, checkpoint_table(latest_versions(feed))))
+        self._write(sums.withColumns({"rows_before": F.col("rows_after"), "last_load": F.lit(None)}), "static")
 
     def refresh(self, raw: DataFrame, applied: DataFrame, new: DataFrame) -> list[str]:
-        """Recompute the months that the ``new`` feed rows touch, given those already ``applied``.
+        """Update the months that the ``new`` feed rows touch, given those already ``applied``, and return them.
 
         A month is touched if it holds a row of a newly delivered id, before or afterwards, so a
-        corrected date refreshes both the month it leaves and the one it enters. Returns the months.
+        corrected date refreshes both the month it leaves and the one it enters. Each month notes the last
+        load that it took in, so a refresh that stopped midway can be repeated without counting twice.
         """
-        winners = checkpoint_table(latest_versions(applied.unionByName(new)))
+        winners = latest_versions(applied.unionByName(new))
         successors = winners.join(_ids(new).distinct(), _has_id(), "left_semi").select(*raw.columns)
-        moved = _displaced_rows(raw, applied, new).unionByName(successors)
-        month = month_label("recorded_date", UNDATED)
-        months = sorted(row[0] for row in interaction_facts(moved).select(month).distinct().collect())
-        if not months:
-            return months
-
-        figures = _monthly_figures(interaction_facts(_with_versions(raw, winners)).where(month.isin(months)))
-        refreshed = (
-            self._spark.range(1, numPartitions=1)
-            .select(F.explode(F.lit(months)).alias("month"), F.lit(True).alias("refreshed"))
-            .join(self.read().select("month", F.col("rows_after").alias("rows_before")), "month", "left")
-            .join(figures, "month", "left")
-            .fillna(0, ["rows_before", "rows_after", "resolved"])
-        )
-        self._write(checkpoint_table(refreshed), "dynamic")
+        displaced = _displaced_rows(raw, applied, new)
+        changes = checkpoint_table(_monthly_sums(successors).unionByName(_monthly_sums(displaced, sign=-1)))
+
+        [load] = new.agg(F.bit_xor(F.xxhash64("delivery_id"))).first()
+        current = self._stored().where(F.col("last_load") == load)
+        months = sorted(month for [month] in changes.select("month").subtract(current.select("month")).collect())
+        if months:
+            stored = self._stored().withColumn("rows_before", F.col("rows_after"))
+            terms = stored.unionByName(changes, allowMissingColumns=True).where(F.col("month").isin(months))
+            sums = terms.groupBy("month").agg(*[total(name).alias(name) for name in ("rows_before", *self._SUMS)])
+            self._write(checkpoint_table(sums).withColumn("last_load", F.lit(load)), "dynamic")
         return months
 
     def _write(self, months: DataFrame, overwrite_mode: str) -> None:
-        writer = months.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+        typed = months.select(*[F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self._SCHEMA)])
+        writer = typed.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         writer.partitionBy("month").parquet(self.path)

@@ -1,18 +1,22 @@
-"""What the dashboard and its owners receive: the row-level files, and the KPI tables to check it by."""
+"""What the dashboard and its owners receive: the row-level files, the KPI tables to check it by, and league tables."""
 
+from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidydesk import rules
 from tidydesk.functions.aggregates import total
-from tidydesk.operators.summaries import aggregate_rows, union_labelled, value_counts
+from tidydesk.operators.ordering import number_rows
+from tidydesk.operators.summaries import aggregate_rows, named, union_labelled, value_counts
 from tidydesk.plans.dataset import Tables, stored_clean_tables
 from tidydesk.plans.final import finalize
 from tidydesk.reports import kpis, satisfaction, staff
 from tidydesk.session import side_by_side
 from tidydesk.sources.csv_files import export_csv, read_csv
-from tidydesk.sources.scratch import releasing_scratch
+from tidydesk.sources.scratch import checkpoint_table, releasing_scratch
 from tidydesk.sources.warehouse import Warehouse
 
 KPI_SUMMARY = "kpi_summary"
@@ -74,3 +78,42 @@ def export_totals(files: Tables) -> DataFrame:
         return aggregate_rows(df, (column_totals(place, *column) for place, column in enumerate(df.dtypes, start=1)))
 
     return union_labelled({table.final_name: file_totals(df) for table, df in files.items()}, "output_name")
+
+
+class _League(NamedTuple):
+    """The columns of a league table that name, rank and score its members, and the names that stand for nobody."""
+
+    name: str
+    rank: str
+    score: str
+    placeholders: tuple[str, ...]
+
+
+_TEAMS = _League("team_name", "adherence_rank", "measured_adherence", (rules.PLACEHOLDER_TEAM,))
+_MANAGERS = _League(
+    "manager_name", "csat_rank", "avg_csat", (rules.OLD_PLACEHOLDER_MANAGER, rules.NEW_PLACEHOLDER_MANAGER)
+)
+
+
+def publish_league_tables(surveys: DataFrame, performance: DataFrame, schedule: DataFrame, directory: str) -> DataFrame:
+    """Replace the three league tables as CSV reports that read best first, and list their rows as written."""
+    spark = surveys.sparkSession
+
+    def publish(report: str, league: _League, compute: Callable[[], DataFrame]) -> tuple[str, DataFrame]:
+        is_placeholder = F.lower(league.name).isin([name.lower() for name in league.placeholders])
+        table = compute().withColumn("is_placeholder", is_placeholder)
+        export_csv({report: table.orderBy(league.rank, league.name)}, directory)
+
+        place = {"_file": F.col("_metadata.file_name"), "_line": F.monotonically_increasing_id()}
+        written = checkpoint_table(read_csv(spark, f"{directory}/{report}", table.schema).withColumns(place))
+        shown = {"name": F.col(league.name), "league_rank": F.col(league.rank), "score": F.col(league.score)}
+        placed = number_rows(written, [], list(place), "position")
+        return report, placed.select("position", *named(shown), "is_placeholder")
+
+    reports = side_by_side(
+        spark,
+        partial(publish, "manager_csat", _MANAGERS, partial(satisfaction.manager_csat, surveys)),
+        partial(publish, "team_performance", _TEAMS, partial(staff.team_performance, performance)),
+        partial(publish, "team_schedule", _TEAMS, partial(staff.team_schedule, schedule)),
+    )
+    return union_labelled(dict(reports), "report")

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidydesk import rules
-from tidydesk.jobs import cleaning, corrections, loading, maintenance, publishing, refresh
+from tidydesk.jobs import cleaning, corrections, loading, maintenance, publishing, refresh, star_schema
 from tidydesk.jobs.batched_load import load_in_batches
 from tidydesk.operators.summaries import monthly_summary
-from tidydesk.plans.dataset import Dataset
+from tidydesk.plans.dataset import Dataset, stored_clean_tables
 from tidydesk.quality.validation import validate_clean
 from tidydesk.schemas import CSV_LINES, FEED, INTERACTION, PERFORMANCE, SCHEDULE, SURVEY
 from tidydesk.sources import csv_files, csv_lines
@@ -92,6 +92,23 @@ def export_dashboard_files(spark: SparkSession, data_dir: str, output_dir: str |
     return publishing.export_totals(publishing.read_dashboard_files(warehouse))
 
 
+def publish_league_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the manager and team league tables best first, and list their rows in the order written."""
+    data, directory = Dataset(spark, data_dir), f"{open_warehouse(spark, output_dir).root}/league_tables"
+    return publishing.publish_league_tables(data.surveys(), data.performance(), data.schedule(), directory)
+
+
+def build_dashboard_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, history_before: str = "2026-01-01"
+) -> DataFrame:
+    """Store facts with shared dimensions in two loads, the history and then all, and count each member's facts."""
+    warehouse = _with_clean_tables(spark, data_dir, output_dir)
+    clean = stored_clean_tables(warehouse)
+    star_schema.load_model(warehouse, star_schema.dated_before(clean, history_before), load=1)
+    star_schema.load_model(warehouse, clean, load=2)
+    return star_schema.member_totals(warehouse)
+
+
 def export_quoted_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the clean surveys as quoted CSV and return them as read back, to show that comments survive."""
     directory = output_dir or scratch_folder(spark, "export")
@@ -125,8 +142,7 @@ def upsert_late_interactions(spark: SparkSession, data_dir: str, output_dir: str
     cleaning.store_clean(data, warehouse, INTERACTION)
     feed, is_odd = data.raw(FEED), F.col("delivery_id").bitwiseAND(1) == 1
     first, second = feed.where(is_odd), feed.where(~is_odd)
-    for load in (first, second, first):
-        corrections.apply_corrections(warehouse, load)
+    corrections.merge_feed(warehouse, first, second, first)
     return corrections.corrected_interactions(warehouse).select(
         "interaction_id",
         "copy_rank",
