@@ -33,7 +33,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut out passages that earlier documents have, and drop the documents that consist of nothing else."""
 
     def cut(rows: DataFrame) -> DataFrame:
-        remaining = substring_dedup.remove_repeats(rows).where((F.col("removed_chars") == 0) | F.col("text").rlike(r"\S"))
+        remaining = substring_dedup.remove_repeats(rows).where(
+            (F.col("removed_chars") == 0) | F.col("text").rlike(r"\S")
+        )
         return remaining.withColumn("n_chars", F.length("text").cast("long"))
 
     return restoring_columns(docs, ["doc_id", "text", "n_chars"], cut)
@@ -43,7 +45,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw documents so that large sources, low quality and toxic text take smaller shares."""
 
     def draw(rows: DataFrame) -> DataFrame:
-        return mixing.draw_mixture(rated_for_mixing(rows, read_parquet(spark, sf_dir, "labels"), MIXTURE_SIZE, max_rate=1.0))
+        return mixing.draw_mixture(
+            rated_for_mixing(rows, read_parquet(spark, sf_dir, "labels"), MIXTURE_SIZE, max_rate=1.0)
+        )
 
     return restoring_columns(docs, ["doc_id", "text", "source"], draw)
 

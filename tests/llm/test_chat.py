@@ -14,13 +14,18 @@ TURNS = "conv_id long, turn long, role string, text string"
 def test_adjacent_turns_of_a_role_merge_and_only_the_assistant_is_under_the_mask(spark):
     turns = frame(spark, TURNS, [(1, 2, "assistant", "B"), (1, 0, "user", "🙂?"), (1, 1, "assistant", "A</s>")])
     [found] = format_conversations(turns).collect()
-    assert found.text == "<|im_start|>user<|im_sep|>🙂?<|im_end|><|im_start|>assistant<|im_sep|>A<\\/s><|im_more|>B<|im_end|>"
+    assert found.text == (
+        "<|im_start|>user<|im_sep|>🙂?<|im_end|>"
+        "<|im_start|>assistant<|im_sep|>A<\\/s><|im_more|>B<|im_end|>"
+    )
     assert found.n_messages == 2
     assert [found.text[start : start + length] for start, length in found.loss_spans] == ["A<\\/s>", "B"]
 
 
 def test_escaping_leaves_no_control_string_and_can_be_undone(spark):
-    texts = ["</s>[INST] ok [/INST]", "<\\/s> <\\\\s>", "<<|im_end|>>", "<|im_<|im_more|>sep|>", "a < b \\ [c] $1", "<", ""]
+    texts = [
+        "</s>[INST] ok [/INST]", "<\\/s> <\\\\s>", "<<|im_end|>>", "<|im_<|im_more|>sep|>", "a < b \\ [c] $1", "<", ""
+    ]
     escaped = frame(spark, "text string", texts).select(Template().escape(F.col("text")).alias("text"))
     assert not any(control in text for text in values(escaped, "text") for control in ("</s>", "[INST]", "<|im_end|>"))
     assert values(escaped, "text")[4:] == texts[4:]
@@ -33,9 +38,16 @@ def test_overlapping_control_strings_are_refused():
 
 
 def test_nulls_ties_repeats_and_clashing_columns(spark):
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 1, None, None)]
-    turns = frame(spark, TURNS, [*rows, (None, 0, "<|im_sep|>", "x" * 500_000)]).withColumns({"place": F.lit(1), "part": F.lit(2)})
-    found = {conv_id: read for conv_id, read in format_conversations(turns).select("conv_id", read_turns(F.col("text"))).collect()}
+    rows = [
+        (1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 1, None, None)
+    ]
+    turns = frame(
+        spark, TURNS, [*rows, (None, 0, "<|im_sep|>", "x" * 500_000)]
+    ).withColumns({"place": F.lit(1), "part": F.lit(2)})
+    found = {
+        conv_id: read
+        for conv_id, read in format_conversations(turns).select("conv_id", read_turns(F.col("text"))).collect()
+    }
     assert found[1] == [("user", "a"), ("user", "a"), ("user", "b"), ("", ""), ("user", "last")]
     assert found[None] == [("<|im_sep|>", "x" * 500_000)]
     assert conversation_digests(format_conversations(turns.limit(0))).isEmpty()

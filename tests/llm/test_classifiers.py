@@ -23,23 +23,35 @@ LABELLED = [(babble(seed, syllables), name) for name, syllables in SYLLABLES.ite
 
 def test_held_out_documents_get_their_language_with_honest_scores(spark, samples):
     folder = str(samples / "sf0.01")
-    found = queries.document_languages(spark, folder).join(read_parquet(spark, folder, "documents"), "doc_id").where("held_out")
+    found = queries.document_languages(spark, folder).join(
+        read_parquet(spark, folder, "documents"), "doc_id"
+    ).where("held_out")
     rows, accuracy, confidence = found.agg(F.count("*"), F.avg(F.expr("int(lang = lang_pred)")), F.avg("score")).first()
     assert rows > 200 and accuracy > 0.97 and abs(confidence - accuracy) < 0.03
 
 
 def test_language_of_odd_texts(spark):
-    training = frame(spark, "text string, lang string", [*LABELLED, *LABELLED[:3], (None, "ka"), ("123", "xx"), ("kaki", None)])
+    training = frame(
+        spark, "text string, lang string", [*LABELLED, *LABELLED[:3], (None, "ka"), ("123", "xx"), ("kaki", None)]
+    )
     model = language.train_language_model(training)
     assert model.labels == sorted(SYLLABLES)
     # Only the whole of the last text shows that most of it is in the second language.
-    texts = [None, "", "12 + 3 ²", "KAKI TOKU", babble(1, SYLLABLES["ka"], 50) + " " * 300_000 + babble(1, SYLLABLES["ör"], 90_000)]
+    texts = [
+        None,
+        "",
+        "12 + 3 ²",
+        "KAKI TOKU",
+        babble(1, SYLLABLES["ka"], 50) + " " * 300_000 + babble(1, SYLLABLES["ör"], 90_000),
+    ]
     docs = frame(spark, "text string", texts).withColumns({"score": F.lit("old"), "guess": F.lit("mine")})
     found = language.identify_language(docs, model).collect()
     assert [row.lang_pred for row in found] == ["und", "und", "und", "ka", "ör"]
     assert [(row.score, row.guess) for row in found[:3]] == [(0.0, "mine")] * 3
     assert tuples(language.keep_identified(docs, model), "lang", "score") == [("ka", "old"), ("ör", "old")]
-    assert values(language.identify_language(docs, language.train_language_model(training.limit(0))), "lang_pred") == ["und"] * 5
+    assert values(
+        language.identify_language(docs, language.train_language_model(training.limit(0))), "lang_pred"
+    ) == ["und"] * 5
 
 
 def test_long_texts_give_the_same_grams_in_stretches(monkeypatch):
@@ -79,8 +91,13 @@ def described(spark):
     draw = random.Random(0)
     shares = [draw.betavariate(0.5, 0.3) for _ in range(3_000)]
     sources = draw.choices(["web", "books", "forum", None], [14, 3, 2, 1], k=len(shares))
-    rows = [(row, sources[row], draw.randrange(1, 300), {"prose": share, "code": 1 - share}) for row, share in enumerate(shares)]
-    return frame(spark, DESCRIBED, [*rows, rows[0], (None, "web", None, None), (-1, "web", 0, {})]).withColumn("rate", F.lit("old"))
+    rows = [
+        (row, sources[row], draw.randrange(1, 300), {"prose": share, "code": 1 - share})
+        for row, share in enumerate(shares)
+    ]
+    return frame(
+        spark, DESCRIBED, [*rows, rows[0], (None, "web", None, None), (-1, "web", 0, {})]
+    ).withColumn("rate", F.lit("old"))
 
 
 def test_expected_totals_meet_both_sets_of_targets(described):
@@ -89,8 +106,15 @@ def test_expected_totals_meet_both_sets_of_targets(described):
         warnings.simplefilter("error", UserWarning)
         rated = mixing.with_rates(described, mixture)
     drawn, total = F.col("rate") * F.col("n_tokens"), 0.8 * F.sum("n_tokens")
-    parts = [F.try_element_at("posteriors", F.lit("code")), F.expr("int(source = 'web')"), F.expr("int(source = 'books')"), F.lit(1)]
-    assert rated.agg(*[F.sum(drawn * part) / total for part in parts]).first() == pytest.approx((0.5, 0.4, 0.4, 1), rel=2e-3)
+    parts = [
+        F.try_element_at("posteriors", F.lit("code")),
+        F.expr("int(source = 'web')"),
+        F.expr("int(source = 'books')"),
+        F.lit(1),
+    ]
+    assert rated.agg(
+        *[F.sum(drawn * part) / total for part in parts]
+    ).first() == pytest.approx((0.5, 0.4, 0.4, 1), rel=2e-3)
     assert rated.where("rate < 0 OR rate > 4 OR abs(copies - rate) >= 1").isEmpty()
     assert tuples(rated.where("n_tokens IS NULL OR n_tokens = 0"), "copies") == [(0,), (0,)]
     tokens = dict(mixing.draw_mixture(rated).groupBy("source").sum("n_tokens").collect())

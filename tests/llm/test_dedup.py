@@ -28,8 +28,15 @@ def smallest_reachable(nodes, links) -> dict:
 
 def test_components_of_chains_and_a_star_that_span_many_tasks_and_blocks(spark):
     shuffled = random.Random(0).sample(range(1_000, 1_300), 300)
-    links = [*zip(range(200), range(1, 201)), *zip(shuffled, shuffled[1:]), *((2**63 - 1, -leaf) for leaf in range(1, 300)), (5, 5)]
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "1"}
+    links = [
+        *zip(range(200), range(1, 201)),
+        *zip(shuffled, shuffled[1:]),
+        *((2**63 - 1, -leaf) for leaf in range(1, 300)),
+        (5, 5),
+    ]
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "1"
+    }
     with default_settings(spark, settings):
         found = connected_components(frame(spark, "a long, b long", links).repartition(8))
     expected = smallest_reachable({node for link in links for node in link}, links)
@@ -50,7 +57,10 @@ def test_anchors_find_exactly_the_close_pairs(spark, distance, check_bits):
     flips = [[draw.sample([63, *range(64)], draw.randrange(4)) for _ in range(25)] for _ in centres]
     prints = {centre ^ sum(1 << bit for bit in set(bits)) for centre, own in zip(centres, flips) for bits in own}
     signed = frame(spark, "fingerprint long", [value - (value >> 63 << 64) for value in prints])
-    found = [tuple(sorted(end % 2**64 for end in pair)) for pair in simhash.close_pairs(signed, distance, check_bits).collect()]
+    found = [
+        tuple(sorted(end % 2**64 for end in pair))
+        for pair in simhash.close_pairs(signed, distance, check_bits).collect()
+    ]
     assert sorted(found) == [(a, b) for a, b in combinations(sorted(prints), 2) if (a ^ b).bit_count() <= distance]
 
 
@@ -59,13 +69,18 @@ def test_simhash_groups_equal_brute_force_and_one_row_of_each_stays(spark):
     rows = [*enumerate(texts), (3, "a  "), (3, "another text"), (None, "two words"), (None, "only here")]
     docs = frame(spark, DOCS, rows).withColumns({"row": F.lit("mine"), "fingerprint": F.lit("mine"), "a.b": F.lit(1)})
     prints = [plain_fingerprint(text) for _, text in rows]
-    group = smallest_reachable(range(len(rows)), [(a, b) for a, b in combinations(range(len(rows)), 2) if (prints[a] ^ prints[b]).bit_count() <= 2])
+    group = smallest_reachable(
+        range(len(rows)),
+        [(a, b) for a, b in combinations(range(len(rows)), 2) if (prints[a] ^ prints[b]).bit_count() <= 2],
+    )
     expected = [(doc_id, f"{prints[row]:016x}", rows[group[row]][0]) for row, (doc_id, _) in enumerate(rows)]
     assert sorted(map(tuple, simhash.near_duplicate_groups(docs).collect()), key=str) == sorted(expected, key=str)
 
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(*rows[row], "mine", "mine", 1) for row in set(group.values())], key=str)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+        [(*rows[row], "mine", "mine", 1) for row in set(group.values())], key=str
+    )
     assert simhash.near_duplicate_groups(docs.limit(0)).isEmpty()
 
 
@@ -88,7 +103,9 @@ def test_clusters_are_those_of_verifying_every_colliding_pair(spark):
     sets = {content: sorted({*range(first, first + 40), *draw.sample(range(1_000, 1_300), draw.randrange(7))})
             for content, first in enumerate(draw.choices(range(150), k=90))}
     buckets = {content: [held[0] // 50, 10 + content % 3] for content, held in sets.items()}
-    listed = frame(spark, "content long, copies long, buckets array<long>", [(key, 1, own) for key, own in buckets.items()])
+    listed = frame(
+        spark, "content long, copies long, buckets array<long>", [(key, 1, own) for key, own in buckets.items()]
+    )
     elements = frame(spark, "content long, elements array<long>", sets.items())
     links = [
         (a, b) for a, b in combinations(sets, 2)
@@ -120,7 +137,9 @@ def test_repeated_passages_go_and_everything_else_stays(spark):
         (12, "", None),
         (None, f"{passage} tail", "tail"),
     ]
-    docs = frame(spark, f"{DOCS}, cut string", cases[::-1]).withColumns({"row": F.lit(1), "removed_chars": F.lit("old")})
+    docs = frame(spark, f"{DOCS}, cut string", cases[::-1]).withColumns(
+        {"row": F.lit(1), "removed_chars": F.lit("old")}
+    )
     found = remove_repeats(docs.withColumn("spans", F.col("text"))).collect()
     assert len(found) == len(cases)
     for row in found:

@@ -18,15 +18,22 @@ MENU = "<ul>" + "".join(f'<li><a href="/">{prose(item, 1 + item)}</a>' for item
 FILLER = f"<p>{prose(9, 45)}</p>"
 
 LAYOUTS = [
-    f"<header><h1>Site</h1>{MENU}</header><article><h1>Title</h1>{BODY}</article><aside>{FILLER}</aside><footer>{FILLER}</footer>",
-    f'<div class="menu">{MENU}</div><div class="post"><h1>Title</h1>{BODY}<div class="ad-slot">{FILLER}</div></div><div id="userComments">{FILLER * 9}</div>',
-    f"<div>{MENU}</div><div>{FILLER}</div><div><div><h1>Title</h1><div>{BODY}</div></div><div>{FILLER * 2}</div></div><div>Imprint</div>",
-    f'<body class="nav-open"><form><div class="with-sidebar"><main><h1>Title</h1>{BODY}{MENU}</main><div>{FILLER}</div></div></form>',
+    f"<header><h1>Site</h1>{MENU}</header><article><h1>Title</h1>{BODY}</article>"
+    f"<aside>{FILLER}</aside><footer>{FILLER}</footer>",
+    f'<div class="menu">{MENU}</div><div class="post">'
+    f'<h1>Title</h1>{BODY}<div class="ad-slot">{FILLER}</div></div><div id="userComments">{FILLER * 9}</div>',
+    f"<div>{MENU}</div><div>{FILLER}</div><div><div><h1>Title</h1><div>{BODY}</div></div>"
+    f"<div>{FILLER * 2}</div></div><div>Imprint</div>",
+    f'<body class="nav-open"><form><div class="with-sidebar"><main>'
+    f'<h1>Title</h1>{BODY}{MENU}</main><div>{FILLER}</div></div></form>',
     f"<table><tr><td>{MENU}<td><h1>Title</h1>{BODY.replace('</p>', '')}<tr><td>{FILLER}</table>",
-    f"<nav>{MENU}</nav><article><header><h1>Title</h1></header>{BODY.replace('p>', 'div>')}<article>{FILLER}</article><form>{FILLER}</form>",
-    f"<div role=banner>{FILLER}</div><h1>Title</h1><article>{BODY}<p hidden>x<noscript><p>y</p></noscript></p></article><div>{FILLER}</div>",
+    f"<nav>{MENU}</nav><article><header><h1>Title</h1>"
+    f"</header>{BODY.replace('p>', 'div>')}<article>{FILLER}</article><form>{FILLER}</form>",
+    f"<div role=banner>{FILLER}</div><h1>Title</h1><article>{BODY}<p hidden>x<noscript><p>y</p>"
+    f"</noscript></p></article><div>{FILLER}</div>",
     f"<nav>{MENU}</nav><h1>Title</h1>{BODY}<footer>{FILLER}</footer>",
-    f"<div id=header><h1><a href=/>Site</a></h1></div><div>{MENU}</div><div><h2>Title</h2>{'<br>'.join(LINES)}</div><div>{prose(9, 12)}</div>",
+    f"<div id=header><h1><a href=/>Site</a></h1></div><div>{MENU}</div><div>"
+    f"<h2>Title</h2>{'<br>'.join(LINES)}</div><div>{prose(9, 12)}</div>",
 ]
 
 
@@ -45,7 +52,10 @@ def test_references_white_space_and_odd_pages(spark, tree):
         (None, ""),
         ("", ""),
         (f"<script>let a = '<p>{prose(1, 50)}</p>'</script><style>p {{}}</style><!-- <p>gone</p> -->", ""),
-        ("<article><p> a&amp;b &lt;i&gt;\n\t&#233;&nbsp;<b>bo</b>ld <a href='>'>link</a> <button>Go</button>", "a&b <i> é bold link"),
+        (
+            "<article><p> a&amp;b &lt;i&gt;\n\t&#233;&nbsp;<b>bo</b>ld <a href='>'>link</a> <button>Go</button>",
+            "a&b <i> é bold link",
+        ),
         ("<article></div></p><![x]><p>stray tags</span>", "stray tags"),
         ("<article>" + "<div>" * 20_000 + "deep", "deep"),
         ("<article>" + "<p>one of many lines" * 30_000, "\n".join(["one of many lines"] * 30_000)),
@@ -56,7 +66,11 @@ def test_references_white_space_and_odd_pages(spark, tree):
 
 
 def test_the_tree_follows_its_labels(spark):
-    labelled = frame(spark, "html string, main_text string", [("<p>a b c d e f</p><p>g</p><p>h i j k l</p>", "g"), ("<p>x</p>", None)])
+    labelled = frame(
+        spark,
+        "html string, main_text string",
+        [("<p>a b c d e f</p><p>g</p><p>h i j k l</p>", "g"), ("<p>x</p>", None)],
+    )
     pages = frame(spark, "html string", ["<p>one</p><p>two three four five six seven</p>"])
     assert values(extract_main_text(pages, train_block_tree(labelled)), "text") == ["one"]
     assert train_block_tree(labelled.limit(0)) is True

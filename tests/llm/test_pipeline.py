@@ -17,7 +17,14 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, samples):
     original = sample.where("lang = 'en' AND n_chars > 3000").orderBy("doc_id").first()
     # These rows are made up: a copy, a text around a borrowed passage, rows of nulls, and a repeated row.
     own, passage = " ".join(original.text.split()[::-1]), " ".join(original.text.split()[20:90])
-    added = [(5_000, original.text), (5_001, f"{own} {passage} end"), (5_002, None), (5_003, "1 2 3"), (None, None), (5_000, original.text)]
+    added = [
+        (5_000, original.text),
+        (5_001, f"{own} {passage} end"),
+        (5_002, None),
+        (5_003, "1 2 3"),
+        (None, None),
+        (5_000, original.text),
+    ]
     docs = sample.unionByName(frame(spark, "doc_id long, text string", added), allowMissingColumns=True)
     docs = docs.withColumns(dict.fromkeys(CLASHING, F.lit("mine")))
 

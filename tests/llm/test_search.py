@@ -35,10 +35,17 @@ def cosine(a: np.ndarray, b: np.ndarray) -> float:
 
 def test_threshold_search_equals_brute_force_across_shards_and_blocks(spark):
     # So few different components make many ties.
-    rows = [*enumerate((np.random.default_rng(0).integers(-2, 3, (400, 4)) / 3).tolist()), (400, [0.0] * 4), (410, [1.0]), (420, [])]
+    rows = [
+        *enumerate((np.random.default_rng(0).integers(-2, 3, (400, 4)) / 3).tolist()),
+        (400, [0.0] * 4),
+        (410, [1.0]),
+        (420, []),
+    ]
     rows += [rows[10], rows[11]]
     vectors = frame(spark, VECTORS, [*rows, *UNUSABLE, (-10, [1e300])]).withColumns({"shard": F.lit(1), "id": F.lit(1)})
-    found = top_inner_products(vectors.where("vec_id % 10 = 0 OR vec_id < 0"), vectors, 7, shard_rows=90, block_queries=15)
+    found = top_inner_products(
+        vectors.where("vec_id % 10 = 0 OR vec_id < 0"), vectors, 7, shard_rows=90, block_queries=15
+    )
     assert tuples(found) == brute_force(rows, list(range(0, 430, 10)), 7, whole_product)
 
 

@@ -40,7 +40,9 @@ def vocabulary() -> bpe.Vocabulary:
 def by_tiktoken():
     lines = map(bytes.split, Path(tokenizer_file(queries.RANK_FILE)).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    return tiktoken.Encoding(
+        "test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    ).encode_ordinary
 
 
 @pytest.mark.parametrize("as_bytes", [False, True])
@@ -56,7 +58,11 @@ def test_encoding_equals_tiktoken_and_decoding_restores_the_text(spark, vocabula
 def test_a_full_word_cache_changes_no_ids(vocabulary, by_tiktoken, monkeypatch):
     monkeypatch.setattr(token_ids, "_CACHE_BYTES", 500)
     encode, texts = vocabulary.encoder(packed=False), scrambled_texts(900)
-    found = [ids for start in range(0, 900, 100) for ids in encode(pa.array(texts[start : start + 100], pa.binary())).to_pylist()]
+    found = [
+        ids
+        for start in range(0, 900, 100)
+        for ids in encode(pa.array(texts[start : start + 100], pa.binary())).to_pylist()
+    ]
     assert found == [by_tiktoken(text) for text in texts]
 
 
@@ -129,5 +135,7 @@ def test_digests_of_the_sample_documents(spark, samples, by_tiktoken):
     ]
     starts = np.cumsum([0, *(len(own) + 1 for own in ids)])
     assert tuples(queries.token_file_round_trip(spark, str(folder))) == [
-        (doc["doc_id"], start, len(own) + 1, zlib.crc32(packed([*own, 0]))) for doc, start, own in zip(docs, starts, ids)
+        (
+            doc["doc_id"], start, len(own) + 1, zlib.crc32(packed([*own, 0]))
+        ) for doc, start, own in zip(docs, starts, ids)
     ]

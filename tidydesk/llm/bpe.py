@@ -130,7 +130,9 @@ def encode(
     return docs.withColumn(ids_col, ids)
 
 
-def decode(docs: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids", bytes_col: str = "decoded") -> DataFrame:
+def decode(
+    docs: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids", bytes_col: str = "decoded"
+) -> DataFrame:
     """Add the bytes that ids in either form stand for; bytes, because a slice of ids can end inside a character.
 
     Null in place of the ids gives no bytes, and an id that is null or not in the vocabulary gives U+FFFD.

@@ -107,7 +107,9 @@ def format_conversations(turns: DataFrame, template: Template = Template(), max_
     is empty, and rows without a ``conv_id`` are one conversation. Other columns are ignored.
     """
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
-    rows = number_rows(turns.select("conv_id", "turn", role, text), ["conv_id"], ascending(["turn", "role", "text"]), "place")
+    rows = number_rows(
+        turns.select("conv_id", "turn", role, text), ["conv_id"], ascending(["turn", "role", "text"]), "place"
+    )
     escaped = F.struct("place", *[template.escape(F.col(name)).alias(name) for name in ("role", "text")])
     return (
         rows.groupBy("conv_id", F.floor((F.col("place") - 1) / max_turns).alias("part"))

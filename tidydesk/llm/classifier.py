@@ -86,7 +86,9 @@ def draw_sample(labelled: DataFrame, training: Training) -> Sample:
     rows = one_row_per_key(keyed.join(F.broadcast(chosen), "key"), "key").toArrow().sort_by("key")
     labels = sorted(used)
     targets = np.array([labels.index(label) for label in rows["label"].to_pylist()], int)
-    return Sample(strings(rows["text"].combine_chunks()), targets, labels, np.array([counts[label] for label in labels]))
+    return Sample(
+        strings(rows["text"].combine_chunks()), targets, labels, np.array([counts[label] for label in labels])
+    )
 
 
 def inverse_document_frequency(texts: DataFrame, features: Features) -> np.ndarray:
@@ -187,7 +189,9 @@ class TextClassifier:
         of_labels = [np.flatnonzero(sample.targets == target) for target in range(classes)]
         held_out = np.concatenate([rows[_CALIBRATION_EVERY - 1 :: _CALIBRATION_EVERY] for rows in of_labels])
         trained = np.setdiff1d(np.arange(len(vectors)), held_out)
-        weights = follow_regularised_leader([vectors[row] for row in trained], sample.targets[trained], classes, training)
+        weights = follow_regularised_leader(
+            [vectors[row] for row in trained], sample.targets[trained], classes, training
+        )
         logits = np.array([vectors[row][1] @ weights[vectors[row][0]] for row in held_out], float).reshape(-1, classes)
         log_priors = np.zeros(classes) if equal_priors else np.log(sample.label_counts / np.bincount(sample.targets))
         return cls(sample.labels, features, idf, weights, fit_temperature(logits, sample.targets[held_out]), log_priors)

@@ -1,8 +1,8 @@
 """Connected components of a graph of any size.
 
-Every link points from its larger node to its smaller one. A round moves each pointer on to the
+Every link points from its larger node to its smaller one. A pass moves each pointer on to the
 smallest node that its target points at, brings each node's pointers together, and replaces every block
-of pointers by stars around the smallest nodes that the block connects. Paths at least halve in a round
+of pointers by stars around the smallest nodes that the block connects. Paths at least halve in a pass
 and the number of links never grows. No step groups by a star's centre, so a component that holds most
 of the graph is spread like any other.
 """
@@ -38,7 +38,9 @@ def stars(links: np.ndarray) -> np.ndarray:
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     # A block's last node may go on in the next block, so its pointer is held back to meet the others.
     held = np.empty((2, 0), np.int64)
-    while block := [np.stack([end.to_numpy() for end in batch.columns]) for batch in islice(batches, _BATCHES_PER_BLOCK)]:
+    while block := [
+        np.stack([end.to_numpy() for end in batch.columns]) for batch in islice(batches, _BATCHES_PER_BLOCK)
+    ]:
         pointers = stars(np.concatenate([held, *block], axis=1))
         held = pointers[:, -1:]
         yield pa.record_batch(list(pointers[:, :-1]), ["node", "component"])
@@ -46,7 +48,7 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _weight(pointers: DataFrame) -> tuple:
-    """The number of pointers and the sum of their ends; any change by a round lowers the pair."""
+    """The number of pointers and the sum of their ends; any change by a pass lowers the pair."""
     ends = F.col("node").cast("decimal(28,0)") + F.col("component")
     return tuple(pointers.agg(F.count("*"), F.sum(ends)).first())
 
@@ -62,7 +64,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         onward = pointers.groupBy(F.col("node").alias("target")).agg(F.min("component").alias("onward"))
         onward = checkpoint_table(onward)
         moved = pointers.join(onward, F.col("component") == F.col("target"), "left")
-        by_node = moved.select("node", F.coalesce("onward", "component")).repartition("node").sortWithinPartitions("node")
+        moved = moved.select("node", F.coalesce("onward", "component"))
+        by_node = moved.repartition("node").sortWithinPartitions("node")
         spent, pointers = pointers, checkpoint_table(map_batches(by_node, _contract, LINKS))
         release_tables(spent, onward)
         weight, previous = _weight(pointers), weight

@@ -27,7 +27,9 @@ FEATURES = (
 
 # HTML elements: without content, not shown as text, part of a line, headings, and the whole page.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = set(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q ruby s samp small "
     "source span strike strong sub sup time tt u var wbr".split()
@@ -49,7 +51,8 @@ _FURNITURE_TAGS = set("aside dialog footer form menu nav".split())
 _FURNITURE_WORDS = set(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies dialog discussion footer masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe widget".split()
+    "pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe "
+    "widget".split()
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -95,7 +98,9 @@ class _Flattener(HTMLParser):
     def _end_block(self) -> None:
         if words := "".join(self._pieces).split():
             text = " ".join(words)
-            self.blocks.append(_Block(text, len(words), self._link_chars / (len(text) - len(words) + 1), self._boxes[-1]))
+            self.blocks.append(
+                _Block(text, len(words), self._link_chars / (len(text) - len(words) + 1), self._boxes[-1])
+            )
         self._pieces, self._link_chars = [], 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -206,8 +211,12 @@ def text_blocks(html: str) -> list[tuple]:
     """Each block in page order: its text, with references decoded and white space collapsed, then its FEATURES."""
     elements, blocks = _Flattener().flatten(html)
     _settle_furniture(elements, blocks)
-    headlines = [place for place, block in enumerate(blocks) if block.element.tag == "h1" and not block.element.furniture]
-    headline = min(headlines, key=lambda place: (blocks[place].element.header, -blocks[place].plain_words), default=None)
+    headlines = [
+        place for place, block in enumerate(blocks) if block.element.tag == "h1" and not block.element.furniture
+    ]
+    headline = min(
+        headlines, key=lambda place: (blocks[place].element.header, -blocks[place].plain_words), default=None
+    )
 
     stories = _stories(elements, blocks, None if headline is None else blocks[headline])
     for story in stories:

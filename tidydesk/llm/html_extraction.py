@@ -45,7 +45,9 @@ def train_block_tree(labelled: DataFrame, max_blocks: int = MAX_BLOCKS, max_dept
     A page whose main text is null is not labelled. Without labelled blocks, the tree keeps everything.
     """
     pages = labelled.where("main_text IS NOT NULL")
-    pages = pages.select(_blocks(labelled.sparkSession, "html").alias("blocks"), F.split("main_text", "\n").alias("lines"))
+    pages = pages.select(
+        _blocks(labelled.sparkSession, "html").alias("blocks"), F.split("main_text", "\n").alias("lines")
+    )
     blocks = pages.select(F.inline("blocks"), "lines").withColumn("is_main", F.array_contains("lines", F.col("text")))
     drawn = blocks.select(F.xxhash64("text", *FEATURES).alias("draw"), *FEATURES, "is_main")
     sample = drawn.orderBy(*drawn.columns).limit(max_blocks).toArrow()

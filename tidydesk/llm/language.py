@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidydesk.llm.batches import batch_column, strings, struct_array, text_bytes
-from tidydesk.llm.classifier import FEATURE_BITS, FEATURES, TextClassifier, Training, draw_sample, inverse_document_frequency
+from tidydesk.llm.classifier import (
+    FEATURE_BITS,
+    FEATURES,
+    TextClassifier,
+    Training,
+    draw_sample,
+    inverse_document_frequency,
+)
 from tidydesk.llm.tables import unused_name
 
 UNDETERMINED = "und"

@@ -47,7 +47,9 @@ class Banding(NamedTuple):
         keys = np.tile(np.arange(self.bands, dtype=np.uint64) << np.uint64(32), (len(offsets) - 1, 1))
         if len(keys):
             short = (elements >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-            multipliers = stir(np.arange(1, self.bands * self.rows + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
+            multipliers = stir(
+                np.arange(1, self.bands * self.rows + 1, dtype=np.uint64)
+            ).astype(np.uint32) | np.uint32(1)
             for number, multiplier in enumerate(multipliers):
                 band = number // self.rows
                 keys[:, band] = stir(keys[:, band] + np.minimum.reduceat(short * multiplier, offsets[:-1]))
@@ -84,8 +86,12 @@ def _without_hopeless(members: DataFrame, elements: DataFrame, threshold: float)
     """
     sets = checkpoint_table(elements.join(members.select("content").distinct(), "content"))
     held = sets.select("content", F.explode("elements").alias("element"))
-    unique = held.groupBy("element").agg(F.count("*").alias("sets"), F.min("content").alias("content")).where("sets = 1")
-    sizes = sets.select("content", F.size("elements").alias("length")).join(unique.groupBy("content").count(), "content", "left")
+    unique = held.groupBy("element").agg(
+        F.count("*").alias("sets"), F.min("content").alias("content")
+    ).where("sets = 1")
+    sizes = sets.select("content", F.size("elements").alias("length")).join(
+        unique.groupBy("content").count(), "content", "left"
+    )
     sized = checkpoint_table(members.join(sizes, "content"))
     shortest = checkpoint_table(sized.groupBy("bucket").agg(F.min("length").alias("shortest")))
     needed = (F.col("length") + F.greatest("shortest", threshold * F.col("length"))) * threshold / (1 + threshold)

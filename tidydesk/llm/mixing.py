@@ -59,14 +59,20 @@ def word_features(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train_domain_model(
-    docs: DataFrame, labels: DataFrame, training: Training = DOMAIN_TRAINING, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    labels: DataFrame,
+    training: Training = DOMAIN_TRAINING,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> TextClassifier:
     """Learn from ``labels``, which give the ``domain`` of some ids. Without any, the model knows no domain.
 
     The bounded sample is drawn from the labels before they meet the documents, so the corpus is not shuffled.
     """
     known = labels.dropna(subset=[id_col, "domain"])
-    keyed = known.select(F.xxhash64(F.col(id_col).cast("long")).alias("key"), F.col("domain").cast("string").alias("label"))
+    keyed = known.select(
+        F.xxhash64(F.col(id_col).cast("long")).alias("key"), F.col("domain").cast("string").alias("label")
+    )
     drawn, counts = lowest_keys(keyed, training.rows_per_label)
     schema = pa.schema({"key": pa.int64(), "label": pa.string()})
     chosen = docs.sparkSession.createDataFrame(pa.Table.from_pylist([row.asDict() for row in drawn], schema))
@@ -88,7 +94,8 @@ def with_posteriors(docs: DataFrame, model: TextClassifier, text_col: str = "tex
         return struct_array(tokens=pa.array([len(text.split()) for text in texts], pa.int64()), posteriors=posteriors)
 
     name = unused_name(docs, "described")
-    described = batch_column(docs.sparkSession, lambda: describe, text_bytes(text_col), "tokens long, posteriors array<double>")
+    fields = "tokens long, posteriors array<double>"
+    described = batch_column(docs.sparkSession, lambda: describe, text_bytes(text_col), fields)
     posteriors = F.map_from_arrays(F.lit(model.labels).cast("array<string>"), F.col(name)["posteriors"])
     outputs = {"n_tokens": F.col(name)["tokens"], "posteriors": posteriors}
     return docs.withColumn(name, described).withColumns(outputs).drop(name)
@@ -202,7 +209,9 @@ def _descend(inputs: DataFrame, mixture: Mixture, tolerance: float, max_steps: i
         if np.all((np.abs(reached - previous) <= slack / 10)[counts]):
             break
         shifts, previous = [*shifts, weighting @ (wanted - ahead)], reached
-    warnings.warn("The mixture's targets were not met; the rates are the nearest found within their bounds.", stacklevel=3)
+    warnings.warn(
+        "The mixture's targets were not met; the rates are the nearest found within their bounds.", stacklevel=3
+    )
     return shifts
 
 
@@ -228,7 +237,8 @@ def with_rates(
         # Sums arrive in any order, and rounding keeps their last bits out of the result.
         return pa.array(np.round(mixture.rates(memberships, shifts)[0], 9) * (tokens > 0))
 
-    rated = docs.withColumn("rate", batch_column(docs.sparkSession, lambda: replay, mixture.inputs(source_col), "double"))
+    rate = batch_column(docs.sparkSession, lambda: replay, mixture.inputs(source_col), "double")
+    rated = docs.withColumn("rate", rate)
     return rated.withColumn("copies", F.floor(F.col("rate") + keyed_uniform(keys, "mixture", seed)).cast("int"))
 
 

@@ -28,7 +28,7 @@ TARGET_RECALL = 0.97
 TUNING_QUERIES = 200
 
 _ROWS_PER_CELL = 8
-_LLOYD_ROUNDS = 10
+_LLOYD_ITERATIONS = 10
 _ROWS_AT_ONCE = 2_048
 # However small the share, a query sees this many rows for each neighbour that it wants.
 _MIN_ROWS_PER_NEIGHBOUR = 20
@@ -59,7 +59,7 @@ def _k_means(points: np.ndarray, count: int) -> np.ndarray:
     # Copies of one vector would draw several centroids to one spot.
     points = np.unique(points, axis=0) if len(points) else np.zeros((1, points.shape[1]))
     centroids = points[np.random.default_rng(0).permutation(len(points))[:count]]
-    for _ in range(_LLOYD_ROUNDS):
+    for _ in range(_LLOYD_ITERATIONS):
         codes = _nearest(points, centroids)
         sizes = np.bincount(codes, minlength=len(centroids))[:, None]
         sums = np.stack([np.bincount(codes, column, len(centroids)) for column in points.T], axis=1)
@@ -188,7 +188,9 @@ class MultiIndex:
 
     def _shards(self) -> DataFrame:
         """The rows, laid out cell after cell and cut into even shards. A large cell spreads over several."""
-        cells = {"cell": np.arange(len(self.sizes), dtype=np.int32), "start": offsets_of(self.sizes)[:-1], "size": self.sizes}
+        cells = {
+            "cell": np.arange(len(self.sizes), dtype=np.int32), "start": offsets_of(self.sizes)[:-1], "size": self.sizes
+        }
         layout = F.broadcast(self.rows.sparkSession.createDataFrame(pa.table(cells)))
         place = F.col("start") + F.pmod(F.xxhash64("number"), "size")
         shard = F.floor(place / self.shard_rows).cast("int").alias("shard")
@@ -200,13 +202,19 @@ class MultiIndex:
             raise ValueError("k must be at least 1.")
         total, queries = int(self.sizes.sum()), queries.select("number", "id", "vector")
         if share is None:
-            visits = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(pieces(total, self.shard_rows) - 1))))
+            visits = queries.withColumn(
+                "shard", F.explode(F.sequence(F.lit(0), F.lit(pieces(total, self.shard_rows) - 1)))
+            )
         else:
             budget = max(math.ceil(share * total), _MIN_ROWS_PER_NEIGHBOUR * k)
             plan = partial(_plan_visits, self.codebooks, self.sizes, budget, self.shard_rows)
             spread = queries.repartition(int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")), "number")
-            visits = map_batches(spread, plan, "number long, id long, vector array<double>, shard int, cells array<int>")
-        return meet(visits, self._shards(), pieces(queries.count(), self.block_queries), partial(_rerank, k), pa.float64(), k)
+            visits = map_batches(
+                spread, plan, "number long, id long, vector array<double>, shard int, cells array<int>"
+            )
+        return meet(
+            visits, self._shards(), pieces(queries.count(), self.block_queries), partial(_rerank, k), pa.float64(), k
+        )
 
     def share_for_recall(self, k: int, recall: float = TARGET_RECALL, tuning_queries: int = TUNING_QUERIES) -> float:
         """The share of the rows that a search has to see to find ``recall`` of the true ``k`` nearest.

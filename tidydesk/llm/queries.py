@@ -73,7 +73,10 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's domain posteriors, and its rate and number of copies in a mixture of the corpus's size."""
     docs, labels = (read_parquet(spark, data_dir, table) for table in ("documents", "labels"))
     rated = rated_for_mixing(docs.select("doc_id", "source", "text"), labels, size=1.0, max_rate=mixing.MAX_RATE)
-    posteriors = [F.coalesce(F.try_element_at("posteriors", F.lit(name)), F.lit(0.0)).alias(f"p_{name}") for name in DOMAIN_WEIGHTS]
+    posteriors = [
+        F.coalesce(F.try_element_at("posteriors", F.lit(name)), F.lit(0.0)).alias(f"p_{name}")
+        for name in DOMAIN_WEIGHTS
+    ]
     return rated.select("doc_id", "source", "n_tokens", *posteriors, "rate", "copies")
 
 

@@ -29,7 +29,9 @@ _PLACE = ["row", "start", "end"]
 
 def _distinct_paragraphs(paragraphs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The first occurrence of each paragraph with its number of ``copies``, and the places of the others."""
-    grouped = paragraphs.groupBy("content").agg(F.min(F.struct(*_PLACE, "buckets")).alias("first"), F.count("*").alias("copies"))
+    grouped = paragraphs.groupBy("content").agg(
+        F.min(F.struct(*_PLACE, "buckets")).alias("first"), F.count("*").alias("copies")
+    )
     firsts = checkpoint_table(grouped.select("content", "first.*", "copies"))
     return firsts, checkpoint_table(paragraphs.select(*_PLACE).join(firsts, _PLACE, "left_anti"))
 
@@ -94,7 +96,9 @@ def _repeated_spans(texts: DataFrame, sketcher: Sketcher, similarity: float) ->
     in_doubt = colliding.unionByName(runs.where("NOT repeated").select(*_PLACE), allowMissingColumns=True)
     quotes = checkpoint_table(_quotes(texts, in_doubt))
     of_paragraphs, of_runs = quotes.where("content IS NOT NULL"), quotes.where("content IS NULL")
-    similar = checkpoint_result(spark, lambda: _similar_paragraphs(colliding, members, of_paragraphs, sketcher, similarity))
+    similar = checkpoint_result(
+        spark, lambda: _similar_paragraphs(colliding, members, of_paragraphs, sketcher, similarity)
+    )
     windows = checkpoint_result(spark, lambda: _repeated_windows(of_runs, sketcher))
 
     places = copies.unionByName(similar).unionByName(runs.where("repeated").select(*_PLACE)).unionByName(windows)
@@ -131,12 +135,15 @@ def remove_repeats(
 
     key, spans, cut = (unused_name(docs, name) for name in ("row", "spans", "cut"))
     marked = docs.withColumn(key, row_key(id_col, text_col)).join(repeats.toDF(key, spans), key, "left")
-    affected = F.struct(F.when(F.col(spans).isNotNull(), text_bytes(text_col)).alias("text"), F.col(spans).alias("spans"))
+    affected = F.struct(
+        F.when(F.col(spans).isNotNull(), text_bytes(text_col)).alias("text"), F.col(spans).alias("spans")
+    )
     removed = F.coalesce(F.col(cut)["spans"], F.array())
+    chars = F.aggregate(removed, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     outputs = {
         text_col: F.coalesce(F.col(cut)["text"].cast("string"), text_col),
         "removed_spans": removed,
-        "removed_chars": F.aggregate(removed, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"]),
+        "removed_chars": chars,
     }
     cutting = batch_column(spark, lambda: cut_spans, affected, CUT)
     return marked.withColumn(cut, cutting).withColumns(outputs).drop(key, spans, cut)

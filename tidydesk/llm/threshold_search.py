@@ -45,7 +45,9 @@ class SortedLists:
             met[self._lists[lists, start:depth]] = True
             new = np.flatnonzero(met & unseen)
             unseen[new], scored = False, scored + len(new)
-            rows, scores = np.concatenate([rows, new]), np.concatenate([scores, self._vectors.take(new, axis=0) @ query])
+            rows, scores = np.concatenate([rows, new]), np.concatenate(
+                [scores, self._vectors.take(new, axis=0) @ query]
+            )
             leading = best(scores, self._ids[rows], k)
             rows, scores = rows[leading], scores[leading]
 
@@ -93,4 +95,6 @@ def top_inner_products(
     shards, blocks = pieces(rows.count(), shard_rows), pieces(asking.count(), block_queries)
     visits = asking.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     sharded = rows.withColumn("shard", F.pmod(F.xxhash64("number"), F.lit(shards)).cast("int"))
-    return meet(visits, sharded, blocks, partial(_search, k), pa.int64(), k).select("query_id", "rank", "vec_id", "score")
+    return meet(
+        visits, sharded, blocks, partial(_search, k), pa.int64(), k
+    ).select("query_id", "rank", "vec_id", "score")

@@ -51,7 +51,12 @@ def found_table(queries: pa.Table, shard: pa.Table, found: Sequence[tuple[np.nda
 
 
 def meet(
-    visits: DataFrame, shards: DataFrame, blocks: int, search: Callable[[pa.Table, pa.Table], list], score: pa.DataType, k: int
+    visits: DataFrame,
+    shards: DataFrame,
+    blocks: int,
+    search: Callable[[pa.Table, pa.Table], list],
+    score: pa.DataType,
+    k: int,
 ) -> DataFrame:
     """Run ``search`` on each block of the queries that visit a shard, and rank each query's ``k`` best finds.
 
@@ -62,7 +67,9 @@ def meet(
     schema = pa.schema({**dict.fromkeys(["query", "query_id", "row", "vec_id"], pa.int64()), "score": score})
 
     def run(queries: pa.Table, shard: pa.Table) -> pa.Table:
-        return found_table(queries, shard, search(queries, shard)) if len(queries) and len(shard) else schema.empty_table()
+        if not (len(queries) and len(shard)):
+            return schema.empty_table()
+        return found_table(queries, shard, search(queries, shard))
 
     # A meeting takes long for its size, so a fixed number of tasks keeps Spark from packing many into one.
     meeting, tasks = ["shard", "block"], int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
