@@ -23,6 +23,7 @@ from tidydesk.functions.draws import DEFAULT_SEED, keyed_uniform
 from tidydesk.llm.batches import batch_column, list_array, map_batches, strings, struct_array, text_bytes
 from tidydesk.llm.classifier import FEATURES, TextClassifier, Training, draw_sample, lowest_keys
 from tidydesk.llm.tables import unused_name
+from tidydesk.llm.words import stir
 from tidydesk.sources.scratch import checkpoint_table, releasing_scratch
 
 MAX_RATE = 4.0
@@ -33,25 +34,27 @@ MAX_STEPS = 100
 DOMAIN_TRAINING = Training(step=10.0, l1=0.2)
 
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
+# A word counts by its beginning, so that what is learnt about one of its forms holds for the others.
+_STEM_BYTES = 6
 _SHARE_STEPS = 12
 _RIDGE = 1e-2
 
 
 def word_features(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """A text's distinct words in lower case, and its rounded shares of repeated words, symbols and capitals."""
+    """A text's word stems, and its rounded shares of repeated words, symbols and capitals."""
     data = text.encode()
     lowered = data.lower()
     bare = lowered.translate(_PUNCTUATION_TO_SPACE)
     words = bare.split()
-    terms = set(words)
+    stems = np.array(words, f"S{_STEM_BYTES}").astype("S8").view("<u8")
+    hashed = (stir(stems) % FEATURES).astype(np.int64)
     as_given, as_lowered, as_bare = (np.frombuffer(form, np.uint8) for form in (data, lowered, bare))
     shares = {
-        b"repeats": 1 - len(terms) / max(len(words), 1),
+        b"repeats": 1 - len(set(words)) / max(len(words), 1),
         b"symbols": (np.count_nonzero(as_bare != as_lowered) / max(len(data), 1)) ** 0.5,
         b"capitals": (np.count_nonzero(as_given != as_lowered) / max(len(data), 1)) ** 0.5,
     }
     shape = np.array([zlib.crc32(b"%s %d" % (name, _SHARE_STEPS * share)) for name, share in shares.items()]) % FEATURES
-    hashed = np.fromiter(map(zlib.crc32, terms), np.int64) % FEATURES
     found, counts = np.unique(np.concatenate([hashed, shape]), return_counts=True)
     # The shares describe the whole text, so they count once for each of its words.
     counts[np.searchsorted(found, shape)] += len(words)
