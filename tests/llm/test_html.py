@@ -18,6 +18,8 @@ MENU = "<ul>" + "".join(f'<li><a href="/">{prose(item, 1 + item)}</a>' for item
 FILLER = f"<p>{prose(9, 45)}</p>"
 
 LAYOUTS = [
+    f"<div>{FILLER}</div><div><section><h1>Title</h1>{BODY.replace('<p>S', '</section><section><p>S')}</section></div>",
+    f"<h1>Title</h1><div><main>{BODY}</main><div>{FILLER}</div></div>",
     f"<header><h1>Site</h1>{MENU}</header><article><h1>Title</h1>{BODY}</article>"
     f"<aside>{FILLER}</aside><footer>{FILLER}</footer>",
     f'<div class="menu">{MENU}</div><div class="post">'

@@ -20,11 +20,11 @@ class Split:
 
 Tree = Split | bool
 
-# A rule that rests on fewer rows than this is more likely an accident of the table.
+# A rule that rests on fewer rows than this is more likely an accident, unless they are a hundredth of the table.
 _MIN_LEAF_ROWS = 3
 
 
-def _best_cut(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+def _best_cut(values: np.ndarray, labels: np.ndarray, leaf_rows: float) -> tuple[float, float]:
     """The least Gini impurity that a cut of these values leaves, and that cut."""
     distinct, codes = np.unique(values, return_inverse=True)
     if len(distinct) < 2:
@@ -32,24 +32,29 @@ def _best_cut(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     rows, true = (np.cumsum(np.bincount(codes, weights))[:-1] for weights in (None, labels))
     sides = (rows, true), (len(labels) - rows, labels.sum() - true)
     impurity = sum(hits * (size - hits) / size for size, hits in sides)
-    impurity[np.minimum(rows, len(labels) - rows) < _MIN_LEAF_ROWS] = np.inf
+    impurity[np.minimum(rows, len(labels) - rows) < leaf_rows] = np.inf
     cut = int(np.argmin(impurity))
     return float(impurity[cut]), float(distinct[cut : cut + 2].mean())
 
 
 def grow(table: np.ndarray, labels: np.ndarray, features: Sequence[str], max_depth: int) -> Tree:
     """Split greedily until leaves are pure or ``max_depth`` is reached. Of equally good features, the first wins."""
-    majority = bool(2 * labels.sum() >= len(labels))
-    if max_depth == 0 or labels.all() or not labels.any():
-        return majority
-    cuts = [_best_cut(column, labels) for column in table.T]
-    chosen = int(np.argmin([impurity for impurity, _ in cuts]))
-    impurity, threshold = cuts[chosen]
-    if impurity == np.inf:
-        return majority
-    is_low = table[:, chosen] <= threshold
-    low, high = (grow(table[side], labels[side], features, max_depth - 1) for side in (is_low, ~is_low))
-    return low if low == high else Split(features[chosen], threshold, low, high)
+    leaf_rows = min(_MIN_LEAF_ROWS, len(labels) / 100)
+
+    def subtree(rows: np.ndarray, answers: np.ndarray, depth: int) -> Tree:
+        majority = bool(2 * answers.sum() >= len(answers))
+        if depth == max_depth or answers.all() or not answers.any():
+            return majority
+        cuts = [_best_cut(column, answers, leaf_rows) for column in rows.T]
+        chosen = int(np.argmin([impurity for impurity, _ in cuts]))
+        impurity, threshold = cuts[chosen]
+        if impurity == np.inf:
+            return majority
+        is_low = rows[:, chosen] <= threshold
+        low, high = (subtree(rows[side], answers[side], depth + 1) for side in (is_low, ~is_low))
+        return low if low == high else Split(features[chosen], threshold, low, high)
+
+    return subtree(table, labels, 0)
 
 
 def decide(tree: Tree, row: Column) -> Column:

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from operator import attrgetter
 
 FEATURES = (
     "words",
@@ -67,6 +68,7 @@ class _Element:
     furniture: bool = False
     header: bool = False
     unseen: bool = False
+    classes: str | None = None
     holds_headline: bool = False
     holds_article: bool = False
     all_words: float = 0.0
@@ -125,7 +127,7 @@ class _Flattener(HTMLParser):
         furniture = tag in _FURNITURE_TAGS or is_comment or not words.isdisjoint(_FURNITURE_WORDS)
         hidden = tag in _UNSEEN or "hidden" in attributes or bool(_NOT_DISPLAYED.search(attributes.get("style") or ""))
         unseen = self._open[-1].unseen or hidden or (furniture and tag in _INLINE)
-        element = _Element(tag, self._boxes[-1], furniture, "header" in {tag, *words}, unseen)
+        element = _Element(tag, self._boxes[-1], furniture, "header" in {tag, *words}, unseen, attributes.get("class"))
         self._open.append(element)
         self._open_tags[tag] += 1
         if breaks:
@@ -189,22 +191,31 @@ def _stories(elements: list[_Element], blocks: list[_Block], headline: _Block |
     for element in reversed(elements[1:]):
         element.parent.story_words += element.story_words
 
-    def widened(element: _Element, share: float) -> _Element:
+    def widened(element: _Element, share: float) -> list[_Element]:
+        """The nearest container with this share of the running text, and those beside it that are of its kind."""
         while element.story_words < share * elements[0].story_words:
             element = element.parent
-        return element
-
-    articles = [element for element in elements if element.tag == "article" and not element.furniture]
-    if titled := [article for article in articles if article.holds_headline]:
-        return titled
-    if articles and 4 * sum(article.story_words for article in articles) >= elements[0].story_words:
-        return [*articles, *([headline.element] if headline and not headline.element.header else [])]
-    if headline:
-        story = widened(headline.element, 1 / 4)
-        # In the header of the whole page, a headline is the name of the site.
-        if not (headline.element.header and story.tag in _PAGE):
-            return [story]
-    return [widened(max(directly_inside, key=directly_inside.get, default=elements[0]), 1 / 2)]
+        if not (element.classes or element.tag == "section"):
+            return [element]
+        kind = attrgetter("parent", "tag", "classes")
+        return [other for other in elements if kind(other) == kind(element)]
+
+    def declared(tag: str) -> list[_Element]:
+        found = [element for element in elements if element.tag == tag and not element.furniture]
+        if titled := [element for element in found if element.holds_headline]:
+            return titled
+        if not found or 4 * sum(element.story_words for element in found) < elements[0].story_words:
+            return []
+        return [*found, *([headline.element] if headline and not headline.element.header else [])]
+
+    if articles := declared("article"):
+        return articles
+    stories = widened(headline.element, 1 / 4) if headline else []
+    # In the header of the whole page, a headline is the name of the site.
+    if not stories or (headline.element.header and stories[0].tag in _PAGE):
+        stories = widened(max(directly_inside, key=directly_inside.get, default=elements[0]), 1 / 2)
+    # A story never reaches beyond the page's <main>.
+    return (declared("main") if stories[0].holds_article else []) or stories
 
 
 def text_blocks(html: str) -> list[tuple]:
