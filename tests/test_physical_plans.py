@@ -92,7 +92,7 @@ def test_the_agent_lookup_shuffles_rows_by_id_only(data):
     assert "agent_id" in by_agent and "partial_min" in by_agent and "hashpartitioning(_key" in by_id
 
 
-def test_exploring_reads_the_raw_table_only_while_it_is_staged(spark, awkward_dir):
+def test_exploring_reads_the_raw_table_only_while_it_counts(spark, awkward_dir):
     assert awkward_dir not in plan_of(QUERIES["explore_interactions"](spark, awkward_dir))
 
 

@@ -5,6 +5,7 @@ import os
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -165,3 +166,19 @@ def test_a_database_table_is_replaced_and_read_in_ranges(spark):
 def test_connection_settings_stay_out_of_logs():
     # The login is made up for the test.
     assert "secret" not in repr(Database("jdbc:example://host?password=secret", {"password": "secret"}))
+
+
+def test_only_checkpoints_are_released_and_a_result_outlives_its_steps(spark, warehouse):
+    steps = []
+
+    def build():
+        steps.append(scratch.checkpoint_table(spark.range(3)))
+        return steps[0].where("id > 0")
+
+    def is_on_disk(table) -> bool:
+        return all(Path(urlparse(file).path).exists() for file in table.inputFiles())
+
+    result, stored = scratch.checkpoint_result(spark, build), warehouse.write("kept", spark.range(1))
+    assert tuples(result) == [(1,), (2,)] and not is_on_disk(steps[0])
+    scratch.release_tables(result, stored)
+    assert is_on_disk(stored) and not is_on_disk(result)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tidydesk import rules
 from tidydesk.functions import ColumnOrName, as_column
 from tidydesk.functions.aggregates import mean
-from tidydesk.operators.distribution import DESCRIPTIVE_STATISTICS, FENCE_STATISTICS, describe
+from tidydesk.operators.distribution import DESCRIPTIVE_STATISTICS, FENCE_STATISTICS, Distribution
+from tidydesk.operators.impute import impute_median
 from tidydesk.operators.summaries import monthly_summary, union_all, value_counts
 from tidydesk.plans.measures import measured
 from tidydesk.sources.scratch import checkpoint_table
@@ -34,16 +35,15 @@ def _frequencies(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return value_counts(df, cols).select(_line(F.col("column_name"), F.lit("frequency"), F.col("value"), "row_count"))
 
 
-def _first_and_last_day(df: DataFrame) -> DataFrame:
-    days = df.groupBy("recorded_date").count()
+def _first_and_last_day(days: DataFrame) -> DataFrame:
     day = F.when(F.isnotnull("recorded_date"), F.struct("recorded_date", "count"))
     ends = days.agg(F.min(day).alias("first"), F.max(day).alias("last")).unpivot([], ["first", "last"], "end", "day")
     line = _line(F.lit("recorded_date"), F.col("end"), F.col("day.recorded_date"), "day.count")
     return ends.where(F.isnotnull("day")).select(line)
 
 
-def _statistics(df: DataFrame, cols: Sequence[str], statistics: Sequence[str] = DESCRIPTIVE_STATISTICS) -> DataFrame:
-    figures = describe(df, cols, statistics=statistics).unpivot("column_name", list(statistics), "statistic", "value")
+def _statistics(distribution: Distribution, statistics: Sequence[str] = DESCRIPTIVE_STATISTICS) -> DataFrame:
+    figures = distribution.summary(statistics).unpivot("column_name", list(statistics), "statistic", "value")
     return figures.select(_line(F.col("column_name"), F.col("statistic"), F.lit(""), "value"))
 
 
@@ -51,7 +51,7 @@ def _statistics_with_and_without_fills(df: DataFrame, cols: Sequence[str]) -> Da
     twins = {f"{_MEASURED_PREFIX}{name}": measured(name) for name in cols}
     is_twin = F.col("column_name").startswith(_MEASURED_PREFIX)
     return (
-        _statistics(df.withColumns(twins), [*cols, *twins])
+        _statistics(Distribution(df.withColumns(twins), [*cols, *twins]))
         .groupBy(F.replace("column_name", F.lit(_MEASURED_PREFIX)).alias("column_name"), "statistic", "label")
         .agg(
             F.round(F.max(F.when(~is_twin, F.col("value"))), 2).alias("value"),
@@ -60,13 +60,27 @@ def _statistics_with_and_without_fills(df: DataFrame, cols: Sequence[str]) -> Da
     )
 
 
-def explore_interactions(prepared: DataFrame) -> DataFrame:
-    """Label frequencies, date range, and handle-time statistics with outlier fences."""
+def explore_interactions(interactions: DataFrame) -> DataFrame:
+    """Label frequencies, date range, and handle-time statistics with outlier fences, from the clean rows.
+
+    One scan counts every label, day and handle time. The rows are prepared on the way: those without a time are
+    left out, and the count of missing handle times goes to the median.
+    """
+    labels, seconds = list(rules.INTERACTION_LABELS), "handle_time_seconds"
+    keys = [*labels, "recorded_date", seconds]
+    counted = F.coalesce(*[F.when(F.grouping(key) == 0, key) for key in keys]).alias("counted")
+    by_each = interactions.dropna(subset=["interaction_time"]).groupingSets([[key] for key in keys], *keys)
+    counts = checkpoint_table(by_each.agg(F.count("*").alias("count"), counted))
+
+    def counts_of(*cols: str) -> DataFrame:
+        return counts.where(F.col("counted").isin(*cols))
+
+    times = impute_median(counts_of(seconds), [seconds], rows="count")
     return union_all(
         [
-            _frequencies(prepared, list(rules.INTERACTION_LABELS)),
-            _first_and_last_day(prepared),
-            _statistics(prepared, ["handle_time_seconds"], [*DESCRIPTIVE_STATISTICS, *FENCE_STATISTICS]),
+            counts_of(*labels).select(_line(F.col("counted"), F.lit("frequency"), F.coalesce(*labels), "count")),
+            _first_and_last_day(counts_of("recorded_date")),
+            _statistics(Distribution(times, [seconds], rows="count"), [*DESCRIPTIVE_STATISTICS, *FENCE_STATISTICS]),
         ]
     )
 
@@ -75,7 +89,8 @@ def explore_surveys(prepared: DataFrame) -> DataFrame:
     """Label and score frequencies, date range and score statistics."""
     counted = [*rules.SURVEY_LABELS, "csat_score"]
     rows = checkpoint_table(prepared.select(*counted, "recorded_date"))
-    return union_all([_frequencies(rows, counted), _first_and_last_day(rows), _statistics(rows, ["csat_score"])])
+    days, scores = rows.groupBy("recorded_date").count(), Distribution(rows, ["csat_score"])
+    return union_all([_frequencies(rows, counted), _first_and_last_day(days), _statistics(scores)])
 
 
 def explore_performance(prepared: DataFrame) -> DataFrame:
@@ -91,7 +106,8 @@ def explore_performance(prepared: DataFrame) -> DataFrame:
 def explore_schedule(prepared: DataFrame) -> DataFrame:
     """Rows per team and manager, date range, statistics of six measures, and the monthly adherence gap."""
     rows = checkpoint_table(prepared.drop("schedule_date"))
-    counts = _frequencies(rows, ["team_name", "manager_name"]).unionByName(_first_and_last_day(rows))
+    days = rows.groupBy("recorded_date").count()
+    counts = _frequencies(rows, ["team_name", "manager_name"]).unionByName(_first_and_last_day(days))
     gaps = {
         "value": F.round(mean(F.col("adherence_pct") - rules.ADHERENCE_BENCHMARK), 2),
         "measured": mean(measured("adherence_pct") - rules.ADHERENCE_BENCHMARK),

@@ -8,7 +8,6 @@ from tidydesk.exploration import charts, prepare, profiles
 from tidydesk.jobs.cleaning import store_clean_tables
 from tidydesk.plans.dataset import Dataset, Tables
 from tidydesk.session import side_by_side
-from tidydesk.sources.scratch import checkpoint_table
 from tidydesk.sources.warehouse import open_warehouse
 
 
@@ -36,9 +35,7 @@ def prepare_exploration(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def explore_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label frequencies, date range and handle-time statistics of the interactions."""
-    used = [*rules.INTERACTION_LABELS, "recorded_date", "interaction_time", "agent_location", "handle_time_seconds"]
-    facts = checkpoint_table(Dataset(spark, data_dir).interaction_facts().select(*used))
-    return profiles.explore_interactions(_with_handle_times(facts))
+    return profiles.explore_interactions(Dataset(spark, data_dir).interaction_facts())
 
 
 def explore_surveys(spark: SparkSession, data_dir: str) -> DataFrame:

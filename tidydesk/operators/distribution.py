@@ -49,9 +49,11 @@ class Distribution:
     Creating one scans the table once. Every result has a row per group and ``column_name``.
     """
 
-    def __init__(self, df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()):
+    def __init__(self, df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), rows: str | None = None):
+        """If the table is a summary already, its column ``rows`` says for how many rows each one stands."""
         self.keys = [*by, "column_name"]
-        values = df.unpivot(list(by), list(cols), "column_name", "value").withColumn("rows", F.lit(1))
+        weight = (F.col(rows) if rows else F.lit(1)).alias("rows")
+        values = df.unpivot([*by, weight], list(cols), "column_name", "value")
         if not by:
             # Weightless rows keep every column in the results even if the table is empty.
             names = df.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(cols))).alias("column_name"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidydesk.functions import ColumnOrName
 from tidydesk.functions.draws import DEFAULT_SEED, keyed_index
-from tidydesk.operators.distribution import quantiles
+from tidydesk.operators.distribution import Distribution
 
 OTHER_BAND = "OTHER"
 
@@ -83,12 +83,13 @@ def impute_date(
     return df.withColumn(col, F.coalesce(col, drawn))
 
 
-def impute_median(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+def impute_median(df: DataFrame, cols: Sequence[str], rows: str | None = None) -> DataFrame:
     """Fill each column's nulls with its exact median; a column without values stays null.
 
-    Exact types gain the one decimal place that the mean of two middle values may need.
+    Exact types gain the one decimal place that the mean of two middle values may need. In a
+    summary, the column ``rows`` says for how many rows each one stands.
     """
-    medians = quantiles(df, cols, {"median": 0.5})
+    medians = Distribution(df, cols, rows=rows).quantiles({"median": 0.5}).select("column_name", "median")
     median_type = medians.schema["median"].dataType
     return df.withColumns(
         {name: F.coalesce(name, F.lit(median).cast(median_type)) for name, median in medians.collect()}

@@ -87,8 +87,10 @@ _EXPECTATIONS = {
 }
 
 
-def _check(table: Table, clean: DataFrame, value_type: str, more: Iterable[Check] = ()) -> DataFrame:
-    """Count the rows with each fault, the expected months without a row, and the keys that repeat."""
+def _check(
+    table: Table, clean: DataFrame, value_type: str, more: Iterable[Check] = (), may_repeat: Column | bool = True
+) -> DataFrame:
+    """Count the rows with each fault, the expected months without a row, and repeated keys where ``may_repeat``."""
 
     def run(df: DataFrame, checks: list[Check]) -> DataFrame:
         return audit.run_checks(df, [check._replace(value=check.value.cast(value_type)) for check in checks])
@@ -100,7 +102,7 @@ def _check(table: Table, clean: DataFrame, value_type: str, more: Iterable[Check
     if not key:
         return counts
     repeats = audit.rule_violations({"duplicate_keys": F.col("count") > 1})
-    return counts.unionByName(run(clean.groupBy(*key).count(), repeats))
+    return counts.unionByName(run(clean.where(F.lit(may_repeat)).groupBy(*key).count(), repeats))
 
 
 def validate_clean(clean: Tables) -> DataFrame:
@@ -117,4 +119,6 @@ def cleaning_report(table: Table, clean: DataFrame) -> DataFrame:
     """
     ranged = [field.name for field in clean.schema if isinstance(field.dataType, NumericType | DateType)]
     overview = [*audit.row_count(), *audit.null_counts(clean.columns), *audit.value_ranges(ranged)]
-    return _check(table, clean, "string", overview)
+    # Right after suffixing, two interactions can share only an id that ends like a suffix.
+    may_repeat = F.col("interaction_id").rlike(r"_\d+\z") if table is INTERACTION else True
+    return _check(table, clean, "string", overview, may_repeat)
