@@ -55,6 +55,14 @@ def test_encoding_equals_tiktoken_and_decoding_restores_the_text(spark, vocabula
     assert bpe.encode(docs.limit(0), vocabulary).isEmpty()
 
 
+def test_every_character_is_split_as_tiktoken_splits_it(vocabulary, by_tiktoken):
+    # The contraction stays whole after a letter or digit, and loses its apostrophe to a symbol.
+    probes = [f" {chr(point)}'s" for point in range(0x40000) if not 0xD800 <= point < 0xE000]
+    texts = ["".join(probes[start : start + 4_096]) for start in range(0, len(probes), 4_096)]
+    found = vocabulary.encoder(packed=False)(pa.array(texts, pa.binary())).to_pylist()
+    assert [place for place, text in enumerate(texts) if found[place] != by_tiktoken(text)] == []
+
+
 def test_a_full_word_cache_changes_no_ids(vocabulary, by_tiktoken, monkeypatch):
     monkeypatch.setattr(token_ids, "_CACHE_BYTES", 500)
     encode, texts = vocabulary.encoder(packed=False), scrambled_texts(900)

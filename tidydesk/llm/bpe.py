@@ -12,10 +12,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from tidydesk.llm.batches import BatchFunction, batch_column, binary_array, flat_bytes, offsets_of, text_bytes
 from tidydesk.llm.token_ids import WordCache, flat_ids, ids_array, ids_type, join_ids
@@ -90,11 +91,12 @@ class Vocabulary:
         """A function from UTF-8 texts to their ids."""
         processor, pieces = self._load()
         whole = {piece: [place] for place, piece in enumerate(pieces)}
-        split = regex.compile(SPLIT_PATTERN).findall
+        # Pattern engines differ in their Unicode version; this one has the same letters and digits as tiktoken.
+        split = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
 
         def encode_words(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
             matches = [split(word) for word in words]
-            pre_tokens = [_letters(match.encode()) for found in matches for match in found]
+            pre_tokens = [_letters(match.encode()) for found in matches for match, _ in found]
             merged = processor.encode(pre_tokens, num_threads=1) if pre_tokens else []
             # A pre-token that is a token counts as that token, even if no chain of merges leads to it.
             places, offsets = join_ids(list(map(whole.get, pre_tokens, merged)))
