@@ -1,3 +1,4 @@
+import math
 from dataclasses import replace
 
 import numpy as np
@@ -26,7 +27,10 @@ def brute_force(rows: list[tuple], asking: list[int], k: int, score) -> list[tup
 
 
 def whole_product(a: np.ndarray, b: np.ndarray) -> int:
-    return int(np.floor(1024 * a) @ np.floor(1024 * b))
+    def in_64_bits(number: float) -> int:
+        return min(max(math.floor(number), -(2**63)), 2**63 - 1)
+
+    return in_64_bits(sum(in_64_bits(1024 * x) * in_64_bits(1024 * y) for x, y in zip(a.tolist(), b.tolist())))
 
 
 def cosine(a: np.ndarray, b: np.ndarray) -> float:
@@ -40,13 +44,16 @@ def test_threshold_search_equals_brute_force_across_shards_and_blocks(spark):
         (400, [0.0] * 4),
         (410, [1.0]),
         (420, []),
+        (421, [-1e9, 3.0]),
+        (430, [1e300]),
+        (440, [1e9, 0.0, -1e9]),
     ]
     rows += [rows[10], rows[11]]
-    vectors = frame(spark, VECTORS, [*rows, *UNUSABLE, (-10, [1e300])]).withColumns({"shard": F.lit(1), "id": F.lit(1)})
+    vectors = frame(spark, VECTORS, [*rows, *UNUSABLE]).withColumns({"shard": F.lit(1), "id": F.lit(1)})
     found = top_inner_products(
         vectors.where("vec_id % 10 = 0 OR vec_id < 0"), vectors, 7, shard_rows=90, block_queries=15
     )
-    assert tuples(found) == brute_force(rows, list(range(0, 430, 10)), 7, whole_product)
+    assert tuples(found) == brute_force(rows, list(range(0, 450, 10)), 7, whole_product)
 
 
 def test_the_threshold_stops_early_when_the_bound_allows():

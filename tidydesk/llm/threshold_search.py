@@ -18,8 +18,7 @@ from tidydesk.llm.vectors import BLOCK_QUERIES, SHARD_ROWS, best, finite_vectors
 
 SCALE = 1024
 
-# Vectors up to this length have inner products that fit 64 bits.
-_MAX_LENGTH = 3e9
+_LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 
 
 class SortedLists:
@@ -29,6 +28,14 @@ class SortedLists:
         self._vectors, self._ids = vectors, ids
         ascending = np.argsort(vectors.T, axis=1).astype(np.int32)
         self._lists = np.concatenate([ascending, ascending[:, ::-1]])
+        self._largest = np.abs(vectors.astype(float)).max(axis=0)
+
+    def _scores(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+        vectors = self._vectors.take(rows, axis=0)
+        if self._largest @ np.abs(query.astype(float)) < _HIGHEST / 2:
+            return vectors @ query
+        # Sums could overflow, so they are taken in Python's unbounded integers.
+        return (vectors.astype(object) @ query.astype(object)).clip(_LOWEST, _HIGHEST).astype(np.int64)
 
     def top(self, query: np.ndarray, own_id: int, k: int) -> tuple[np.ndarray, np.ndarray, int]:
         """The best ``k`` rows whose id is not ``own_id``, their scores, and how many rows were scored."""
@@ -45,16 +52,14 @@ class SortedLists:
             met[self._lists[lists, start:depth]] = True
             new = np.flatnonzero(met & unseen)
             unseen[new], scored = False, scored + len(new)
-            rows, scores = np.concatenate([rows, new]), np.concatenate(
-                [scores, self._vectors.take(new, axis=0) @ query]
-            )
+            rows, scores = np.concatenate([rows, new]), np.concatenate([scores, self._scores(new, query)])
             leading = best(scores, self._ids[rows], k)
             rows, scores = rows[leading], scores[leading]
 
             under_cursors = self._vectors[self._lists[lists, depth - 1], dimensions]
             bound = sum(map(mul, under_cursors.tolist(), query[dimensions].tolist()))
             # At an equal bound, an unseen row could still win the tie.
-            if len(rows) == k and bound < int(scores[-1]):
+            if len(rows) == k and max(bound, _LOWEST) < int(scores[-1]):
                 break
         return rows, scores, scored
 
@@ -67,8 +72,7 @@ def _search(k: int, queries: pa.Table, shard: pa.Table) -> list[tuple[np.ndarray
 
 
 def _quantised(df: DataFrame, scale: int, id_col: str, vector_col: str) -> DataFrame:
-    length = scale * F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    rows = finite_vectors(df, id_col, vector_col).where(length <= _MAX_LENGTH)
+    rows = finite_vectors(df, id_col, vector_col)
     return numbered(rows.withColumn("vector", F.transform("vector", lambda x: F.floor(x * scale))))
 
 
@@ -86,8 +90,8 @@ def top_inner_products(
 
     A component x counts as ``floor(scale * x)``, and ties go to the smaller id. Candidates with the query's id are
     its own and left out; otherwise repeated rows all take part, each query row with its own ranks. A shorter
-    vector counts as padded with zeros. A row takes no part if its id or vector is null, a component is null or
-    not finite, or its scaled length exceeds 3e9, beyond which scores could overflow. Other columns are ignored.
+    vector counts as padded with zeros. A row takes no part if its id or vector is null, or a component is null or
+    not finite. A component or score beyond 64 bits counts as the nearest that fits. Other columns are ignored.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
@@ -95,6 +99,5 @@ def top_inner_products(
     shards, blocks = pieces(rows.count(), shard_rows), pieces(asking.count(), block_queries)
     visits = asking.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     sharded = rows.withColumn("shard", F.pmod(F.xxhash64("number"), F.lit(shards)).cast("int"))
-    return meet(
-        visits, sharded, blocks, partial(_search, k), pa.int64(), k
-    ).select("query_id", "rank", "vec_id", "score")
+    found = meet(visits, sharded, blocks, partial(_search, k), pa.int64(), k)
+    return found.select("query_id", "rank", "vec_id", "score")
