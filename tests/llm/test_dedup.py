@@ -13,6 +13,7 @@ from tidydesk.llm import minhash, simhash
 from tidydesk.llm.components import connected_components
 from tidydesk.llm.passages import Sketcher
 from tidydesk.llm.substring_dedup import remove_repeats
+from tidydesk.llm.tables import join_summary, summarise
 from tidydesk.session import default_settings
 
 DOCS = "doc_id long, text string"
@@ -43,6 +44,19 @@ def test_components_of_chains_and_a_star_that_span_many_tasks_and_blocks(spark):
     assert tuples(found) == sorted((node, first) for node, first in expected.items() if node != first)
 
 
+@pytest.mark.parametrize("how, expected", [("inner", 5_990), ("left", 6_000)])
+def test_a_key_with_a_third_of_the_rows_stays_spread_without_adaptive_execution(spark, how, expected):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = session.range(6_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id")
+    summary = summarise(rows, "key", last=F.max("id")).where("last > 15")
+    joined = join_summary(rows, summary, "key", how)
+    assert tuples(joined) == tuples(rows.join(summary.select("key", "last"), "key", how))
+    per_task = [task["count"] for task in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == expected and max(per_task) < 1_000
+
+
 def plain_fingerprint(text: str | None) -> int:
     found = (text or "").encode().lower().split()
     shingles = [b" ".join(found[start : start + 3]) for start in range(max(len(found) - 2, bool(found)))]

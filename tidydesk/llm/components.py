@@ -3,8 +3,8 @@
 Every link points from its larger node to its smaller one. A pass moves each pointer on to the
 smallest node that its target points at, brings each node's pointers together, and replaces every block
 of pointers by stars around the smallest nodes that the block connects. Paths at least halve in a pass
-and the number of links never grows. No step groups by a star's centre, so a component that holds most
-of the graph is spread like any other.
+and the number of links never grows. The pointers at a large star's centre are never brought together,
+so a component that holds most of the graph is spread like any other.
 """
 
 from collections.abc import Iterator
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidydesk.llm.batches import map_batches
+from tidydesk.llm.tables import GROUP_ROWS, join_summary
 from tidydesk.sources.scratch import checkpoint_table, release_tables
 
 LINKS = "node long, component long"
@@ -47,10 +48,16 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch(list(held), ["node", "component"])
 
 
-def _weight(pointers: DataFrame) -> tuple:
-    """The number of pointers and the sum of their ends; any change by a pass lowers the pair."""
-    ends = F.col("node").cast("decimal(28,0)") + F.col("component")
-    return tuple(pointers.agg(F.count("*"), F.sum(ends)).first())
+def _junctions(pointers: DataFrame) -> DataFrame:
+    """The nodes that are pointed at or have several pointers, each with the smallest that it points ``onward`` at.
+
+    If none of them points onward, the pointers are separate stars, one for each component.
+    """
+    ends = pointers.select(F.col("node").alias("component"), F.col("component").alias("onward"))
+    ends = ends.unionByName(pointers.select("component"), allowMissingColumns=True)
+    counts = F.count_if(F.isnull("onward")).alias(GROUP_ROWS), F.count("onward").alias("own")
+    nodes = ends.groupBy("component").agg(*counts, F.min("onward").alias("onward"))
+    return nodes.where((F.col(GROUP_ROWS) > 0) | (F.col("own") > 1)).drop("own")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -59,16 +66,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     A node that is itself the smallest of its component has no row.
     """
     pointers = checkpoint_table(map_batches(links, _contract, LINKS))
-    weight, previous = _weight(pointers), None
-    while weight[0] and weight != previous:
-        onward = pointers.groupBy(F.col("node").alias("target")).agg(F.min("component").alias("onward"))
-        onward = checkpoint_table(onward)
-        moved = pointers.join(onward, F.col("component") == F.col("target"), "left")
-        moved = moved.select("node", F.coalesce("onward", "component"))
+    junctions = checkpoint_table(_junctions(pointers))
+    while not junctions.where("onward IS NOT NULL").isEmpty():
+        moved = join_summary(pointers, junctions, "component").select("node", F.coalesce("onward", "component"))
         by_node = moved.repartition("node").sortWithinPartitions("node")
         spent, pointers = pointers, checkpoint_table(map_batches(by_node, _contract, LINKS))
-        release_tables(spent, onward)
-        weight, previous = _weight(pointers), weight
+        release_tables(spent, junctions)
+        junctions = checkpoint_table(_junctions(pointers))
+    release_tables(junctions)
     return pointers
 
 

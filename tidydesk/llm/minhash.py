@@ -11,11 +11,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidydesk.llm.batches import flat_lists, map_batches
 from tidydesk.llm.components import LINKS, connected_components, stars, with_component
+from tidydesk.llm.tables import join_summary, summarise
 from tidydesk.llm.words import stir
 from tidydesk.sources.scratch import checkpoint_table
 
@@ -47,9 +48,8 @@ class Banding(NamedTuple):
         keys = np.tile(np.arange(self.bands, dtype=np.uint64) << np.uint64(32), (len(offsets) - 1, 1))
         if len(keys):
             short = (elements >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-            multipliers = stir(
-                np.arange(1, self.bands * self.rows + 1, dtype=np.uint64)
-            ).astype(np.uint32) | np.uint32(1)
+            numbers = np.arange(1, self.bands * self.rows + 1, dtype=np.uint64)
+            multipliers = stir(numbers).astype(np.uint32) | np.uint32(1)
             for number, multiplier in enumerate(multipliers):
                 band = number // self.rows
                 keys[:, band] = stir(keys[:, band] + np.minimum.reduceat(short * multiplier, offsets[:-1]))
@@ -62,21 +62,26 @@ def collisions(sets: DataFrame) -> DataFrame:
     The leader is the member with the most copies, the likeliest original of the others.
     """
     entries = sets.select("content", "copies", F.explode("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.max_by("content", "copies").alias("leader"))
-    return entries.drop("copies").join(checkpoint_table(buckets.where("size > 1")), "bucket")
+    buckets = summarise(entries, "bucket", size=F.count("*"), leader=F.max_by("content", "copies"))
+    return join_summary(entries.drop("copies"), checkpoint_table(buckets.where("size > 1")), "bucket")
 
 
-def _links_to_leaders(members: DataFrame, elements: DataFrame, threshold: float) -> DataFrame:
-    pairs = checkpoint_table(members.where("content != leader").select("content", "leader").distinct())
+def _links_to_leaders(members: DataFrame, elements: DataFrame, threshold: float, tile_side: int) -> DataFrame:
+    """Links from members to their leaders. The members of a large bucket are dealt over copies of its leader."""
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt = F.pmod("content", F.least(F.ceil(F.max("size") / tile_side), F.lit(tasks))).alias("salt")
+    pairs = checkpoint_table(members.where("content != leader").groupBy("content", "leader").agg(salt))
     leaders = elements.select(F.col("content").alias("leader"), F.col("elements").alias("others"))
+    copies = pairs.select("leader", "salt").distinct().join(leaders, "leader")
     common = F.size(F.array_intersect("elements", "others"))
     similar = common / (F.size("elements") + F.size("others") - common) >= threshold
-    return pairs.join(elements, "content").join(leaders, "leader").where(similar).select("content", "leader")
+    return pairs.join(elements, "content").join(copies, ["leader", "salt"]).where(similar).select("content", "leader")
 
 
-def _in_unsettled_buckets(members: DataFrame) -> DataFrame:
-    mixed = members.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed")).where("mixed")
-    return checkpoint_table(members.join(checkpoint_table(mixed.select("bucket")), "bucket"))
+def _in_unsettled_buckets(members: DataFrame, **stats: Column) -> DataFrame:
+    """The members of the buckets that span several clusters, with any ``stats`` of their bucket."""
+    buckets = summarise(members, "bucket", mixed=F.min("component") < F.max("component"), **stats)
+    return checkpoint_table(join_summary(members, checkpoint_table(buckets.where("mixed").drop("mixed")), "bucket"))
 
 
 def _without_hopeless(members: DataFrame, elements: DataFrame, threshold: float) -> DataFrame:
@@ -86,17 +91,14 @@ def _without_hopeless(members: DataFrame, elements: DataFrame, threshold: float)
     """
     sets = checkpoint_table(elements.join(members.select("content").distinct(), "content"))
     held = sets.select("content", F.explode("elements").alias("element"))
-    unique = held.groupBy("element").agg(
-        F.count("*").alias("sets"), F.min("content").alias("content")
-    ).where("sets = 1")
-    sizes = sets.select("content", F.size("elements").alias("length")).join(
-        unique.groupBy("content").count(), "content", "left"
-    )
+    holders = held.groupBy("element").agg(F.count("*").alias("sets"), F.min("content").alias("content"))
+    unique = holders.where("sets = 1").groupBy("content").count()
+    sizes = sets.select("content", F.size("elements").alias("length")).join(unique, "content", "left")
     sized = checkpoint_table(members.join(sizes, "content"))
-    shortest = checkpoint_table(sized.groupBy("bucket").agg(F.min("length").alias("shortest")))
+    shortest = checkpoint_table(summarise(sized, "bucket", shortest=F.min("length")))
     needed = (F.col("length") + F.greatest("shortest", threshold * F.col("length"))) * threshold / (1 + threshold)
     shared = F.col("length") - F.coalesce("count", F.lit(0))
-    return sized.join(shortest, "bucket").where(shared >= F.floor(needed)).select(*members.columns)
+    return join_summary(sized, shortest, "bucket").where(shared >= F.floor(needed)).select(*members.columns)
 
 
 def _overlaps(elements: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -130,13 +132,13 @@ def _links_in_tiles(members: DataFrame, elements: DataFrame, threshold: float, t
             yield pa.record_batch(list(np.concatenate(links, axis=1)), ["node", "component"])
 
     # The blocks of a bucket are numbered with those of the strays first, and only strays meet every block.
-    counts = [F.ceil(F.count_if(side) / tile_side) for side in (F.col("stray"), ~F.col("stray"))]
-    blocks = members.groupBy("bucket").agg(counts[0].alias("stray_blocks"), counts[1].alias("led_blocks"))
-    stray, stray_blocks = F.col("stray"), F.col("stray_blocks")
+    stray, stray_blocks = F.col("component") != F.col("leading"), F.col("stray_blocks")
+    of_strays, of_led = (F.ceil(F.count_if(side) / tile_side) for side in (stray, ~stray))
+    blocks = checkpoint_table(summarise(members, "bucket", stray_blocks=of_strays, led_blocks=of_led))
     block = F.when(stray, F.pmod("content", stray_blocks)).otherwise(stray_blocks + F.pmod("content", "led_blocks"))
     partners = F.sequence(F.lit(0), stray_blocks + F.when(stray, F.col("led_blocks")).otherwise(0) - 1)
     tiles = (
-        members.join(checkpoint_table(blocks), "bucket")
+        join_summary(members, blocks, "bucket")
         .join(elements, "content")
         .withColumn("partner", F.explode(partners))
         .groupBy("bucket", F.least(block, "partner"), F.greatest(block, "partner"))
@@ -151,11 +153,10 @@ def clusters(members: DataFrame, elements: DataFrame, threshold: float, tile_sid
     ``members`` comes from :func:`collisions`, and ``elements`` has each member's ``content`` and distinct
     ``elements``. The result is that of :func:`connected_components`.
     """
-    led = connected_components(_links_to_leaders(members, elements, threshold))
-    leaders = with_component(members.where("size > 2"), "leader", led).withColumnRenamed("component", "leading")
-    labelled = with_component(leaders, "content", led)
-    stray = (F.col("component") != F.col("leading")).alias("stray")
-    unsettled = _in_unsettled_buckets(checkpoint_table(labelled.select("bucket", "content", "component", stray)))
+    led = connected_components(_links_to_leaders(members, elements, threshold, tile_side))
+    labelled = checkpoint_table(with_component(members.where("size > 2").drop("size"), "content", led))
+    leading = F.max(F.when(F.col("content") == F.col("leader"), F.col("component")))
+    unsettled = _in_unsettled_buckets(labelled, leading=leading).drop("leader")
     if unsettled.isEmpty():
         return led
     contenders = _in_unsettled_buckets(_without_hopeless(unsettled, elements, threshold))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tidydesk.llm.batches import batch_column, text_bytes
 from tidydesk.llm.components import connected_components, with_component
-from tidydesk.llm.tables import one_row_per_key, row_key, unused_name
+from tidydesk.llm.tables import join_summary, one_row_per_key, row_key, summarise, unused_name
 from tidydesk.sources.scratch import checkpoint_result, checkpoint_table
 
 SHINGLE_WORDS = 3
@@ -111,10 +111,10 @@ def _grouped(
 
     hashed = batch_column(docs.sparkSession, lambda: of_batch, text_bytes(text_col), "long")
     rows = checkpoint_table(docs.select(label.alias("label"), hashed.alias("fingerprint")))
-    distinct = checkpoint_table(rows.groupBy("fingerprint").agg(F.min("label").alias("first")))
+    distinct = checkpoint_table(summarise(rows, "fingerprint", first=F.min("label")))
     components = connected_components(close_pairs(distinct, max_distance, check_bits))
-    members = with_component(distinct, "fingerprint", components)
-    return rows, members.drop("first"), members.groupBy("component").agg(F.min("first").alias("first"))
+    members = checkpoint_table(with_component(distinct, "fingerprint", components))
+    return rows, members.drop("first"), summarise(members, "component", first=F.min("first"))
 
 
 def near_duplicate_groups(
@@ -131,8 +131,8 @@ def near_duplicate_groups(
     stay. A null id is never the smallest, unless its group has no other. Other columns are ignored.
     """
     rows, members, firsts = _grouped(docs, F.col(id_col), text_col, shingle_words, max_distance, check_bits)
-    labels = checkpoint_table(members.join(checkpoint_table(firsts), "component").drop("component"))
-    return rows.join(labels, "fingerprint").select(
+    labels = checkpoint_table(join_summary(members, checkpoint_table(firsts), "component").drop("component"))
+    return join_summary(rows, labels, "fingerprint").select(
         F.col("label").alias(id_col),
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.col("first").alias("component_id"),

@@ -15,7 +15,7 @@ from tidydesk.llm import minhash
 from tidydesk.llm.batches import batch_column, text_bytes
 from tidydesk.llm.components import with_component
 from tidydesk.llm.passages import CUT, SKETCH, WINDOWS, Sketcher, cut_spans, quote_spans
-from tidydesk.llm.tables import one_row_per_key, row_key, unused_name
+from tidydesk.llm.tables import join_summary, one_row_per_key, row_key, summarise, unused_name
 from tidydesk.sources.scratch import checkpoint_result, checkpoint_table, release_tables
 
 MIN_WORDS = 50
@@ -38,15 +38,15 @@ def _distinct_paragraphs(paragraphs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _with_first_id(pieces: DataFrame) -> DataFrame:
     """Add ``first_id``, the earliest document with the same content, or null if no other document has it."""
-    ids = pieces.groupBy("content").agg(F.min("row.id").alias("first_id"), F.max("row.id").alias("last_id"))
-    return pieces.join(checkpoint_table(ids.where("first_id < last_id").drop("last_id")), "content", "left")
+    ids = summarise(pieces, "content", first_id=F.min("row.id"), last_id=F.max("row.id"))
+    return join_summary(pieces, checkpoint_table(ids.where("first_id < last_id").drop("last_id")), "content", "left")
 
 
 def _shared_runs(runs: DataFrame) -> DataFrame:
     """Runs that an earlier document has whole, marked ``repeated``, and those that may share some windows."""
-    differ = [(F.min(name) < F.max(name)).alias(alias) for name, alias in (("row.id", "shared"), ("content", "varied"))]
-    seeds = checkpoint_table(runs.groupBy("seed").agg(*differ).where("shared").drop("shared"))
-    shared = _with_first_id(checkpoint_table(runs.join(seeds, "seed").drop("seed")))
+    differ = {"shared": F.min("row.id") < F.max("row.id"), "varied": F.min("content") < F.max("content")}
+    seeds = checkpoint_table(summarise(runs, "seed", **differ).where("shared").drop("shared"))
+    shared = _with_first_id(checkpoint_table(join_summary(runs, seeds, "seed").drop("seed")))
     repeated = F.coalesce(F.col("row.id") > F.col("first_id"), F.lit(False))
     return shared.where(repeated | F.col("varied")).select(*_PLACE, repeated.alias("repeated"))
 

@@ -5,7 +5,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+GROUP_ROWS = "group_rows"
+
 _LAST_ID = 2**63 - 1
+# A key is hot if it has more rows than an average task of a shuffle, divided by this.
+_HOT_KEYS_PER_TASK = 10
 
 
 def unused_name(df: DataFrame, name: str) -> str:
@@ -42,3 +46,22 @@ def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
     sortable = [_column(name) for name, kind in df.dtypes if "map<" not in kind and kind != "variant"]
     number = F.row_number().over(Window.partitionBy(key).orderBy(*sortable))
     return df.withColumn(place, number).where(F.col(place) == 1).drop(place)
+
+
+def summarise(rows: DataFrame, key: str, **stats: Column) -> DataFrame:
+    """One row per key with the named aggregates, and with its number of rows for :func:`join_summary`."""
+    return rows.groupBy(key).agg(F.count("*").alias(GROUP_ROWS), *[stat.alias(name) for name, stat in stats.items()])
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows, ``inner`` or ``left``, to a stored summary of their keys, however many of them one key holds.
+
+    The rows of hot keys are not shuffled; their summaries are broadcast to them. Only ten keys for each shuffle
+    partition can be hot, so for columns of fixed width that broadcast has a bound that no data can break. The
+    summary may lack keys, but not those with many rows. ``rows`` is read twice, so it should be cheap.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total = summary.agg(F.sum(GROUP_ROWS)).first()[0] or 0
+    is_hot = F.col(GROUP_ROWS) > total // (_HOT_KEYS_PER_TASK * tasks)
+    hot, ordinary = F.broadcast(summary.where(is_hot).drop(GROUP_ROWS)), summary.where(~is_hot).drop(GROUP_ROWS)
+    return rows.join(hot, key, "left_anti").join(ordinary, key, how).unionByName(rows.join(hot, key))
