@@ -12,7 +12,7 @@ from tidydesk.operators import ordering
 from tidydesk.operators.joins import fill_from_lookup, with_group_stats
 from tidydesk.plans.agents import agent_lookup, agent_lookup_from_raw
 from tidydesk.plans.dataset import Dataset
-from tidydesk.plans.surveys import fill_names
+from tidydesk.plans.surveys import fill_names, with_answer_counts
 from tidydesk.reports.volume import interaction_cube
 from tidydesk.session import default_settings
 from tidydesk.streaming.plans import LOOKUP_SALTS
@@ -43,6 +43,14 @@ def test_copies_are_dropped_before_the_shuffle_too(data, view):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan_of(getattr(data, view)()))
 
 
+def test_answers_join_contacts_without_shuffling_them_again(spark, data, awkward_dir):
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        counted = with_answer_counts(data.contacts(linked=True), data.survey_facts())
+        checked = QUERIES["survey_link_check"](spark, awkward_dir)
+        # One shuffle drops the copies of each table, and one takes the answers to their contacts.
+        assert [plan_of(joined).count("Exchange") for joined in (counted, checked)] == [3, 3]
+
+
 def test_reports_read_only_the_columns_they_use(spark, data, awkward_dir):
     durations = {"handle_time_seconds", "hold_time_seconds", "wrap_time_seconds"}
     monthly = QUERIES["monthly_interactions"](spark, awkward_dir)

@@ -188,3 +188,41 @@ def test_correlations_need_both_sides_to_vary(run):
     assert figures["kc_quiz_score", "resolution_rate"] == (3, None, None)
     assert figures["comms_audit_score", "observed_aht"] == (4, None, None)
     assert figures["kc_quiz_score", "avg_csat"] == (0, None, None)
+
+
+def test_a_team_day_entered_twice_does_not_double_its_contacts(run):
+    contacts = [
+        {"handle_time_seconds": 7200.0},
+        {"interaction_id": "C1", "handle_time_seconds": 3600.0},
+        {"handle_time_seconds": 9999.0, "call_disposition": "abandoned", "team_name": " TEAM ALPHA"},
+        {"handle_time_seconds": 1800.0, "interaction_date": "2025-03-05"},
+        {"interaction_date": "some day"},
+    ]
+    days = [
+        {},
+        {"schedule_date": "03/04/2025", "agents_present": 3.0, "actual_hours": 8.0},
+        {"schedule_date": "2025-03-06", "agents_present": None},
+        {"schedule_date": "2025-03-07", "actual_hours": 0.0},
+    ]
+    assert tuples(run("team_day_workload", interaction=contacts, schedule_adherence=days)) == [
+        ("Team Alpha", date(2025, 3, 4), 2, 2, 1, 2, 40, 5),
+        ("Team Alpha", date(2025, 3, 5), 0, 1, 0, 0.5, None, None),
+        ("Team Alpha", date(2025, 3, 6), 1, 0, 0, 0, None, None),
+        ("Team Alpha", date(2025, 3, 7), 1, 0, 0, 0, 0, None),
+    ]
+
+
+def test_strict_kpis_leave_out_copies_sentinels_and_default_labels(run):
+    contacts = [
+        {},
+        {"interaction_id": "C1", "handle_time_seconds": 101.0},
+        {"handle_time_seconds": 9999.0, "callback_flag": "maybe", "call_disposition": " "},
+        {"handle_time_seconds": 0.0, "callback_flag": " Y", "call_disposition": "resolved"},
+    ]
+    answers = having("dsat_flag", "YES", "no", None, "y")
+    assert tuples(run("placeholder_impact", interaction=contacts, survey_report=answers)) == [
+        ("avg_handle", 2600, 300, 4, 1),
+        ("callback_rate", 50, 50, 4, 2),
+        ("dsat_rate", 25, 50, 4, 2),
+        ("resolution_rate", 75, 100, 4, 2),
+    ]

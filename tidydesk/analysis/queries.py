@@ -27,7 +27,7 @@ def contact_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def csat_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How satisfaction varies with the outcome, channel, shift, topic and hold time of the rated contact."""
     data = Dataset(spark, data_dir)
-    return customers.csat_drivers(data.survey_facts(), data.contacts())
+    return customers.csat_drivers(data.survey_facts(), data.contacts(linked=True))
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:

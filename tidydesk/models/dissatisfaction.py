@@ -48,9 +48,11 @@ def contact_risk(contacts: DataFrame, surveys: DataFrame, warehouse: Warehouse,
     """
     own_traits = _contact_traits()
     traits = [*own_traits, "agent_pace"]
-    described = contacts.select("interaction_id", "recorded_date", *named({"agent": folded("agent_id"), **own_traits}))
+    shown = ["interaction_id", "recorded_date", "surveys", "dsat_surveys"]
+    answered = with_answer_counts(contacts, surveys)
+    described = answered.select(*shown, *named({"agent": folded("agent_id"), **own_traits}))
     is_earlier = F.col("recorded_date") < train_before.isoformat()
-    rows = _with_agent_pace(checkpoint_table(with_answer_counts(described, surveys).drop("points")), is_earlier)
+    rows = _with_agent_pace(checkpoint_table(described), is_earlier)
     outcomes = F.create_map(F.lit(True), F.sum("dsat_surveys"), F.lit(False), F.sum("surveys") - F.sum("dsat_surveys"))
     kinds = (
         rows.where(is_earlier & (F.col("surveys") > 0))
@@ -64,7 +66,7 @@ def contact_risk(contacts: DataFrame, surveys: DataFrame, warehouse: Warehouse,
     model = StoredClassifier(warehouse, "contact_risk")
     model.train(hasher.transform(kinds), regularization=0.005)
     scored = model.score(hasher.transform(rows.where(~is_earlier)), "risk")
-    return scored.select("interaction_id", "recorded_date", "surveys", "dsat_surveys", "risk")
+    return scored.select(*shown, "risk")
 
 
 def comment_risk(raw_surveys: DataFrame, warehouse: Warehouse, train_before: date) -> DataFrame:

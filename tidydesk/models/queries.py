@@ -20,7 +20,7 @@ LAST_KNOWN_DAY = date(2026, 4, 2)
 def weighted_csat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Satisfaction with the answers weighted to the real mix of channels, outcomes and countries."""
     data = Dataset(spark, data_dir)
-    return weighting.weighted_csat(data.survey_facts(), data.contacts(through="call_disposition"))
+    return weighting.weighted_csat(data.survey_facts(), data.contacts(through="call_disposition", linked=True))
 
 
 def adjusted_agent_handle_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def dsat_risk(
 ) -> DataFrame:
     """The chance that each recent contact left the customer dissatisfied, answered or not."""
     data = Dataset(spark, data_dir)
-    contacts = data.contacts(through="callback_flag")
+    contacts = data.contacts(through="callback_flag", linked=True)
     return dissatisfaction.contact_risk(contacts, data.survey_facts(), open_warehouse(spark, output_dir), train_before)
 
 

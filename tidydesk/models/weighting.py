@@ -37,7 +37,7 @@ def weighted_csat(surveys: DataFrame, contacts: DataFrame, iterations: int = ITE
     Spark reduces both tables to one row per combination of labels. The label sets are fixed and
     make at most 63 combinations, so the fitting itself is plain arithmetic.
     """
-    answered = with_answer_counts(contacts.select("interaction_id", *MARGINS), surveys)
+    answered = with_answer_counts(contacts, surveys)
     counts = {"contacts": F.count("*"), **sums_of(["surveys", "points"])}
     cells = checkpoint_table(group_summary(answered, MARGINS, counts))
 

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tidydesk.functions import ColumnOrName
@@ -16,6 +16,11 @@ def ascending(cols: Iterable[str]) -> list[Column]:
     return [F.asc_nulls_last(name) for name in cols]
 
 
+def first_rows(df: DataFrame, window: WindowSpec) -> DataFrame:
+    """The first row in each partition of an ordered window."""
+    return df.withColumn("_place", F.row_number().over(window)).where("_place = 1").drop("_place")
+
+
 def dedup_keep_first(
     df: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName] | None = None
 ) -> DataFrame:
@@ -23,8 +28,7 @@ def dedup_keep_first(
 
     Spark applies the limit before the shuffle too, so a hot key sends one row per input task.
     """
-    place = F.row_number().over(group_window(keys).orderBy(*(order or ascending(df.columns))))
-    return df.withColumn("_place", place).where("_place = 1").drop("_place")
+    return first_rows(df, group_window(keys).orderBy(*(order or ascending(df.columns))))
 
 
 def drop_arriving_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

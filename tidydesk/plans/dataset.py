@@ -73,10 +73,14 @@ class Dataset:
         """The clean interactions without their ids."""
         return self._clean(INTERACTION, interactions.interaction_facts, interactions.FACT_COLUMNS)
 
-    def contacts(self, through: str = "business_domain") -> DataFrame:
-        """Each interaction once, with the columns up to and including ``through``."""
-        rows = self._clean(INTERACTION, lambda raw: interactions.contacts(raw, through))
-        return rows.where("copy_rank = 1").select(*interactions.contact_columns(through))
+    def contacts(self, through: str = "business_domain", linked: bool = False) -> DataFrame:
+        """Each interaction once, with the columns up to and including ``through``.
+
+        If ``linked``, they also have the columns by which survey answers join them most cheaply.
+        """
+        rows = self._clean(INTERACTION, lambda raw: interactions.contacts(raw, through, linked))
+        first = interactions.with_link(rows.where("copy_rank = 1"))
+        return first.select(*interactions.contact_columns(through, linked))
 
     def agents(self) -> DataFrame:
         """The agent lookup, written out so that a join knows whether it is small enough to broadcast."""

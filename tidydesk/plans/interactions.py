@@ -9,14 +9,14 @@ Three views of the result differ in what they cost, so a caller takes the cheape
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidydesk import rules
 from tidydesk.functions.dates import epoch_seconds, parse_date, time_of_day
 from tidydesk.functions.numbers import fits_bigint
 from tidydesk.functions.text import folded, merge_name
-from tidydesk.operators.dedup import ascending, dedup_keep_first, dedup_suffix
+from tidydesk.operators.dedup import ascending, dedup_suffix, first_rows
 from tidydesk.operators.impute import impute_date
 from tidydesk.operators.repair import (
     coerce_types,
@@ -32,6 +32,9 @@ FACT_COLUMNS = [
     name for name in INTERACTION.clean.names if name not in ("interaction_id", "copy_rank", "interaction_date")
 ]
 
+# What the copies of an interaction, and the answers about it, have in common: the folded id and its hash.
+LINK = ["link_hash", "link_id"]
+
 _DEFAULTS = {
     "manager_name": rules.OLD_PLACEHOLDER_MANAGER,
     "team_name": rules.PLACEHOLDER_TEAM,
@@ -124,9 +127,22 @@ def _raw_columns(through: str) -> list[str]:
     return INTERACTION.raw.names[: INTERACTION.raw.names.index(through) + 1]
 
 
-def contact_columns(through: str) -> list[str]:
-    """The clean columns that the raw columns up to and including ``through`` decide."""
-    return [name for name in INTERACTION.clean.names if _DERIVED_FROM.get(name, name) in _raw_columns(through)]
+def contact_columns(through: str, linked: bool = False) -> list[str]:
+    """The clean columns that the raw columns up to and including ``through`` decide, and LINK if ``linked``."""
+    decided = [name for name in INTERACTION.clean.names if _DERIVED_FROM.get(name, name) in _raw_columns(through)]
+    return [*decided, *LINK] if linked else decided
+
+
+def with_link(rows: DataFrame) -> DataFrame:
+    """Add the LINK columns, unless the rows have them.
+
+    Rows that kept them when their copies were dropped are partitioned by them already, so a join on them
+    shuffles only its other side. The hash spares the sorts most text comparisons.
+    """
+    if set(LINK) <= set(rows.columns):
+        return rows
+    link = folded("interaction_id")
+    return rows.withColumns(dict(zip(LINK, (F.xxhash64(link), link))))
 
 
 def _copy_order(through: str) -> list[Column]:
@@ -139,19 +155,20 @@ def first_copies(raw: DataFrame, through: str = "business_domain") -> DataFrame:
     Ties between copies are broken column by column, so later columns cannot change the earlier
     ones. Not comparing them keeps them out of the scan and the shuffle.
     """
-    return dedup_keep_first(drop_incomplete(raw, requirements()), [folded("interaction_id")], _copy_order(through))
+    complete = with_link(drop_incomplete(raw, requirements()))
+    return first_rows(complete, Window.partitionBy(*LINK).orderBy(*_copy_order(through)))
 
 
-def contacts(raw: DataFrame, through: str = "business_domain") -> DataFrame:
+def contacts(raw: DataFrame, through: str = "business_domain", linked: bool = False) -> DataFrame:
     """Each interaction once: the clean rows with ``copy_rank`` 1, in the :func:`contact_columns`."""
-    return clean_unique(first_copies(raw, through)).select(*contact_columns(through))
+    return clean_unique(first_copies(raw, through)).select(*contact_columns(through, linked))
 
 
 def contact_register(raw: DataFrame, through: str = "business_domain") -> DataFrame:
     """One row for every id that was delivered: its contact, or ``is_contact`` false if cleaning kept none."""
-    rows = raw.withColumn("is_contact", is_complete())
-    first = dedup_keep_first(rows, [folded("interaction_id")], [F.desc("is_contact"), *_copy_order(through)])
-    return clean_unique(first).select(*contact_columns(through), "is_contact")
+    rows = with_link(raw).withColumn("is_contact", is_complete())
+    first = first_rows(rows, Window.partitionBy(*LINK).orderBy(F.desc("is_contact"), *_copy_order(through)))
+    return clean_unique(first).select(*contact_columns(through, linked=True), "is_contact")
 
 
 def real_handle_time() -> Column:

@@ -20,6 +20,7 @@ from tidydesk.operators.repair import (
     update_columns,
 )
 from tidydesk.operators.summaries import group_summary
+from tidydesk.plans.interactions import LINK, with_link
 from tidydesk.schemas import BIGINT, SMALL_AMOUNT, SURVEY
 
 _NAME_DEFAULTS = {"agent_name": rules.PLACEHOLDER_AGENT, "manager_name": rules.NEW_PLACEHOLDER_MANAGER}
@@ -99,6 +100,5 @@ def with_answer_counts(contacts: DataFrame, surveys: DataFrame) -> DataFrame:
     Answers are summed per contact first, so both sides of the join have each id only once.
     """
     counts = {"surveys": F.count("*"), "dsat_surveys": F.count_if(is_dissatisfied()), "points": F.sum("csat_score")}
-    answers = group_summary(surveys, [folded("interaction_id").alias("_link")], counts)
-    linked = contacts.join(answers, folded("interaction_id") == F.col("_link"), "left")
-    return linked.drop("_link").fillna(0, ["surveys", "dsat_surveys"])
+    answers = group_summary(with_link(surveys), LINK, counts)
+    return with_link(contacts).join(answers, LINK, "left").drop(*LINK).fillna(0, ["surveys", "dsat_surveys"])

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tidydesk.functions.aggregates import total
 from tidydesk.functions.text import folded
 from tidydesk.operators.summaries import group_summary
+from tidydesk.plans.interactions import LINK, with_link
 from tidydesk.sources.scratch import checkpoint_table
 
 RELINK_DAYS = 7
@@ -17,7 +18,7 @@ def check_links(surveys: DataFrame, register: DataFrame) -> DataFrame:
     ``register`` is the contact register, which also knows the ids that cleaning dropped.
     """
     contact = F.struct("is_contact", "person_id", "agent_id", "recorded_date")
-    contacts = register.select(folded("interaction_id").alias("_link"), contact.alias("contact"))
+    contacts = with_link(register).select(*LINK, contact.alias("contact"))
     lag = F.when(F.col("contact.is_contact"), F.datediff("recorded_date", "contact.recorded_date"))
     status = (
         F.when(F.isnull("contact"), "orphan")
@@ -27,7 +28,7 @@ def check_links(surveys: DataFrame, register: DataFrame) -> DataFrame:
         .when(lag < 0, "before_contact")
         .otherwise("ok")
     )
-    return surveys.join(contacts, folded("interaction_id") == F.col("_link"), "left").select(
+    return with_link(surveys).join(contacts, LINK, "left").select(
         "survey_id", "interaction_id", status.alias("status"), lag.alias("lag_days")
     )
 
