@@ -13,8 +13,9 @@ from tidydesk.llm import minhash, simhash
 from tidydesk.llm.components import connected_components
 from tidydesk.llm.passages import Sketcher
 from tidydesk.llm.substring_dedup import remove_repeats
-from tidydesk.llm.tables import join_summary, summarise
+from tidydesk.llm.tables import join_summary, one_row_per_key, row_key, summarise
 from tidydesk.session import default_settings
+from tidydesk.sources.scratch import checkpoint_table
 
 DOCS = "doc_id long, text string"
 
@@ -57,6 +58,16 @@ def test_a_key_with_a_third_of_the_rows_stays_spread_without_adaptive_execution(
     assert sum(per_task) == expected and max(per_task) < 1_000
 
 
+def test_texts_meet_their_stored_keys_in_one_shuffle(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    keyed = frame(session, DOCS, [(1, "a"), (1, "a"), (1, "b"), (None, None)])
+    keyed = keyed.withColumn("row", row_key("doc_id", "text"))
+    joined = one_row_per_key(keyed, "row").join(checkpoint_table(keyed.select("row").distinct()), "row")
+    shuffles_of_both_sides = joined._jdf.queryExecution().executedPlan().toString().count("Exchange")
+    assert shuffles_of_both_sides == 2 and joined.count() == 3
+
+
 def plain_fingerprint(text: str | None) -> int:
     found = (text or "").encode().lower().split()
     shingles = [b" ".join(found[start : start + 3]) for start in range(max(len(found) - 2, bool(found)))]

@@ -37,7 +37,8 @@ def restoring_columns(df: DataFrame, used: Sequence[str], step: Callable[[DataFr
 def row_key(id_col: str, text_col: str) -> Column:
     """``(id, variant)``, which tells rows apart unless both id and text are equal. A null id sorts last."""
     known_id = F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST_ID))
-    return F.struct(known_id.alias("id"), F.xxhash64(text_col).alias("variant"))
+    # Stored keys have nullable fields. A join would cast any other key to that type, and shuffle its rows anew.
+    return F.struct(known_id, F.xxhash64(text_col)).cast("struct<id: bigint, variant: bigint>")
 
 
 def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
