@@ -128,9 +128,27 @@ def test_targets_out_of_reach_warn_and_give_the_nearest_rates(described):
     assert rates["books"] == 1 and rates["forum"] < 0.01 and 0.6 < rates["web"] < 0.8
 
 
-def test_flattened_weights_pool_the_sources_that_are_not_named(spark):
+def test_flattened_weights_name_every_source_with_tokens(spark):
     docs = frame(spark, "source string, n_tokens long", [("a", 100), ("b", 9), ("c", 4), (None, 16), ("d", None)])
-    assert mixing.flattened_weights(docs, 0.5, named_sources=1) == {"a": 10, None: 9}
+    assert dict(mixing.flattened_weights(docs, 0.5).collect()) == {"a": 10, "b": 3, "c": 2, None: 4}
+
+
+def test_every_source_of_a_long_tail_meets_its_own_target(spark):
+    sizes = {**{f"site{rank}": 250_000 for rank in range(150)}, "mid": 160_000, "low": 10_000, "": 40_000, None: 90_000}
+    halves = [{"prose": 0.9, "code": 0.1}, {"prose": 0.2, "code": 0.8}]
+    rows = [(source, tokens // 2, posteriors) for source, tokens in sizes.items() for posteriors in halves]
+    docs = frame(spark, DESCRIBED, [(doc_id, *row) for doc_id, row in enumerate(rows)])
+    mixture = mixing.Mixture({"prose": 0.6, "code": 0.4}, mixing.flattened_weights(docs, 0.5), size=0.5)
+    with warnings.catch_warnings():
+        warnings.simplefilter("error", UserWarning)
+        rated = mixing.with_rates(docs.withColumn("shifts", F.lit("mine")), mixture).collect()
+    drawn = {source: sum(row.rate * row.n_tokens for row in rated if row.source == source) for source in sizes}
+    total, weights = 0.5 * sum(sizes.values()), sum(tokens**0.5 for tokens in sizes.values())
+    assert (drawn["low"] / sizes["low"]) / (drawn["mid"] / sizes["mid"]) == pytest.approx(4, rel=2e-3)
+    assert drawn == pytest.approx({source: total * tokens**0.5 / weights for source, tokens in sizes.items()}, rel=1e-3)
+    of_code = sum(row.rate * row.n_tokens * row.posteriors["code"] for row in rated)
+    assert of_code == pytest.approx(0.4 * total, rel=1e-3)
+    assert [row.shifts for row in rated] == ["mine"] * len(rows)
 
 
 def test_the_domain_model_predicts_unseen_labels(spark, samples):

@@ -4,8 +4,9 @@ A classifier gives each document a posterior over the domains. Its source is kno
 With these memberships m, its tokens t and a sampling rate r, the expected totals are the sum of r t m. The rates
 start equal, and projected gradient descent moves them until the totals fit the targets in least squares.
 
-Each step moves every rate by ``m . shift`` for one short vector ``shift``. Tasks get these vectors and replay the
-steps, so no rates are stored or collected, and a lost task simply starts again.
+Each step moves every rate by ``m . shift``. The domains' shifts are one short vector a step. Sources can be as many
+as the rows, so their targets, totals and shifts stay in a table that is joined to the rows. Tasks replay the steps
+from both, so no rates are stored or collected, and a lost task simply starts again.
 """
 
 import string
@@ -13,21 +14,21 @@ import warnings
 import zlib
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidydesk.functions.draws import DEFAULT_SEED, keyed_uniform
-from tidydesk.llm.batches import batch_column, list_array, map_batches, strings, struct_array, text_bytes
+from tidydesk.llm.batches import batch_column, flat_lists, list_array, map_batches, strings, struct_array, text_bytes
 from tidydesk.llm.classifier import FEATURES, TextClassifier, Training, draw_sample, lowest_keys
-from tidydesk.llm.tables import unused_name
+from tidydesk.llm.tables import GROUP_ROWS, join_summary, summarise, unused_name
 from tidydesk.llm.words import stir
-from tidydesk.sources.scratch import checkpoint_table, releasing_scratch
+from tidydesk.sources.scratch import checkpoint_table, release_tables, releasing_scratch
 
 MAX_RATE = 4.0
-NAMED_SOURCES = 100
 TOLERANCE = 1e-3
 MAX_STEPS = 100
 # Few words say anything about a domain, which calls for a strong L1 penalty.
@@ -38,6 +39,8 @@ _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(
 _STEM_BYTES = 6
 _SHARE_STEPS = 12
 _RIDGE = 1e-2
+# A source's rows meet its shifts in blocks of about this many, so that a large source is spread over the tasks.
+_BLOCK_ROWS = 1_000
 
 
 def word_features(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -104,118 +107,203 @@ def with_posteriors(docs: DataFrame, model: TextClassifier, text_col: str = "tex
     return docs.withColumn(name, described).withColumns(outputs).drop(name)
 
 
-def flattened_weights(
-    docs: DataFrame, exponent: float, named_sources: int = NAMED_SOURCES, source_col: str = "source"
-) -> dict[str | None, float]:
-    """Weigh each source by its ``n_tokens`` to a power, which below 1 favours the small ones.
-
-    The largest sources are named, and the weights of all others and of null are summed under ``None``.
-    """
+def flattened_weights(docs: DataFrame, exponent: float, source_col: str = "source") -> DataFrame:
+    """Each ``source``, null included, and its ``weight``: its ``n_tokens`` to a power. Below 1, small ones gain."""
     by_source = docs.groupBy(F.col(source_col).cast("string").alias("source"))
-    weights = by_source.agg(F.pow(F.sum("n_tokens"), exponent).alias("weight")).where("weight > 0")
-    named = dict(weights.dropna().orderBy(F.desc("weight"), "source").limit(named_sources).collect())
-    others = weights.where(F.col("source").isNull() | ~F.col("source").isin(list(named)))
-    return {**named, None: others.agg(F.sum("weight")).first()[0] or 0.0}
+    return by_source.agg(F.pow(F.sum("n_tokens"), exponent).alias("weight")).where("weight > 0")
+
+
+def _joinable(source: Column) -> Column:
+    """A source's name as a key that is never null, and that tells null from every name."""
+    return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit(""))
+
+
+def _matrix(lists: pa.Array, width: int) -> np.ndarray:
+    return flat_lists(lists)[0].reshape(len(lists), width)
+
+
+def _sums(vectors: str, width: int, factor: Column | float = 1.0) -> Column:
+    """The aggregate sum of vectors, each times its ``factor``."""
+    sums = [F.coalesce(F.sum(F.col(vectors)[place] * factor), F.lit(0.0)) for place in range(width)]
+    return F.array(*sums).cast("array<double>")
 
 
 @dataclass(frozen=True)
 class Mixture:
     """What to draw: relative weights of ``domains`` and of ``sources``, and the ``size`` as a share of all tokens.
 
-    Either set of weights may be empty. Sources that are not named, and null, share the weight under ``None``, or
-    get none. The weight of a domain or source without tokens goes to the others. No rate exceeds ``max_rate``.
+    ``sources`` is a table of ``source, weight`` of any length, in which null is a source like any other and missing
+    ones get no weight. Or it is a mapping, in which null and the sources not named share the weight under ``None``,
+    or get none. Either set of weights may be empty. The weight of a domain or source without tokens goes to the
+    others. No rate exceeds ``max_rate``.
     """
 
     domains: Mapping[str, float]
-    sources: Mapping[str | None, float]
+    sources: DataFrame | Mapping[str | None, float]
     size: float = 1.0
     max_rate: float = MAX_RATE
 
     def __post_init__(self) -> None:
-        if min(self.size, self.max_rate, *self.domains.values(), *self.sources.values()) < 0:
+        if isinstance(self.sources, DataFrame):
+            lowest = self.sources.agg(F.min("weight")).first()[0] or 0
+        else:
+            lowest = min(self.sources.values(), default=0)
+        if min(self.size, self.max_rate, *self.domains.values(), lowest) < 0:
             raise ValueError("Weights, size and max_rate cannot be negative.")
 
-    @property
-    def _source_weights(self) -> dict[str | None, float]:
-        return {None: 0.0, **self.sources}
-
-    def inputs(self, source_col: str) -> Column:
-        """What the fit needs of a row."""
-        places = [F.lit(value) for place, name in enumerate(self._source_weights) if place for value in (name, place)]
-        source = F.try_element_at(F.create_map(*places).cast("map<string, int>"), F.col(source_col).cast("string"))
+    def source_key(self, source_col: str) -> Column:
+        """The key under which a row's source has its weight."""
+        source = F.col(source_col).cast("string")
+        if isinstance(self.sources, DataFrame):
+            return _joinable(source)
+        return _joinable(F.when(source.isin([name for name in self.sources if name is not None]), source))
+
+    def source_weights(self, spark: SparkSession) -> DataFrame:
+        """The ``weight`` under each such key, ``source``."""
+        weights = self.sources
+        if not isinstance(weights, DataFrame):
+            listed = {"source": list(weights), "weight": list(weights.values())}
+            schema = pa.schema({"source": pa.string(), "weight": pa.float64()})
+            weights = spark.createDataFrame(pa.table(listed, schema))
+        by_key = weights.groupBy(_joinable(F.col("source")).alias("source"))
+        return by_key.agg(F.sum(F.col("weight").cast("double")).alias("weight"))
+
+    def inputs(self) -> list[Column]:
+        """What the fit needs of a row, besides its source."""
         posteriors = [F.coalesce(F.try_element_at("posteriors", F.lit(name)), F.lit(0.0)) for name in self.domains]
-        return F.struct(
+        return [
             F.greatest(F.col("n_tokens").cast("double"), F.lit(0.0)).alias("tokens"),
             F.array(*posteriors).cast("array<double>").alias("posteriors"),
-            F.coalesce(source, F.lit(0)).alias("source"),
-        )
+        ]
+
+
+class _Descent(NamedTuple):
+    """What every task is told: the first and the highest rate, the number of domains, and their shifts so far."""
+
+    first_rate: float
+    max_rate: float
+    width: int
+    shifts: tuple[np.ndarray, ...] = ()
 
-    def memberships(self, inputs: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows' tokens, and their memberships of each domain and then each source."""
-        posteriors = inputs.field("posteriors").flatten().to_numpy().reshape(len(inputs), len(self.domains))
-        sources = np.eye(len(self._source_weights))[inputs.field("source").to_numpy()]
-        return inputs.field("tokens").to_numpy(), np.hstack([posteriors, sources])
-
-    def targets(self, available: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """From the tokens that each domain and source has: the tokens wanted of it, and whether it has a target."""
-        of_domains, of_sources = np.split(available, [len(self.domains)])
-        wanted, counts = [], []
-        for weights, tokens in ((self.domains, of_domains), (self._source_weights, of_sources)):
-            shares = np.array(list(weights.values()), float) * (tokens > 0)
-            wanted.append(shares / (shares.sum() or 1) * self.size * of_sources.sum())
-            counts.append((tokens > 0) & shares.any())
-        return np.concatenate(wanted), np.concatenate(counts)
-
-    def rates(self, memberships: np.ndarray, shifts: Sequence[np.ndarray]) -> np.ndarray:
+    def rates(self, posteriors: pa.Array, source_shifts: pa.Array) -> np.ndarray:
         """Replay the descent. The rows are the rates, and the point beyond them that Nesterov's momentum leads to."""
-        rates = ahead = np.full(len(memberships), min(self.size, self.max_rate))
-        for step, shift in enumerate(shifts):
-            previous, rates = rates, np.clip(ahead + memberships @ shift, 0, self.max_rate)
+        memberships, own = _matrix(posteriors, self.width), _matrix(source_shifts, len(self.shifts))
+        rates = ahead = np.full(len(memberships), self.first_rate, float)
+        for step, shift in enumerate(self.shifts):
+            previous, rates = rates, np.clip(ahead + memberships @ shift + own[:, step], 0, self.max_rate)
             ahead = rates + step / (step + 3) * (rates - previous)
         return np.stack([rates, ahead])
 
 
-def _token_totals(inputs: DataFrame, mixture: Mixture, shifts: Sequence[np.ndarray] | None) -> np.ndarray:
-    """Tokens by domain and source: for both rows of the replayed rates or, without shifts, for each membership."""
-    width = len(mixture.domains) + len({None, *mixture.sources})
-    shape = (width if shifts is None else 2, width)
+def _targets(inputs: DataFrame, mixture: Mixture) -> tuple[DataFrame, np.ndarray, np.ndarray, np.ndarray]:
+    """The stored table of sources; and each domain's tokens, the tokens wanted of it, and whether it has a target.
+
+    A source's row has the same as ``tokens``, ``wanted`` and ``counts``, and its tokens by domain as ``overlap``.
+    """
+    width, has_tokens = len(mixture.domains), F.col("tokens") > 0
+    held = summarise(inputs, "source", tokens=F.sum("tokens"), overlap=_sums("posteriors", width, F.col("tokens")))
+    weighed = held.join(mixture.source_weights(inputs.sparkSession), "source", "left")
+    weighed = checkpoint_table(weighed.withColumn("weight", F.when(has_tokens, F.col("weight"))).fillna(0, "weight"))
+    tokens, weight, available = weighed.agg(F.sum("tokens"), F.sum("weight"), _sums("overlap", width)).first()
+    drawn, available = mixture.size * (tokens or 0.0), np.array(available, float)
+    columns = {
+        "wanted": F.col("weight") / (weight or 1) * drawn,
+        "counts": has_tokens & F.lit(bool(weight)),
+        "blocks": F.ceil(F.col(GROUP_ROWS) / _BLOCK_ROWS),
+        "shifts": F.array().cast("array<double>"),
+        "previous": F.lit(float("inf")),
+    }
+    sources = checkpoint_table(weighed.withColumns(columns).drop("weight"))
+    release_tables(weighed)
+    shares = np.array(list(mixture.domains.values()), float) * (available > 0)
+    return sources, available, shares / (shares.sum() or 1) * drawn, (available > 0) & shares.any()
+
+
+def _gram(rows: DataFrame, vectors: str, width: int, factor: Column) -> np.ndarray:
+    """The sum of the vectors' outer products with themselves, each times its ``factor``."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(shape)
+        totals = np.zeros((width, width))
         for batch in batches:
-            tokens, memberships = mixture.memberships(batch["inputs"])
-            totals += (memberships.T if shifts is None else mixture.rates(memberships, shifts)) * tokens @ memberships
+            matrix = _matrix(batch[vectors], width)
+            totals += matrix.T * batch["factor"].to_numpy() @ matrix
         yield pa.record_batch({"cell": np.flatnonzero(totals), "total": totals[totals != 0]})
 
-    summed = map_batches(inputs, add_up, "cell long, total double").groupBy("cell").agg(F.sum("total"))
-    totals = np.zeros(shape)
-    for cell, total in summed.collect():
-        totals.flat[cell] = total
-    return totals
+    cells = map_batches(rows.select(vectors, factor.alias("factor")), add_up, "cell long, total double")
+    gram = np.zeros((width, width))
+    for cell, total in cells.groupBy("cell").agg(F.sum("total")).collect():
+        gram.flat[cell] = total
+    return gram
+
 
+def _with_totals(rows: DataFrame, sources: DataFrame, descent: _Descent) -> DataFrame:
+    """Add each source's tokens by domain and then in all: ``reached`` at the replayed rates, and ``ahead`` of them."""
+    names, length = ("reached", "ahead"), descent.width + 1
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            coded, totals = batch["source"].dictionary_encode(), {}
+            memberships = np.column_stack([_matrix(batch["posteriors"], descent.width), np.ones(len(batch))])
+            for name, rates in zip(names, descent.rates(batch["posteriors"], batch["shifts"])):
+                sums = np.zeros((len(coded.dictionary), length))
+                np.add.at(sums, coded.indices.to_numpy(), (rates * batch["tokens"].to_numpy())[:, None] * memberships)
+                totals[name] = list_array(sums.ravel(), np.arange(len(sums) + 1) * length)
+            yield pa.record_batch({"source": coded.dictionary, **totals})
+
+    shifts = sources.select("source", "shifts", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    fields = "source string, reached array<double>, ahead array<double>"
+    parts = map_batches(rows.join(shifts, ["source", "block"]).drop("block"), add_up, fields)
+    kept = [F.first(name, ignorenulls=True).alias(name) for name in sources.columns if name != "source"]
+    by_source = parts.unionByName(sources, allowMissingColumns=True).groupBy("source")
+    return by_source.agg(*kept, *[_sums(name, length).alias(name) for name in names])
+
+
+def _descend(inputs: DataFrame, mixture: Mixture, tolerance: float, max_steps: int) -> tuple[_Descent, DataFrame]:
+    """The domains' shifts, and a stored summary of the sources with their ``shifts``."""
+    width = len(mixture.domains)
+    sources, available, wanted, counts = _targets(inputs, mixture)
+    rows = join_summary(inputs, sources.select("source", GROUP_ROWS, "blocks"), "source")
+    rows = checkpoint_table(rows.withColumn("block", F.monotonically_increasing_id() % F.col("blocks")).drop("blocks"))
 
-def _descend(inputs: DataFrame, mixture: Mixture, tolerance: float, max_steps: int) -> list[np.ndarray]:
-    gram = _token_totals(inputs, mixture, None)
-    available = gram[len(mixture.domains) :].sum(axis=0)
-    wanted, counts = mixture.targets(available)
     # Errors are weighted by the inverse of the Gram matrix. Large and small domains then converge alike, and a
-    # step of length 1 can never overshoot.
+    # step of length 1 can never overshoot. A row has one source, so the sources' block of that matrix is diagonal.
+    # Eliminating it leaves a system of the domains alone, whose solution gives each source's shift exactly.
+    inverse = F.when(F.col("counts"), 1 / ((1 + _RIDGE) * F.col("tokens"))).otherwise(0.0)
+    gram = _gram(rows, "posteriors", width, F.col("tokens")) - _gram(sources, "overlap", width, inverse)
     inner, weighting = np.ix_(counts, counts), np.zeros_like(gram)
     weighting[inner] = np.linalg.inv(gram[inner] + _RIDGE * np.diag(available[counts]))
     slack = tolerance * np.where(wanted > 0, wanted, available)
 
-    shifts, previous = [], np.full(len(wanted), np.inf)
+    total, error = F.col("reached")[width], F.col("wanted") - F.col("ahead")[width]
+    own_slack = tolerance * F.when(F.col("wanted") > 0, F.col("wanted")).otherwise(F.col("tokens"))
+    progress = [
+        F.count_if(F.col("counts") & (F.abs(total - F.col("wanted")) > own_slack)),
+        F.count_if(F.col("counts") & (F.abs(total - F.col("previous")) > own_slack / 10)),
+        F.array(_sums("reached", width), _sums("ahead", width), _sums("overlap", width, inverse * error)),
+    ]
+
+    descent = _Descent(min(mixture.size, mixture.max_rate), mixture.max_rate, width)
+    stored, previous, is_met = sources, np.full(width, np.inf), False
     for _ in range(max_steps):
-        reached, ahead = _token_totals(inputs, mixture, shifts)
-        if np.all((np.abs(reached - wanted) <= slack)[counts]):
-            return shifts
-        if np.all((np.abs(reached - previous) <= slack / 10)[counts]):
+        spent, stored = stored, checkpoint_table(_with_totals(rows, sources, descent))
+        release_tables(spent)
+        sources = stored
+        missed, moving, vectors = stored.agg(*progress).collect()[0]
+        reached, ahead, by_sources = np.array(vectors, float)
+        is_met = not missed and np.all((np.abs(reached - wanted) <= slack)[counts])
+        if is_met or (not moving and np.all((np.abs(reached - previous) <= slack / 10)[counts])):
             break
-        shifts, previous = [*shifts, weighting @ (wanted - ahead)], reached
-    warnings.warn(
-        "The mixture's targets were not met; the rates are the nearest found within their bounds.", stacklevel=3
-    )
-    return shifts
+        shift = weighting @ (wanted - ahead - by_sources)
+        by_domains = sum(F.col("overlap")[place] * value for place, value in enumerate(shift.tolist()))
+        stepped = {"shifts": F.array_append("shifts", inverse * (error - by_domains)), "previous": total}
+        sources = stored.withColumns(stepped).drop("reached", "ahead")
+        descent, previous = descent._replace(shifts=(*descent.shifts, shift)), reached
+    release_tables(rows)
+    if not is_met:
+        warnings.warn(
+            "The mixture's targets were not met; the rates are the nearest found within their bounds.", stacklevel=3
+        )
+    return descent, sources.select("source", GROUP_ROWS, "shifts")
 
 
 def with_rates(
@@ -229,19 +317,23 @@ def with_rates(
 ) -> DataFrame:
     """Add the fitted ``rate``, and ``copies``: the rate rounded up or down by a draw that ``keys`` decide.
 
-    ``docs`` has the columns of :func:`with_posteriors`. They are read once a step, so they should be stored.
+    ``docs`` has the columns of :func:`with_posteriors`. They are read several times, so they should be stored.
     The fit ends when each total is within ``tolerance`` of its target, relatively, and warns if it cannot get
     there. A row without tokens has the rate 0. Every row stays, and equal rows get equal results.
     """
-    shifts = _descend(docs.select(mixture.inputs(source_col).alias("inputs")), mixture, tolerance, max_steps)
+    source = mixture.source_key(source_col)
+    descent, sources = _descend(docs.select(source.alias("source"), *mixture.inputs()), mixture, tolerance, max_steps)
 
     def replay(inputs: pa.StructArray) -> pa.Array:
-        tokens, memberships = mixture.memberships(inputs)
+        rates = descent.rates(inputs.field("posteriors"), inputs.field("shifts"))[0]
         # Sums arrive in any order, and rounding keeps their last bits out of the result.
-        return pa.array(np.round(mixture.rates(memberships, shifts)[0], 9) * (tokens > 0))
+        return pa.array(np.round(rates, 9) * (inputs.field("tokens").to_numpy() > 0))
 
-    rate = batch_column(docs.sparkSession, lambda: replay, mixture.inputs(source_col), "double")
-    rated = docs.withColumn("rate", rate)
+    key, shifts = (unused_name(docs, name) for name in ("source_key", "shifts"))
+    joined = join_summary(docs.withColumn(key, source), sources.toDF(key, GROUP_ROWS, shifts), key)
+    inputs = F.struct(*mixture.inputs(), F.col(shifts).alias("shifts"))
+    rate = batch_column(docs.sparkSession, lambda: replay, inputs, "double")
+    rated = joined.withColumn("rate", rate).drop(key, shifts)
     return rated.withColumn("copies", F.floor(F.col("rate") + keyed_uniform(keys, "mixture", seed)).cast("int"))
 
 
