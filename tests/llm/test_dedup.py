@@ -160,7 +160,9 @@ def test_repeated_passages_go_and_everything_else_stays(spark):
         (10, long, ""),
         (11, None, None),
         (12, "", None),
-        (None, f"{passage} tail", "tail"),
+        # As a whole, this line is a near copy of the short lines of 7, while the next is not.
+        (None, f"{passage} tail", ""),
+        (None, f"{passage} {prose(11, 30)}", prose(11, 30)),
     ]
     docs = frame(spark, f"{DOCS}, cut string", cases[::-1]).withColumns(
         {"row": F.lit(1), "removed_chars": F.lit("old")}
@@ -175,15 +177,46 @@ def test_repeated_passages_go_and_everything_else_stays(spark):
         assert row.removed_chars == len(original or "") - len(row.text or "")
 
 
-def test_removed_windows_equal_brute_force(spark):
-    # Lines shorter than a window hold no paragraph, and so few different words repeat at every length.
+def wrapped(text: str, *breaks: int) -> str:
+    return "\n".join(" ".join(text.split()[start:end]) for start, end in zip((0, *breaks), (*breaks, None)))
+
+
+def test_near_copies_made_of_short_lines_go(spark):
+    passage, other = prose(1, 67), prose(2, 90)
+    cases = [
+        (wrapped(passage, 31, 57), None),
+        (f"{wrapped(edited(passage, 33), 31, 57)}\n{prose(3, 60)}", prose(3, 60)),
+        (f"{prose(4, 60)}\n{wrapped(edited(passage, 25), 20, 40)}", prose(4, 60)),
+        (f"{wrapped(edited(prose(1, 57), 28), 31)}\n{prose(5, 40)}", prose(5, 40)),
+        (f"kept\n{edited(passage, 40)}", "kept"),
+        # With and without its last line, this paragraph is nearly the same, but it is no copy of itself.
+        (wrapped(other, 44, 88), None),
+        (wrapped(edited(other, 10, 30, 50, 70), 44, 88), None),
+        (wrapped(prose(1, 49), 31), None),
+    ]
+    found = remove_repeats(frame(spark, DOCS, enumerate(text for text, _ in cases)))
+    assert [text for _, text in tuples(found, "doc_id", "text")] == [cut or text for text, cut in cases]
+
+
+def test_removed_windows_and_paragraphs_equal_brute_force(spark):
+    # Each word has a line of its own, and so few different words repeat at every length.
     draw = random.Random(3)
     docs = [draw.choices(["a", "b", "c"], [8, 3, 1], k=draw.randrange(70)) for _ in range(120)]
-    expected, seen = [], set()
-    for own in docs:
-        windows = [tuple(own[start : start + 12]) for start in range(len(own) - 11)]
-        gone = {start + step for start, window in enumerate(windows) if window in seen for step in range(12)}
+    shingles = {
+        (doc, start, end): {tuple(own[place : place + 5]) for place in range(start, end - 4)}
+        for doc, own in enumerate(docs)
+        for start in range(0, len(own) - 11, 12)
+        for end in (start + 12, len(own))
+        if end - start < 24
+    }
+    links = [(a, b) for (a, x), (b, y) in combinations(shingles.items(), 2) if len(x & y) / len(x | y) >= 0.8]
+    spans = [span for span, first in smallest_reachable(shingles, links).items() if span != first]
+    expected, seen = [], {}
+    for doc, own in enumerate(docs):
+        for start in range(len(own) - 11):
+            if seen.setdefault(tuple(own[start : start + 12]), doc) < doc:
+                spans.append((doc, start, start + 12))
+        gone = {place for holder, start, end in spans if holder == doc for place in range(start, end)}
         expected.append([word for place, word in enumerate(own) if place not in gone])
-        seen.update(windows)
     found = remove_repeats(frame(spark, DOCS, enumerate(map("\n".join, docs))), min_words=12)
     assert [text.split() for _, text in tuples(found, "doc_id", "text")] == expected

@@ -1,5 +1,7 @@
 """What substring deduplication does to texts inside a task: sketch them, quote from them, and cut them.
 
+A *paragraph* is a line of ``min_words`` words or more, or adjacent shorter lines that have as many together.
+
 A *window* is ``min_words`` consecutive words. Its *seed* is the smallest hash among its stretches of half that
 length, so equal windows have equal seeds, and neighbouring windows mostly share theirs. A *run* is all the
 consecutive windows that have one seed. (Schleimer, Wilkerson and Aiken, "Winnowing", 2003.)
@@ -47,9 +49,28 @@ class Sketcher:
     shingle_words: int
     banding: Banding
 
+    def _paragraph_edges(self, words: Words) -> np.ndarray:
+        """The paragraphs' first words, and the words after their last.
+
+        Short lines are joined from the last long line on, until they have enough words. Lines left over may or may
+        not belong to the paragraph before them, so that one is listed both without and with them.
+        """
+        lines = words.line_firsts
+        is_long = np.diff(lines) >= self.min_words
+        is_border = np.isin(lines, np.concatenate([words.firsts, lines[:-1][is_long], lines[1:][is_long]]))
+        edges, border, first = [], 0, 0
+        for end, at_border in zip(lines[1:].tolist(), is_border[1:].tolist()):
+            if end - first >= self.min_words:
+                edges.append((first, end))
+                first = end
+            elif at_border and first > border:
+                edges.append((edges[-1][0], end))
+            if at_border:
+                border = first = end
+        return np.array(edges, np.int64).reshape(-1, 2).T
+
     def _paragraphs(self, words: Words) -> pa.Array:
-        is_long = np.diff(words.line_firsts) >= self.min_words
-        firsts, ends = words.line_firsts[:-1][is_long], words.line_firsts[1:][is_long]
+        firsts, ends = self._paragraph_edges(words)
         counts = ends - firsts - self.shingle_words + 1
         shingles, offsets = words.grams(self.shingle_words)[spanned(firsts, counts)], offsets_of(counts)
         buckets = self.banding.buckets(shingles, offsets)
@@ -67,7 +88,7 @@ class Sketcher:
         return _pieces(words, firsts, lasts, content, seed=seeds[edges[:-1]].view(np.int64))
 
     def sketch(self, texts: pa.Array) -> pa.Array:
-        """Each text's long paragraphs with their MinHash buckets, and its runs with their seeds."""
+        """Each text's paragraphs with their MinHash buckets, and its runs with their seeds."""
         words = Words(texts)
         return struct_array(paragraphs=self._paragraphs(words), runs=self._runs(words))
 

@@ -62,13 +62,14 @@ def _quotes(texts: DataFrame, places: DataFrame) -> DataFrame:
 def _similar_paragraphs(
     firsts: DataFrame, members: DataFrame, quotes: DataFrame, sketcher: Sketcher, similarity: float
 ) -> DataFrame:
-    """The places of all paragraphs but the first in each cluster."""
+    """The places of all paragraphs but the first in each cluster, which stays at either of its lengths."""
     shingles = batch_column(quotes.sparkSession, lambda: sketcher.shingles, F.col("quote"), "array<bigint>")
     elements = checkpoint_table(quotes.select("content", F.array_distinct(shingles).alias("elements")))
     clusters = minhash.clusters(members, elements, similarity)
     clustered = checkpoint_table(with_component(firsts, "content", clusters).select("component", *_PLACE))
-    kept = clustered.groupBy("component").agg(F.min(F.struct(*_PLACE)).alias("first")).select("first.*")
-    return clustered.select(*_PLACE).join(kept, _PLACE, "left_anti")
+    kept = clustered.groupBy("component").agg(F.min(F.struct("row", "start")).alias("first"))
+    later = clustered.join(kept.select("component", "first.*"), ["component", "row", "start"], "left_anti")
+    return later.select(*_PLACE)
 
 
 def _repeated_windows(quotes: DataFrame, sketcher: Sketcher) -> DataFrame:
@@ -118,8 +119,9 @@ def remove_repeats(
 
     What goes, with the white space on one side of it:
 
-    * a paragraph, that is, a line of ``min_words`` words or more, which is connected to an earlier one by links
-      of at least ``similarity`` in their shingles. A link right at that value is found with probability ``recall``;
+    * a paragraph which is connected to an earlier one by links of at least ``similarity`` in their shingles. A link
+      right at that value is found with probability ``recall``. A paragraph is a line of ``min_words`` words or
+      more; adjacent shorter lines are joined in order until they have as many. Paragraphs are compared as wholes;
     * any ``min_words`` consecutive words that a document with a smaller id has too, whatever the line breaks.
 
     Words are compared without case, by 64-bit hashes. Spans are code point offsets in the original text, from 0,
