@@ -1,4 +1,4 @@
-"""From raw documents to token ids: filter by language, deduplicate twice, mix, and encode.
+"""From raw documents to token ids: filter by language, deduplicate twice, mix, encode, and decode as a check.
 
 Each stage takes what the one before kept. All but the last return the columns of ``documents``.
 """
@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidydesk.llm import bpe, language, mixing, simhash, substring_dedup
+from tidydesk.llm.batches import text_bytes
 from tidydesk.llm.queries import RANK_FILE, rated_for_mixing
-from tidydesk.llm.tables import restoring_columns
+from tidydesk.llm.tables import restoring_columns, unused_name
 from tidydesk.llm.token_ids import tokenizer_file
 from tidydesk.sources.parquet import read_parquet
 from tidydesk.sources.scratch import checkpoint_result, release_tables
@@ -53,9 +54,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids`` and their number, ``n_tokens``."""
-    encoded = bpe.encode(docs, bpe.Vocabulary.from_file(tokenizer_file(RANK_FILE)))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
+    """Replace each text by its ``token_ids``, their number ``n_tokens``, and ``round_trip``: do they decode to it?"""
+    vocabulary, decoded = bpe.Vocabulary.from_file(tokenizer_file(RANK_FILE)), unused_name(docs, "decoded")
+    coded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary, bytes_col=decoded)
+    outputs = {"n_tokens": F.size("token_ids").cast("long"), "round_trip": F.col(decoded) == text_bytes("text")}
+    return coded.withColumns(outputs).drop("text", decoded)
 
 
 STAGES = [

@@ -1,7 +1,8 @@
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.support import frame
+from tests.llm.texts import ODD_TEXTS
+from tests.support import frame, tuples
 from tidydesk.llm import bpe
 from tidydesk.llm.queries import RANK_FILE
 from tidydesk.llm.token_ids import tokenizer_file
@@ -45,6 +46,17 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, samples):
     assert dict(decoded.select("doc_id", F.col("decoded").cast("string")).collect()) == mixed
 
 
+def test_the_last_stage_tells_whether_the_ids_decode_to_the_text(spark, monkeypatch):
+    docs = frame(spark, "doc_id long, text string", enumerate(ODD_TEXTS)).withColumn("decoded", F.lit("mine"))
+    encoded = corpus_pipeline.encode_tokens(spark, docs, "")
+    assert encoded.columns == ["doc_id", "decoded", "token_ids", "n_tokens", "round_trip"]
+    assert tuples(encoded, "decoded", "round_trip") == [("mine", True)] * len(ODD_TEXTS)
+
+    # These wrong ids are made up for the test.
+    monkeypatch.setattr(bpe, "encode", lambda rows, _: rows.withColumn("token_ids", F.array(F.lit(70), F.lit(71))))
+    assert tuples(corpus_pipeline.encode_tokens(spark, docs, ""), "round_trip") == [(False,)] * len(ODD_TEXTS)
+
+
 def test_an_empty_corpus(spark, samples, tmp_path):
     for table in ("documents", "labels"):
         read_parquet(spark, str(samples / "sf0.001"), table).limit(0).write.parquet(str(tmp_path / f"{table}.parquet"))
