@@ -198,6 +198,23 @@ def test_near_copies_made_of_short_lines_go(spark):
     assert [text for _, text in tuples(found, "doc_id", "text")] == [cut or text for text, cut in cases]
 
 
+def test_repeats_inside_one_document_go_and_the_first_stays_whole(spark):
+    before, between, after = f"{prose(1, 20)} {prose(2, 50)}", prose(3, 30), prose(4, 20)
+    twice = (1, f"{before} {between} {prose(2, 50)} {after}", f"{before} {between} {after}")
+    cases = [
+        twice,
+        twice,
+        (2, f"{prose(5, 49)} and {prose(5, 49)}", None),
+        (3, " ".join([prose(6, 70)] * 3), prose(6, 70)),
+        # The windows of a refrain overlap their own copies.
+        (4, " ".join([prose(7, 10)] * 9), None),
+        (5, " ".join([prose(8, 10)] * 30), " ".join([prose(8, 10)] * 5)),
+        (6, " ".join([prose(9, 30)] * 4), " ".join([prose(9, 30)] * 2)),
+    ]
+    found = remove_repeats(frame(spark, DOCS, [case[:2] for case in cases]))
+    assert tuples(found, "doc_id", "text") == [(doc_id, cut or text) for doc_id, text, cut in cases]
+
+
 def test_removed_windows_and_paragraphs_equal_brute_force(spark):
     # Each word has a line of its own, and so few different words repeat at every length.
     draw = random.Random(3)
@@ -210,11 +227,11 @@ def test_removed_windows_and_paragraphs_equal_brute_force(spark):
         if end - start < 24
     }
     links = [(a, b) for (a, x), (b, y) in combinations(shingles.items(), 2) if len(x & y) / len(x | y) >= 0.8]
-    spans = [span for span, first in smallest_reachable(shingles, links).items() if span != first]
+    spans = [span for span, first in smallest_reachable(shingles, links).items() if span[:2] != first[:2]]
     expected, seen = [], {}
     for doc, own in enumerate(docs):
         for start in range(len(own) - 11):
-            if seen.setdefault(tuple(own[start : start + 12]), doc) < doc:
+            if seen.setdefault(tuple(own[start : start + 12]), (doc, start + 12)) <= (doc, start):
                 spans.append((doc, start, start + 12))
         gone = {place for holder, start, end in spans if holder == doc for place in range(start, end)}
         expected.append([word for place, word in enumerate(own) if place not in gone])

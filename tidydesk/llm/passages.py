@@ -4,7 +4,8 @@ A *paragraph* is a line of ``min_words`` words or more, or adjacent shorter line
 
 A *window* is ``min_words`` consecutive words. Its *seed* is the smallest hash among its stretches of half that
 length, so equal windows have equal seeds, and neighbouring windows mostly share theirs. A *run* is all the
-consecutive windows that have one seed. (Schleimer, Wilkerson and Aiken, "Winnowing", 2003.)
+consecutive windows that have one seed, in parts of ``min_words`` windows at most. (Schleimer, Wilkerson and Aiken,
+"Winnowing", 2003.)
 
 Spans are UTF-8 byte offsets, except in the result of :func:`cut_spans`.
 """
@@ -82,6 +83,9 @@ class Sketcher:
         seeds = _sliding_minimum(words.grams(seed_words), self.min_words - seed_words + 1)[windows]
         is_edge = np.ones(len(windows) + 1, bool)
         is_edge[1:-1] = (seeds[1:] != seeds[:-1]) | (np.diff(words.texts[windows]) > 0)
+        # A refrain keeps one seed throughout. Cut into parts, no run holds both a window and a later copy beside it.
+        lengths = np.diff(np.flatnonzero(is_edge))
+        is_edge[:-1] = spanned(np.zeros_like(lengths), lengths) % self.min_words == 0
         edges = np.flatnonzero(is_edge)
         content = range_sums(words.grams(self.min_words)[windows], edges[:-1], edges[1:])
         firsts, lasts = windows[edges[:-1]], windows[edges[1:] - 1] + self.min_words - 1

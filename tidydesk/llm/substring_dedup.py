@@ -8,14 +8,14 @@ Both work on hashes. Equal pieces are merged before anything is compared, and te
 that their hashes leave in doubt.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidydesk.llm import minhash
 from tidydesk.llm.batches import batch_column, text_bytes
 from tidydesk.llm.components import with_component
 from tidydesk.llm.passages import CUT, SKETCH, WINDOWS, Sketcher, cut_spans, quote_spans
-from tidydesk.llm.tables import join_summary, one_row_per_key, row_key, summarise, unused_name
+from tidydesk.llm.tables import GROUP_ROWS, join_summary, one_row_per_key, row_key, summarise, unused_name
 from tidydesk.sources.scratch import checkpoint_result, checkpoint_table, release_tables
 
 MIN_WORDS = 50
@@ -36,19 +36,24 @@ def _distinct_paragraphs(paragraphs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return firsts, checkpoint_table(paragraphs.select(*_PLACE).join(firsts, _PLACE, "left_anti"))
 
 
-def _with_first_id(pieces: DataFrame) -> DataFrame:
-    """Add ``first_id``, the earliest document with the same content, or null if no other document has it."""
-    ids = summarise(pieces, "content", first_id=F.min("row.id"), last_id=F.max("row.id"))
-    return join_summary(pieces, checkpoint_table(ids.where("first_id < last_id").drop("last_id")), "content", "left")
+def _with_repeated(pieces: DataFrame, **stats: Column) -> DataFrame:
+    """Mark as ``repeated`` the pieces that begin after the first one with their content has ended.
+
+    Any ``stats`` of a content are added too, or null if no other piece has it.
+    """
+    contents = summarise(pieces, "content", first=F.min(F.struct("row", "end")), **stats)
+    joined = join_summary(pieces, checkpoint_table(contents.where(F.col(GROUP_ROWS) > 1)), "content", "left")
+    is_later = (F.col("row") > F.col("first.row")) | (F.col("start") >= F.col("first.end"))
+    return joined.withColumn("repeated", F.coalesce(is_later, F.lit(False))).drop("first")
 
 
 def _shared_runs(runs: DataFrame) -> DataFrame:
-    """Runs that an earlier document has whole, marked ``repeated``, and those that may share some windows."""
-    differ = {"shared": F.min("row.id") < F.max("row.id"), "varied": F.min("content") < F.max("content")}
-    seeds = checkpoint_table(summarise(runs, "seed", **differ).where("shared").drop("shared"))
-    shared = _with_first_id(checkpoint_table(join_summary(runs, seeds, "seed").drop("seed")))
-    repeated = F.coalesce(F.col("row.id") > F.col("first_id"), F.lit(False))
-    return shared.where(repeated | F.col("varied")).select(*_PLACE, repeated.alias("repeated"))
+    """Runs that have occurred whole before, marked ``repeated``, and those that may share some windows."""
+    seeds = summarise(runs, "seed", varied=F.min("content") < F.max("content")).where(F.col(GROUP_ROWS) > 1)
+    shared = checkpoint_table(join_summary(runs, checkpoint_table(seeds), "seed").drop("seed"))
+    # A run that recurs in its first row may overlap itself there, while some of its windows do not.
+    recurs = F.min_by("start", F.struct("row", "start")) < F.min_by("start", F.struct("row", -F.col("start")))
+    return _with_repeated(shared, recurs=recurs).where("repeated OR varied OR recurs").select(*_PLACE, "repeated")
 
 
 def _quotes(texts: DataFrame, places: DataFrame) -> DataFrame:
@@ -73,12 +78,12 @@ def _similar_paragraphs(
 
 
 def _repeated_windows(quotes: DataFrame, sketcher: Sketcher) -> DataFrame:
-    """The places of the quotes' windows that an earlier document has too."""
+    """The places of the quotes' windows that have occurred before."""
     found = batch_column(quotes.sparkSession, lambda: sketcher.windows, F.col("quote"), WINDOWS)
     listed = checkpoint_table(quotes.select("row", F.col("start").alias("origin"), found.alias("windows")))
-    windows = _with_first_id(listed.select("row", "origin", F.inline("windows")))
+    windows = listed.select("row", "origin", F.inline("windows"))
     edges = [(F.col("origin") + F.col(edge)).alias(edge) for edge in ("start", "end")]
-    return windows.where(F.col("row.id") > F.col("first_id")).select("row", *edges)
+    return _with_repeated(windows.select("row", *edges, "content")).where("repeated").select(*_PLACE)
 
 
 def _repeated_spans(texts: DataFrame, sketcher: Sketcher, similarity: float) -> DataFrame:
@@ -122,11 +127,13 @@ def remove_repeats(
     * a paragraph which is connected to an earlier one by links of at least ``similarity`` in their shingles. A link
       right at that value is found with probability ``recall``. A paragraph is a line of ``min_words`` words or
       more; adjacent shorter lines are joined in order until they have as many. Paragraphs are compared as wholes;
-    * any ``min_words`` consecutive words that a document with a smaller id has too, whatever the line breaks.
+    * any ``min_words`` consecutive words that have occurred before, whatever the line breaks: in a document with a
+      smaller id, or in the same one, ending before these begin.
 
     Words are compared without case, by 64-bit hashes. Spans are code point offsets in the original text, from 0,
     with the end excluded. Shorter repeats stay, and so do null and empty texts. Rows that share an id count as
-    one document, so equal rows get equal results; a null id counts as the largest.
+    one document, in the order of their texts' hashes, and equal rows get equal results. A null id counts as the
+    largest.
     """
     if not 1 <= shingle_words <= min_words:
         raise ValueError("A shingle needs at least one word, and at most min_words.")
