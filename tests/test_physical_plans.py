@@ -135,3 +135,19 @@ def test_the_cube_takes_any_number_of_cells(spark):
     figures = {line[:4]: line[4:8] for line in cube.collect()}
     assert len(figures) == 2 * 5**3
     assert (figures["All", "All", "All", "All"], figures["2025-03", "3", "All", "0"]) == ((64, 2, 64, 96), (4, 1, 4, 6))
+
+
+def test_the_cube_does_not_multiply_a_row_for_every_agent(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    labels = ["string(id div 1000) AS country", "'Call' AS channel", "'Night' AS shift", "'No' AS callback_flag"]
+    facts = ["date'2025-03-04' AS recorded_date", "1.5 AS handle_time_seconds", "'Resolved' AS call_disposition"]
+    agent = "if(id < 2000, 'A' || id % 1500, NULL) AS agent_id"
+    cube = interaction_cube(session.range(2_001).selectExpr(*labels, *facts, agent))
+    figures = {(line.country, line.interactions, line.agents) for line in cube.collect()}
+    assert figures == {("0", 1_000, 1_000), ("1", 1_000, 1_000), ("2", 1, 0), ("All", 2_001, 1_500)}
+
+    step = cube._jdf.queryExecution().executedPlan()
+    while step.nodeName() != "Expand":
+        step = step.children().head()
+    assert 0 < step.metrics().apply("numOutputRows").value() < 2_001

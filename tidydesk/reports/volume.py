@@ -1,5 +1,7 @@
 """Interaction volume, handle time and outcomes. Kept copies of an interaction count, as in the KPIs."""
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -99,15 +101,28 @@ def interaction_analysis(interactions: DataFrame) -> DataFrame:
 def interaction_cube(interactions: DataFrame) -> DataFrame:
     """Counts for every combination of month, country, channel and shift, with ``All`` for a dimension left out.
 
-    Counts of different agents do not add up, so the rows are summed per agent and cell before the cube
-    multiplies them.
+    Counts of different agents do not add up, but their sets can be united. Each agent therefore gets one bit in a
+    block of 64, and the cube multiplies a row per cell and block instead of one per cell and agent.
     """
     labels, additive = ["country", "channel", "shift"], _additive_measures()
-    keys = [F.trunc("recorded_date", "month").alias("month"), *labels, folded("agent_id").alias("agent")]
-    cells = group_summary(interactions, keys, additive).withColumn("month", month_label("month", UNDATED))
-    measures = {"interactions": F.sum("interactions"), "agents": F.count_distinct("agent")} | sums_of(additive)
+    dimensions = ["month", *labels]
+    rows = interactions.withColumn("agent", folded("agent_id"))
+    numbers = checkpoint_table(rows.select("agent").distinct().withColumn("number", F.monotonically_increasing_id()))
+
+    keys = [F.trunc("recorded_date", "month").alias("month"), *labels, F.expr("number div 64").alias("block")]
+    agent_bit = F.expr("shiftleft(1L, int(number % 64))")
+    cells = group_summary(rows.join(numbers, "agent", "left"), keys, additive | {"bits": F.bit_or(agent_bit)})
+    # Spark would size these tasks by the rows that enter the cube, not by the many more that it makes of them.
+    tasks = int(interactions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cells = cells.repartition(tasks, "block").withColumn("month", month_label("month", UNDATED))
+
+    subsets = [[*kept, "block"] for size in range(len(dimensions) + 1) for kept in combinations(dimensions, size)]
+    united = sums_of(additive) | {"agents": F.bit_count(F.bit_or("bits")), "subset": F.grouping_id()}
+    blocks = cells.groupingSets(subsets, *dimensions, "block").agg(*named(united))
+
+    measures = {"interactions": F.sum("interactions"), "agents": total("agents")} | sums_of(additive)
     measures["handle_seconds"] = F.sum("handle_seconds").cast("decimal(20,2)")
-    return cells.cube("month", *labels).agg(*named(measures)).fillna(ALL, ["month", *labels])
+    return group_summary(blocks, [*dimensions, "subset"], measures).drop("subset").fillna(ALL, dimensions)
 
 
 def rolling_team_kpis(interactions: DataFrame) -> DataFrame:
