@@ -2,16 +2,20 @@
 
 import csv
 import os
+import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, row, tuples, write_folder
 from tidydesk.jobs import database, star_schema
 from tidydesk.jobs.cleaning import store_clean_tables
 from tidydesk.jobs.publishing import publish_league_tables
+from tidydesk.operators.joins import join_in_buckets
 from tidydesk.plans.dataset import Dataset
 from tidydesk.reports.kpis import kpi_summary
+from tidydesk.session import default_settings
 from tidydesk.sources.jdbc import Database
 from tidydesk.sources.warehouse import Warehouse
 
@@ -68,6 +72,34 @@ def test_members_keep_their_keys_through_later_loads_and_replays(clean, warehous
         star_schema.check_model(warehouse)
 
 
+def test_facts_are_not_shuffled_to_customers_too_many_to_broadcast(spark, clean, warehouse, monkeypatch):
+    plans, write = {}, warehouse.write
+
+    def noting_plan(name, rows):
+        plans[name] = rows._jdf.queryExecution().executedPlan().toString()
+        return write(name, rows)
+
+    monkeypatch.setattr(warehouse, "write", noting_plan)
+    many = clean.interactions.withColumn("person_id", F.explode(F.expr("sequence(100001L, 120000L)")))
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        star_schema.load_model(warehouse, clean._replace(interactions=many), load=1)
+    # The one shuffle is that of the customers.
+    assert len(re.findall(r"\bExchange", plans["fact_interaction"])) == 1
+    facts = warehouse.read("fact_interaction")
+    assert facts.columns[-4:] == ["agent_key", "customer_key", "team_key", "manager_key"]
+    # The customer who gave a rating, 100000001, sorts first as text and takes key 1.
+    assert dict(facts.groupBy("customer_key").count().collect()) == dict.fromkeys(range(2, 20_002), 2)
+
+
+@pytest.mark.parametrize("count", [0, 3_000])
+def test_a_join_in_buckets_keeps_rows_with_hot_null_and_unknown_keys(spark, count):
+    rows = spark.range(count).selectExpr("string(if(id % 2 = 0, 7, nullif(id div 4, 5))) AS member", "id div 8 AS fact")
+    lookup = spark.range(500).selectExpr("string(nullif(id, 9)) AS member", "-id AS member_key")
+    tables = spark.catalog.listTables()
+    assert_same_rows(tuples(join_in_buckets(rows, lookup, "member")), tuples(rows.join(lookup, "member", "left")))
+    assert spark.catalog.listTables() == tables
+
+
 def test_a_database_gives_the_same_kpis_as_a_warehouse(spark, data, clean):
     spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
     in_process = Database("jdbc:derby:memory:refresh;create=true", connections=2)

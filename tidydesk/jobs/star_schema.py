@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from tidydesk.functions.dates import parse_month
 from tidydesk.functions.text import folded, title_case
+from tidydesk.operators.joins import join_in_buckets
 from tidydesk.operators.ordering import number_rows
 from tidydesk.operators.summaries import group_summary, union_all, union_labelled
 from tidydesk.plans.dataset import Tables
 from tidydesk.schemas import INTERACTION, PERFORMANCE, SCHEDULE, SURVEY, TABLES, Table
-from tidydesk.session import side_by_side
+from tidydesk.session import default_settings, side_by_side
 from tidydesk.sources.scratch import checkpoint_table, releasing_scratch
 from tidydesk.sources.warehouse import Warehouse
 
@@ -34,6 +35,9 @@ _COLUMNS = {
 }
 _COUNT_NAMES = dict(zip(_COLUMNS, ("interaction_rows", "survey_rows", "performance_rows", "schedule_rows")))
 
+# A task sorts its rows into buckets, and they are ten times larger in memory than stored. Small splits do not spill.
+_FACT_SETTINGS = {"spark.sql.files.maxPartitionBytes": "32m", "spark.sql.parquet.compression.codec": "zstd"}
+
 
 class BrokenModelError(RuntimeError):
     """A fact holds a key that does not find exactly one member."""
@@ -67,11 +71,18 @@ def _extend_dimension(warehouse: Warehouse, clean: Tables, dimension: str, load:
 
 
 def _replace_facts(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
-    for dimension, column in _COLUMNS[table.name].items():
-        keys = warehouse.read(f"dim_{dimension}").select("member", F.col("member_key").alias(f"{dimension}_key"))
-        spelt = rows.withColumn("member", _SPELLING[dimension](column))
-        rows = spelt.join(keys, "member", "left").drop("member", column)
-    warehouse.write(f"fact_{table.name}", rows)
+    """Store the rows with their keys. Customers, unlike staff, are soon too many to broadcast, and go first."""
+    columns = _COLUMNS[table.name]
+    stored = [*rows.drop(*columns.values()).columns, *(f"{dimension}_key" for dimension in columns)]
+    with releasing_scratch(warehouse.spark):
+        for dimension in sorted(columns, key=lambda name: name != "customer"):
+            keys = warehouse.read(f"dim_{dimension}").select("member", F.col("member_key").alias(f"{dimension}_key"))
+            spelt = rows.withColumn("member", _SPELLING[dimension](columns[dimension])).drop(columns[dimension])
+            if dimension == "customer":
+                rows = join_in_buckets(spelt, keys, "member")
+            else:
+                rows = spelt.join(keys, "member", "left")
+        warehouse.write(f"fact_{table.name}", rows.select(*stored))
 
 
 def _key_usage(warehouse: Warehouse) -> DataFrame:
@@ -106,7 +117,8 @@ def load_model(warehouse: Warehouse, clean: Tables, load: int) -> None:
     spark = warehouse.spark
     with releasing_scratch(spark):
         side_by_side(spark, *[partial(_extend_dimension, warehouse, clean, dimension, load) for dimension in _SPELLING])
-    side_by_side(spark, *[partial(_replace_facts, warehouse, table, rows) for table, rows in clean.items()])
+    with default_settings(spark, _FACT_SETTINGS):
+        side_by_side(spark, *[partial(_replace_facts, warehouse, table, rows) for table, rows in clean.items()])
     check_model(warehouse)
 
 

@@ -1,7 +1,7 @@
 """Joins that add columns and never change the number of rows.
 
-None of them forces a broadcast: Spark broadcasts the smaller side if its measured size allows,
-and otherwise shuffles both and splits the partitions of hot keys.
+None of them forces the broadcast of a whole table. Except in :func:`join_in_buckets`, Spark broadcasts
+the smaller side if its measured size allows, and otherwise shuffles both and splits the partitions of hot keys.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,7 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidydesk.functions.text import folded, non_blank
-from tidydesk.sources.scratch import checkpoint_table
+from tidydesk.sources.scratch import checkpoint_buckets, checkpoint_table
+
+# A task holds one bucket of the lookup in memory.
+_KEYS_PER_BUCKET = 1_000_000
+# A key is hot if it has more rows than an average bucket, divided by this. Spark finds no smaller share than the least.
+_HOT_KEYS_PER_BUCKET = 4
+_LEAST_HOT_SHARE = 1e-4
 
 
 def attach_stats(df: DataFrame, stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -31,6 +37,22 @@ def with_group_stats(df: DataFrame, by: Sequence[str], stats: Mapping[str, Colum
     return attach_stats(rows, rows.groupBy(*by).agg(*[value.alias(name) for name, value in stats.items()]), by)
 
 
+def join_in_buckets(df: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Left-join wide rows to a lookup that has one row per key and may be too large to broadcast.
+
+    Only the lookup is shuffled. The rows meet it in buckets of Parquet, where they take a fraction of the bytes
+    of a shuffle, except those of the few hot keys, whose matches are broadcast. Both tables are read three times,
+    so they should be cheap.
+    """
+    spark = df.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, lookup.count() // _KEYS_PER_BUCKET + 1)
+    buckets = min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    frequent = df.freqItems([key], max(1 / (_HOT_KEYS_PER_BUCKET * buckets), _LEAST_HOT_SHARE)).first()[0]
+    is_hot = F.isnull(key) | F.col(key).isin([value for value in frequent if value is not None])
+    ordinary = checkpoint_buckets(df.where(~is_hot), key, buckets).join(lookup.hint("shuffle_hash"), key, "left")
+    return ordinary.unionByName(df.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, "left"))
+
+
 def fill_from_lookup(
     df: DataFrame, lookup: DataFrame, on: str, lookup_key: str, defaults: Mapping[str, str], salts: int = 1
 ) -> DataFrame:

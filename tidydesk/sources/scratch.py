@@ -88,6 +88,20 @@ def checkpoint_table(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFra
     return _write(df, scratch_folder(df.sparkSession, "checkpoint"), partition_by)
 
 
+def checkpoint_buckets(df: DataFrame, key: str, buckets: int) -> DataFrame:
+    """A checkpoint in buckets of ``key``, which a join on that key does not shuffle."""
+    spark, name = df.sparkSession, f"tidydesk_buckets_{uuid.uuid4().hex}"
+    folder = scratch_folder(spark, "buckets")
+    # Spark learns of buckets only through its catalog. Dropping the name leaves the files, and the plan to read them.
+    try:
+        df.write.bucketBy(buckets, key).saveAsTable(name, format="parquet", path=folder)
+        table = spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    _folders[table] = folder
+    return table
+
+
 def checkpoint_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Checkpoint what ``build`` returns, and remove the scratch folders that it made on the way."""
     folder = scratch_folder(spark, "checkpoint")
