@@ -14,7 +14,7 @@ from tidydesk.llm.queries import RANK_FILE, rated_for_mixing
 from tidydesk.llm.tables import restoring_columns, unused_name
 from tidydesk.llm.token_ids import tokenizer_file
 from tidydesk.sources.parquet import read_parquet
-from tidydesk.sources.scratch import checkpoint_result, release_tables
+from tidydesk.sources.scratch import checkpoint_result, checkpoint_table, release_tables
 
 # The share of the tokens that mixing keeps. It only leaves documents out, as repeats would undo the deduplication.
 MIXTURE_SIZE = 0.6
@@ -55,10 +55,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids``, their number ``n_tokens``, and ``round_trip``: do they decode to it?"""
-    vocabulary, decoded = bpe.Vocabulary.from_file(tokenizer_file(RANK_FILE)), unused_name(docs, "decoded")
-    coded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary, bytes_col=decoded)
-    outputs = {"n_tokens": F.size("token_ids").cast("long"), "round_trip": F.col(decoded) == text_bytes("text")}
-    return coded.withColumns(outputs).drop("text", decoded)
+    vocabulary = bpe.Vocabulary.from_file(tokenizer_file(RANK_FILE))
+    digest, decoded = (unused_name(docs, name) for name in ("digest", "decoded"))
+    encoded = bpe.encode(docs, vocabulary).withColumn(digest, F.sha2(text_bytes("text"), 256)).drop("text")
+    # With the ids written in between, a task needs the memory of one Python worker instead of two.
+    coded = bpe.decode(checkpoint_table(encoded), vocabulary, bytes_col=decoded)
+    outputs = {"n_tokens": F.size("token_ids").cast("long"), "round_trip": F.sha2(decoded, 256) == F.col(digest)}
+    return coded.withColumns(outputs).drop(digest, decoded)
 
 
 STAGES = [

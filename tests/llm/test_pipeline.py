@@ -57,6 +57,11 @@ def test_the_last_stage_tells_whether_the_ids_decode_to_the_text(spark, monkeypa
     assert tuples(corpus_pipeline.encode_tokens(spark, docs, ""), "round_trip") == [(False,)] * len(ODD_TEXTS)
 
 
+def test_the_last_stage_takes_one_python_worker_for_a_task(spark):
+    encoded = corpus_pipeline.encode_tokens(spark, frame(spark, "doc_id long, text string", enumerate(ODD_TEXTS)), "")
+    assert encoded._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_an_empty_corpus(spark, samples, tmp_path):
     for table in ("documents", "labels"):
         read_parquet(spark, str(samples / "sf0.001"), table).limit(0).write.parquet(str(tmp_path / f"{table}.parquet"))

@@ -74,6 +74,17 @@ def test_a_full_word_cache_changes_no_ids(vocabulary, by_tiktoken, monkeypatch):
     assert found == [by_tiktoken(text) for text in texts]
 
 
+def test_many_new_words_are_encoded_a_few_thousand_at_a_time():
+    counts = []
+
+    def as_numbers(words):
+        counts.append(len(words))
+        return token_ids.join_ids([[int(word)] for word in words])
+
+    ids, _ = token_ids.WordCache(as_numbers)(pa.array([" ".join(map(str, range(20_000)))], pa.binary()))
+    assert ids.tolist() == list(range(20_000)) and max(counts) < 5_000
+
+
 def test_decoding_null_and_unknown_ids(spark, vocabulary):
     ids = frame(spark, "token_ids array<int>", [None, [64, None, 99_999, -5], []])
     assert values(bpe.decode(ids, vocabulary), "decoded") == [b"", "a���".encode(), b""]

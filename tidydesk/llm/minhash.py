@@ -160,4 +160,6 @@ def clusters(members: DataFrame, elements: DataFrame, threshold: float, tile_sid
     if unsettled.isEmpty():
         return led
     contenders = _in_unsettled_buckets(_without_hopeless(unsettled, elements, threshold))
-    return connected_components(led.unionByName(_links_in_tiles(contenders, elements, threshold, tile_side)))
+    # With the links written in between, a task needs the memory of one Python worker instead of two.
+    links = checkpoint_table(_links_in_tiles(contenders, elements, threshold, tile_side))
+    return connected_components(led.unionByName(links))

@@ -16,6 +16,8 @@ from tidydesk.llm.batches import binary_array, flat_bytes, flat_lists, list_arra
 
 ID = np.dtype("<u4")
 _CACHE_BYTES = 32 << 20
+# While it is encoded, a word takes many times its length in Python objects.
+_WORDS_AT_ONCE = 4_096
 
 # The first UTF-8 bytes that rule out white space: all but controls, the space, and these four lead bytes.
 _RULES_OUT_SPACE = ~np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -79,8 +81,11 @@ class WordCache:
 
         known = len(self._words)
         coded = pa.concat_arrays([self._words, binary_array(data, cuts)]).dictionary_encode()
-        new_ids = ids_array(*self._encode(strings(coded.dictionary[known:])), packed=True)
-        self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids, new_ids])
+        new_ids = [
+            ids_array(*self._encode(strings(coded.dictionary.slice(start, _WORDS_AT_ONCE))), packed=True)
+            for start in range(known, len(coded.dictionary), _WORDS_AT_ONCE)
+        ]
+        self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids, *new_ids])
         ids, word_offsets = flat_ids(self._ids.take(coded.indices[known:]))
 
         # Frequent words tend to be met first, so the later half is the one to forget.
