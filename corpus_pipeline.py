@@ -3,13 +3,15 @@
 Each stage takes what the one before kept. All but the last return the columns of ``documents``.
 """
 
-from functools import partial
+from collections.abc import Callable
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidydesk.llm import bpe, language, mixing, simhash, substring_dedup
 from tidydesk.llm.batches import text_bytes
+from tidydesk.llm.memory import return_session_memory
 from tidydesk.llm.queries import RANK_FILE, rated_for_mixing
 from tidydesk.llm.tables import restoring_columns, unused_name
 from tidydesk.llm.token_ids import tokenizer_file
@@ -19,17 +21,34 @@ from tidydesk.sources.scratch import checkpoint_result, checkpoint_table, releas
 # The share of the tokens that mixing keeps. It only leaves documents out, as repeats would undo the deduplication.
 MIXTURE_SIZE = 0.6
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+
+def _returning_memory(stage: Stage) -> Stage:
+    """Give back what a stage has needed for fitting and planning, so that it does not add up over the stages."""
+
+    @wraps(stage)
+    def apply(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        result = stage(spark, docs, sf_dir)
+        return_session_memory(spark)
+        return result
+
+    return apply
+
+
+@_returning_memory
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose language cannot be told with confidence, and set ``lang`` for the others."""
     return language.keep_identified(docs, language.train_language_model(docs))
 
 
+@_returning_memory
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each SimHash group."""
     return simhash.drop_near_duplicates(docs)
 
 
+@_returning_memory
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages that earlier documents have, and drop the documents that consist of nothing else."""
 
@@ -42,6 +61,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return restoring_columns(docs, ["doc_id", "text", "n_chars"], cut)
 
 
+@_returning_memory
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw documents so that large sources, low quality and toxic text take smaller shares."""
 
@@ -53,6 +73,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return restoring_columns(docs, ["doc_id", "text", "source"], draw)
 
 
+@_returning_memory
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids``, their number ``n_tokens``, and ``round_trip``: do they decode to it?"""
     vocabulary = bpe.Vocabulary.from_file(tokenizer_file(RANK_FILE))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tidydesk.llm.batches import map_batches, strings
+from tidydesk.llm.memory import return_free_memory
 from tidydesk.llm.tables import one_row_per_key
 from tidydesk.sources.scratch import checkpoint_table, release_tables
 
@@ -185,6 +186,8 @@ class TextClassifier:
         classes = len(sample.labels)
         if not classes:
             return cls([], features, idf, np.zeros((FEATURES, 0), np.float32), 1.0, np.zeros(0))
+        # Fetching the sample has left several freed copies of it, whose memory numpy cannot reuse.
+        return_free_memory()
         vectors = [_vector(text, features, idf) for text in sample.texts]
         of_labels = [np.flatnonzero(sample.targets == target) for target in range(classes)]
         held_out = np.concatenate([rows[_CALIBRATION_EVERY - 1 :: _CALIBRATION_EVERY] for rows in of_labels])
